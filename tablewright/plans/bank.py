@@ -77,3 +77,22 @@ def term_deposit_study(spark: SparkSession, folder: str, seed: int = 42) -> dict
 
 def term_deposit_model(spark: SparkSession, folder: str) -> DataFrame:
     return term_deposit_study(spark, folder)["result"]
+
+
+# DuckDB statements of the exact jobs above, over the raw tables as views.
+CONFORM_BANK_CALLS_SQL = """
+SELECT age::DOUBLE AS age, job, marital, "default", housing, loan, duration::DOUBLE AS duration,
+       previous::DOUBLE AS previous, poutcome, emp_var_rate AS empvarrate, y
+FROM bank_calls
+"""
+
+CATEGORY_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", \"{c}\" AS value, count(*) AS count FROM bank_calls GROUP BY \"{c}\""
+    for c in CATEGORIES
+)
+
+BANK_DUMMY_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN \"{c}\" = '{v}' THEN 1.0 ELSE 0.0 END::DOUBLE AS {c}_{i}"
+    for c, vocab in VOCABULARIES.items()
+    for i, v in enumerate(vocab)
+) + " FROM bank_calls"

@@ -70,3 +70,36 @@ def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int =
 
 def income_model_training(spark: SparkSession, folder: str) -> DataFrame:
     return income_study(spark, folder)["result"]
+
+
+# DuckDB statement of the column profile, over the raw tables as views.
+_CENSUS_TEXT = CATEGORIES + ["income"]
+
+
+def _quantile_sql(c: str, p: str) -> str:
+    return (
+        f"(SELECT v FROM (SELECT {c} AS v, row_number() OVER (ORDER BY {c}) AS rn FROM census_income "
+        f"WHERE {c} IS NOT NULL) WHERE rn = greatest(1, ceil({p} * (SELECT count({c}) FROM census_income))))"
+    )
+
+
+def _profile_sql(c: str) -> str:
+    if c in _CENSUS_TEXT:
+        stats = ", ".join(f"NULL::DOUBLE AS {s}" for s in ("mean", "stddev", "variance", "min", "max", "q25", "q50", "q75"))
+    else:
+        stats = (
+            f"avg({c}) AS mean, stddev_samp({c}) AS stddev, var_samp({c}) AS variance, "
+            f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, "
+            + ", ".join(f"{_quantile_sql(c, p)} AS q{q}" for p, q in (("0.25", 25), ("0.5", 50), ("0.75", 75)))
+        )
+    return (
+        f"SELECT '{c}' AS \"column\", count({c}) AS count, count(DISTINCT {c}) AS \"distinct\", "
+        f"count_if({c} IS NULL) AS nulls, {stats} FROM census_income"
+    )
+
+
+_CENSUS_ORDER = [
+    "age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation", "relationship",
+    "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country", "income",
+]
+COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c) for c in _CENSUS_ORDER)

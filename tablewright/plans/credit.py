@@ -69,3 +69,36 @@ def credit_risk_classify_table(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = unit.fit(df.where(F.col("split") == "train"))
     return model.transform(df.where(F.col("split") == "test")).select("applicant_id", "prediction")
+
+
+# DuckDB statements of the exact jobs above, over the raw tables as views.
+def _frequency_index_sql(c: str) -> str:
+    return (
+        f"(SELECT coalesce((SELECT idx FROM (SELECT {c} AS v, row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS idx "
+        f"FROM credit_applicants WHERE {c} IS NOT NULL GROUP BY {c}) x WHERE x.v = a.{c}), "
+        f"(SELECT count(DISTINCT {c}) FROM credit_applicants)))::DOUBLE"
+    )
+
+
+CATEGORY_INDEX_SQL = (
+    "SELECT applicant_id, "
+    + _frequency_index_sql("Purpose") + " AS PurposeIndexed, "
+    + _frequency_index_sql("Saving_accounts") + " AS Saving_accountsIndexed FROM credit_applicants a"
+)
+
+SAVINGS_ONE_HOT_SQL = (
+    "WITH k AS (SELECT count(DISTINCT Saving_accounts) AS k FROM credit_applicants), "
+    "x AS (SELECT applicant_id, " + _frequency_index_sql("Saving_accounts") + " AS idx FROM credit_applicants a) "
+    "SELECT applicant_id, list_transform(range(0, k + 1), lambda i: CASE WHEN i = idx THEN 1.0 ELSE 0.0 END::DOUBLE) AS savings_vec "
+    "FROM x, k"
+)
+
+DISTINCT_CATEGORY_VALUES_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{c}' AS \"column\", {c} AS value FROM credit_applicants" for c in TEXT_COLUMNS
+)
+
+CREDIT_CATEGORY_CODES_SQL = "SELECT applicant_id, " + ", ".join(
+    f"(SELECT code FROM (SELECT {c} AS v, (row_number() OVER (ORDER BY {c}))::INT AS code FROM "
+    f"(SELECT DISTINCT {c} FROM credit_applicants WHERE {c} IS NOT NULL)) x WHERE x.v = a.{c}) AS {c}Bin"
+    for c in TEXT_COLUMNS
+) + " FROM credit_applicants a"

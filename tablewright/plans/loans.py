@@ -136,3 +136,70 @@ def model_comparison_study(spark: SparkSession, folder: str) -> dict[str, DataFr
 
 def loan_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return model_comparison_study(spark, folder)["summary"]
+
+
+# DuckDB statements of the exact jobs above, over the raw tables as views.
+_LOAN_COLUMNS = [
+    ("Loan_ID", "s"), ("Gender", "s"), ("Married", "s"), ("Dependents", "s"), ("Education", "s"),
+    ("Self_Employed", "s"), ("ApplicantIncome", "i"), ("CoapplicantIncome", "d"), ("LoanAmount", "d"),
+    ("Loan_Amount_Term", "d"), ("Credit_History", "d"), ("Property_Area", "s"), ("Loan_Status", "s"),
+]
+
+
+def _missing(c: str, kind: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if kind == "d" else f"{c} IS NULL"
+
+
+DROP_INCOMPLETE_LOANS_SQL = "SELECT * FROM loan_applications WHERE NOT (" + " OR ".join(
+    _missing(c, k) for c, k in _LOAN_COLUMNS
+) + ")"
+
+TABLE_COMPLETENESS_SQL = "SELECT count(*) AS total_rows, count_if(" + " OR ".join(
+    _missing(c, k) for c, k in _LOAN_COLUMNS
+) + ") AS incomplete_rows FROM loan_applications"
+
+MISSING_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count_if({_missing(c, k)}) AS missing FROM loan_applications" for c, k in _LOAN_COLUMNS
+)
+
+LOAN_CONSTANT_FILL_SQL = "SELECT " + ", ".join(
+    (
+        f"CASE WHEN {_missing(c, k)} THEN {FILLS[c]!r} ELSE {c} END AS {c}"
+        if c in FILLS
+        else c
+    )
+    for c, k in _LOAN_COLUMNS
+) + " FROM loan_applications"
+
+LOAN_LABEL_INDEX_SQL = (
+    "SELECT Loan_ID, Loan_Status, CASE Loan_Status WHEN 'N' THEN 0.0 WHEN 'Y' THEN 1.0 END::DOUBLE AS label "
+    "FROM loan_applications"
+)
+
+
+def _vocabulary_sql(c: str) -> str:
+    """Frequency-ordered vocabulary of a column (ties by text), positions from 0, and its size."""
+    return (
+        f"voc_{c} AS (SELECT {c} AS val, row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS idx "
+        f"FROM loan_applications WHERE {c} IS NOT NULL GROUP BY {c}), "
+        f"k_{c} AS (SELECT count(*) AS k FROM voc_{c})"
+    )
+
+
+def _one_hot_sql(c: str) -> str:
+    """k + 1 slots with a single 1.0; null or unseen takes the last slot."""
+    return (
+        f"list_transform(range(0, k_{c}.k + 1), lambda i: CASE WHEN i = coalesce(voc_{c}.idx, k_{c}.k) "
+        f"THEN 1.0 ELSE 0.0 END::DOUBLE)"
+    )
+
+
+LOAN_FEATURE_VECTORS_SQL = (
+    "WITH " + ", ".join(_vocabulary_sql(c) for c in VECTOR_CATEGORIES)
+    + " SELECT Loan_ID, list_concat(["
+    + ", ".join(f"{c}::DOUBLE" for c in NUMBERS) + "], "
+    + ", ".join(_one_hot_sql(c) for c in VECTOR_CATEGORIES)
+    + ") AS features FROM loan_applications l "
+    + " ".join(f"LEFT JOIN voc_{c} ON voc_{c}.val = l.{c} CROSS JOIN k_{c}" for c in VECTOR_CATEGORIES)
+    + " WHERE " + " AND ".join(f"l.{c} IS NOT NULL" for c in NUMBERS)
+)

@@ -224,3 +224,158 @@ def passenger_exploration(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of the exact jobs above, over the raw tables as views.
+_STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+_TITLE = (
+    "CASE WHEN {t} = 'Dr' THEN {t} || " + _STRIP.format("Sex") + " ELSE {t} END"
+).format(t=_STRIP.format("split_part(string_split(Name, ',')[2], '.', 1)"))
+_GROUP = "CASE title " + " ".join(f"WHEN '{t}' THEN {g}" for t, g in derive.TITLE_GROUPS.items()) + " ELSE 5 END"
+
+FARE_STATS_BY_CLASS_SQL = """
+SELECT Pclass, sum(Fare) AS fare_sum, count(Fare) AS fare_count, max(Fare) AS fare_max,
+       min(Fare) AS fare_min, stddev_samp(Fare) AS fare_stddev
+FROM passengers GROUP BY Pclass
+"""
+
+FARE_PIVOT_BY_PORT_SQL = """
+SELECT Pclass, max(Fare) FILTER (WHERE Embarked = 'S') AS S, max(Fare) FILTER (WHERE Embarked = 'C') AS C,
+       max(Fare) FILTER (WHERE Embarked = 'Q') AS Q
+FROM passengers GROUP BY Pclass
+"""
+
+FARE_HISTOGRAM_SQL = """
+WITH b AS (SELECT range::INT AS bin, 0.0::DOUBLE + (range - 1) * (513.0::DOUBLE / 5) AS bin_lo,
+                  0.0::DOUBLE + range * (513.0::DOUBLE / 5) AS bin_hi FROM range(1, 6))
+SELECT bin, bin_lo, bin_hi,
+       (SELECT count(*) FROM passengers p
+        WHERE p.Fare >= b.bin_lo AND (p.Fare < b.bin_hi OR (b.bin = 5 AND p.Fare <= 513.0))) AS count
+FROM b
+"""
+
+CLASS_SURVIVAL_CROSSTAB_SQL = """
+SELECT Pclass::VARCHAR AS Pclass_Survived, count(*) FILTER (WHERE Survived = 0) AS "0",
+       count(*) FILTER (WHERE Survived = 1) AS "1"
+FROM passengers GROUP BY Pclass
+"""
+
+# The p-value uses the closed form of the chi-square upper tail for even degrees of freedom.
+CLASS_SURVIVAL_CHI_SQUARE_SQL = """
+WITH o AS (SELECT Pclass AS a, Survived AS b, count(*) AS n FROM passengers GROUP BY ALL),
+     ra AS (SELECT a, sum(n) AS r FROM o GROUP BY a),
+     cb AS (SELECT b, sum(n) AS c FROM o GROUP BY b),
+     tot AS (SELECT sum(n) AS t FROM o),
+     cells AS (SELECT coalesce(o.n, 0) AS obs, ra.r * cb.c / tot.t AS e
+               FROM ra CROSS JOIN cb CROSS JOIN tot LEFT JOIN o ON o.a = ra.a AND o.b = cb.b),
+     s AS (SELECT sum((obs - e) * (obs - e) / e) AS stat,
+                  ((SELECT count(*) FROM ra) - 1) * ((SELECT count(*) FROM cb) - 1) AS dof FROM cells)
+SELECT stat AS statistic, dof::INT AS degrees_of_freedom,
+       exp(-stat / 2) * (SELECT sum(pow(stat / 2, j) / exp(lgamma(j + 1))) FROM range(0, dof // 2) t(j)) AS p_value
+FROM s
+"""
+
+_PAIRS_SQL = " UNION ALL ".join(
+    "SELECT '{a}' AS col_a, '{b}' AS col_b, count_if({a} IS NOT NULL AND {b} IS NOT NULL) AS n, {{stat}} "
+    "FROM passengers".format(a=a, b=b).replace("{stat}", "{stat_" + f"{a}_{b}" + "}")
+    for a, b in PAIRS
+)
+PASSENGER_CORRELATIONS_SQL = _PAIRS_SQL.format(
+    **{
+        f"stat_{a}_{b}": f"regr_sxy({b}, {a}) / NULLIF(sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})), 0) AS correlation"
+        for a, b in PAIRS
+    }
+)
+PASSENGER_COVARIANCES_SQL = _PAIRS_SQL.format(
+    **{f"stat_{a}_{b}": f"covar_samp({a}, {b}) AS covariance" for a, b in PAIRS}
+)
+
+PASSENGER_TITLE_SQL = f"SELECT PassengerId, {_TITLE} AS title FROM passengers"
+
+PASSENGER_TITLE_GROUP_SQL = (
+    f"SELECT PassengerId, title, ({_GROUP})::INT AS title_group FROM (SELECT PassengerId, {_TITLE} AS title FROM passengers)"
+)
+
+SQL_REGISTERED_FUNCTIONS_SQL = f"SELECT PassengerId, title_group FROM ({PASSENGER_TITLE_GROUP_SQL})"
+
+PASSENGER_CODES_SQL = f"""
+SELECT PassengerId,
+       CASE WHEN {_STRIP.format('Sex')} = 'male' THEN 1 ELSE 2 END AS sex_code,
+       CASE {_STRIP.format('Embarked')} WHEN 'C' THEN 1 WHEN 'S' THEN 2 ELSE 3 END AS port_code
+FROM passengers
+"""
+
+HOUSEHOLD_FEATURES_SQL = """
+SELECT PassengerId, (SibSp + Parch)::INT AS family_size, Fare / (SibSp + Parch + 1) AS fare_per_person FROM passengers
+"""
+
+CABIN_DECK_CODE_SQL = (
+    "SELECT PassengerId, Cabin, CASE WHEN Cabin IS NOT NULL THEN (CASE substr(Cabin, 1, 1) "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in derive.DECK_CODES.items())
+    + " ELSE '0' END) || substr(Cabin, 2) END AS cabin_code FROM passengers"
+)
+
+EMBARKED_WHITELIST_SQL = (
+    "SELECT PassengerId, CASE WHEN Embarked IN ('S', 'C', 'Q') THEN Embarked END AS Embarked FROM passengers"
+)
+
+PASSENGER_MEAN_IMPUTE_SQL = """
+SELECT PassengerId, coalesce(Age, (SELECT avg(Age) FROM passengers)) AS Age,
+       coalesce(Fare, (SELECT avg(Fare) FROM passengers)) AS Fare
+FROM passengers
+"""
+
+PASSENGER_MIXED_IMPUTE_SQL = """
+SELECT PassengerId, coalesce(Age, (SELECT avg(Age) FROM passengers)) AS Age,
+       coalesce(Fare, (SELECT avg(Fare) FROM passengers)) AS Fare, coalesce(Embarked, 'S') AS Embarked
+FROM passengers
+"""
+
+NUMERIC_SUMMARY_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT Age::DOUBLE AS Age, Fare::DOUBLE AS Fare, SibSp::DOUBLE AS SibSp, Parch::DOUBLE AS Parch FROM passengers)
+  ON Age, Fare, SibSp, Parch INTO NAME "column" VALUE v),
+ranked AS (SELECT "column", v, row_number() OVER (PARTITION BY "column" ORDER BY v) AS rn,
+                  count(*) OVER (PARTITION BY "column") AS n FROM long)
+SELECT "column", count(*) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max,
+       min(v) FILTER (WHERE rn = greatest(1, ceil(0.25 * n))) AS q25,
+       min(v) FILTER (WHERE rn = greatest(1, ceil(0.5 * n))) AS q50,
+       min(v) FILTER (WHERE rn = greatest(1, ceil(0.75 * n))) AS q75
+FROM ranked GROUP BY "column"
+"""
+
+PORT_SHARE_SQL = """
+SELECT Embarked, count(*) AS count, count(*) / (SELECT count(*) FROM passengers) AS share FROM passengers GROUP BY Embarked
+"""
+
+COLUMN_MOMENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", avg({c}) AS mean, var_samp({c}) AS variance, stddev_samp({c}) AS stddev FROM passengers"
+    for c in ("Age", "Fare")
+)
+
+AGE_MODES_SQL = """
+WITH c AS (SELECT Age, count(*) AS count FROM passengers WHERE Age IS NOT NULL GROUP BY Age)
+SELECT Age, count FROM c WHERE count = (SELECT max(count) FROM c)
+"""
+
+PASSENGER_FARE_OUTLIER_REPORT_SQL = """
+WITH f AS (SELECT Fare FROM passengers WHERE Fare IS NOT NULL),
+     st AS (SELECT avg(Fare) AS m, stddev_samp(Fare) AS s, median(Fare) AS med FROM f),
+     md AS (SELECT 1.4826 * median(abs(Fare - med)) AS mad FROM f, st),
+     b AS (SELECT 'sigma2' AS method, m - 2 * s AS lo, m + 2 * s AS hi FROM st
+           UNION ALL SELECT 'sigma3', m - 3 * s, m + 3 * s FROM st
+           UNION ALL SELECT 'zscore3', m - 3 * s, m + 3 * s FROM st
+           UNION ALL SELECT 'mad3', med - 3 * mad, med + 3 * mad FROM st, md),
+     sides AS (SELECT method, 'upper' AS side, lo, hi FROM b UNION ALL SELECT method, 'lower', lo, hi FROM b)
+SELECT method, side, count(f.Fare) AS n, avg(f.Fare) AS mean_fare, stddev_samp(f.Fare) AS stddev_fare,
+       min(f.Fare) AS min_fare, max(f.Fare) AS max_fare
+FROM sides LEFT JOIN f ON (side = 'upper' AND f.Fare > hi) OR (side = 'lower' AND f.Fare < lo)
+GROUP BY method, side
+"""
+
+PASSENGER_KEYED_SPLIT_SQL = """
+SELECT PassengerId,
+       CASE WHEN ('0x' || substr(md5('9999:' || PassengerId::VARCHAR), 1, 8))::UBIGINT % 10000 < 7000
+            THEN 'train' ELSE 'test' END AS split
+FROM passengers
+"""

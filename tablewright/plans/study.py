@@ -34,3 +34,18 @@ def case_control_model(spark: SparkSession, folder: str, path: str | None = None
 def case_control_model_training(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = case_control_model(spark, folder)
     return models.coefficients(spark, model.stages[-1], [f for f in FIELDS if f != LABEL])
+
+
+# DuckDB statement of the line parser, over the raw tables as views.
+_FIELD = "regexp_replace(f[{i}], '^\\s+|\\s+$', '', 'g')"
+CASE_CONTROL_ROWS_SQL = (
+    "WITH s AS (SELECT line_no, string_split(line, ',') AS f FROM study_lines), "
+    "p AS (SELECT line_no, len(f) AS n, "
+    + ", ".join(
+        f"CASE WHEN regexp_full_match({_FIELD.format(i=i + 1)}, '-?[0-9]+(\\.[0-9]+)?') "
+        f"THEN {_FIELD.format(i=i + 1)}::DOUBLE END AS {name}"
+        for i, name in enumerate(FIELDS)
+    )
+    + " FROM s) SELECT line_no, " + ", ".join(FIELDS) + " FROM p WHERE n = 14 AND "
+    + " AND ".join(f"{name} IS NOT NULL" for name in FIELDS)
+)

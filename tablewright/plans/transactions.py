@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.derive import strip_ws
 from tablewright.operators import outliers, profiling, quantiles
 from tablewright.operators.cleaning import filter_range
 from tablewright.sources.tables import read_table
@@ -43,7 +44,7 @@ def amount_outliers_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Upper, lower and total MAD outliers per normalised transaction type."""
     df = transactions(spark, folder).select("TID", "Amount", "Type")
     flagged = outliers.mad_outliers(df, "Amount", keep=["Type"], k=3.0)
-    return flagged.groupBy(F.lower(F.trim("Type")).alias("type_key")).agg(
+    return flagged.groupBy(F.lower(strip_ws(F.col("Type"))).alias("type_key")).agg(
         F.count_if(F.col("side") == "upper").alias("n_upper"),
         F.count_if(F.col("side") == "lower").alias("n_lower"),
         F.count("*").alias("n_total"),
@@ -121,3 +122,61 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 def large_amount_filter(spark: SparkSession, folder: str, lo: float = 10_000.0, hi: float = 1_000_000.0) -> DataFrame:
     """Transactions with lo <= Amount <= hi; the range reaches the Parquet scan."""
     return filter_range(transactions(spark, folder), "Amount", lo, hi)
+
+
+# DuckDB statements of the exact jobs above, over the raw tables as views.
+AMOUNT_SIGMA_OUTLIERS_SQL = """
+WITH st AS (SELECT avg(Amount) AS m, stddev_samp(Amount) AS s FROM card_transactions),
+     ks AS (SELECT unnest([2, 3]) AS k)
+SELECT TID, Amount, k::INT AS k, CASE WHEN Amount > m + k * s THEN 'upper' ELSE 'lower' END AS side
+FROM card_transactions, st, ks
+WHERE Amount > m + k * s OR Amount < m - k * s
+"""
+
+AMOUNT_ZSCORE_OUTLIERS_SQL = """
+WITH st AS (SELECT avg(Amount) AS m, stddev_samp(Amount) AS s FROM card_transactions),
+     z AS (SELECT TID, Amount, (Amount - m) / NULLIF(s, 0) AS z FROM card_transactions, st)
+SELECT TID, Amount, z, CASE WHEN z > 3 THEN 'upper' ELSE 'lower' END AS side FROM z WHERE abs(z) > 3
+"""
+
+AMOUNT_MAD_OUTLIERS_SQL = """
+WITH st AS (SELECT median(Amount) AS med FROM card_transactions),
+     md AS (SELECT 1.4826 * median(abs(Amount - med)) AS mad FROM card_transactions, st)
+SELECT TID, Amount,
+       CASE WHEN Amount > med + 3 * mad THEN 'upper' ELSE 'lower' END AS side, med, mad
+FROM card_transactions, st, md
+WHERE Amount > med + 3 * mad OR Amount < med - 3 * mad
+"""
+
+AMOUNT_OUTLIERS_BY_TYPE_SQL = """
+WITH st AS (SELECT median(Amount) AS med FROM card_transactions),
+     md AS (SELECT 1.4826 * median(abs(Amount - med)) AS mad FROM card_transactions, st),
+     f AS (SELECT lower(regexp_replace(Type, '^\\s+|\\s+$', '', 'g')) AS type_key,
+                  CASE WHEN Amount > med + 3 * mad THEN 'upper' ELSE 'lower' END AS side
+           FROM card_transactions, st, md
+           WHERE Amount > med + 3 * mad OR Amount < med - 3 * mad)
+SELECT type_key, count_if(side = 'upper') AS n_upper, count_if(side = 'lower') AS n_lower, count(*) AS n_total
+FROM f GROUP BY type_key
+"""
+
+EXACT_MEDIAN_SQL = "SELECT count(Amount) AS n, median(Amount) AS median FROM card_transactions"
+
+CUSTOMER_ACTIVITY_SUMMARY_SQL = """
+WITH per_tid AS (
+  SELECT CustomerID, TID, count(*) AS copies, max(Amount) AS amount,
+         max(CASE WHEN is_fraud = 1 THEN 1 ELSE 0 END) AS fraud, min(Date) AS fd, max(Date) AS ld
+  FROM card_transactions GROUP BY CustomerID, TID)
+SELECT CustomerID, sum(copies)::BIGINT AS n_rows, count(*) AS n_tids, sum(amount) AS amount_sum,
+       sum(fraud)::BIGINT AS fraud_tids, min(fd)::INT AS first_date, max(ld)::INT AS last_date
+FROM per_tid GROUP BY CustomerID
+"""
+
+TOP_CUSTOMERS_BY_ROWS_SQL = """
+SELECT (row_number() OVER (ORDER BY n DESC, CustomerID))::INT AS rank, CustomerID, n
+FROM (SELECT CustomerID, count(*) AS n FROM card_transactions GROUP BY CustomerID)
+QUALIFY rank <= 10
+"""
+
+TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, 11 AS n_columns FROM card_transactions"
+
+LARGE_AMOUNT_FILTER_SQL = "SELECT * FROM card_transactions WHERE Amount BETWEEN 10000 AND 1000000"

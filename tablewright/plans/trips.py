@@ -53,3 +53,35 @@ def peak_month_study(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def trip_peak_month_per_base(spark: SparkSession, folder: str) -> DataFrame:
     return peak_month_study(spark, folder)["peak"]
+
+
+# DuckDB statements of the jobs above, over the raw tables as views.
+_MONTH = (
+    "CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+    "THEN month(try_strptime(date, '%m/%d/%Y'))::INT END"
+)
+
+DAILY_MAX_TRIPS_SQL = (
+    "SELECT dispatching_base_number, date, max(trips) AS max_trips FROM trip_counts GROUP BY dispatching_base_number, date"
+)
+
+TRIP_COMPOSITE_KEY_SQL = """
+SELECT dispatching_base_number, date, dispatching_base_number || ':' || date AS base_date,
+       string_split(dispatching_base_number || ':' || date, ':') AS parts
+FROM trip_counts
+"""
+
+TRIP_MONTH_NUMBER_SQL = f"SELECT dispatching_base_number, date, {_MONTH} AS month FROM trip_counts"
+
+MONTHLY_TRIP_TOTALS_SQL = f"""
+SELECT dispatching_base_number, month, sum(trips)::BIGINT AS total_trips
+FROM (SELECT dispatching_base_number, {_MONTH} AS month, trips FROM trip_counts)
+WHERE month IS NOT NULL AND trips IS NOT NULL
+GROUP BY dispatching_base_number, month
+"""
+
+TRIP_PEAK_MONTH_PER_BASE_SQL = f"""
+WITH t AS ({MONTHLY_TRIP_TOTALS_SQL})
+SELECT dispatching_base_number, month, total_trips FROM t
+QUALIFY total_trips = max(total_trips) OVER (PARTITION BY dispatching_base_number)
+"""
