@@ -27,9 +27,11 @@ def running_totals(
     """
     cuts = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.001) if ranges > 1 else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_range", handleInvalid="keep").transform(
-        df.withColumn(order, F.col(order).cast("double"))
-    )
+    typed = df.withColumn(order, F.col(order).cast("double"))
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_range", handleInvalid="keep").transform(typed)
+    else:
+        bucketed = typed.withColumn("_range", F.lit(0.0))
     rng = F.col("_range")
     if descending:
         bucketed = bucketed.withColumn("_range", F.lit(len(splits) - 2) - rng)
