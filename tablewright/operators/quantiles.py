@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Distinct values a bracket may hold before it is resolved by a grouped count.
-HISTOGRAM_LIMIT = 100_000
+HISTOGRAM_LIMIT = 20_000
 # percentile_approx accuracy used while narrowing a bracket.
 SKETCH_ACCURACY = 10_000
 
@@ -52,116 +52,103 @@ def _as_long(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def select_ranks(
     long: DataFrame,
     targets: dict[str, Sequence[int]],
+    counts: dict[str, int],
     histogram_limit: int = HISTOGRAM_LIMIT,
     accuracy: int = SKETCH_ACCURACY,
 ) -> dict[str, dict[int, float]]:
     """Exact k-th smallest values of ``v`` per ``key``.
 
-    ``long`` holds columns ``key`` (string) and ``v`` (double, no nulls).
-    ``targets`` maps a key to 1-based ranks, each within 1..count(key).
-    Ranks closer than a bracket apart (such as the two middle ranks of an even
-    count) share one bracket.
+    ``long`` holds columns ``key`` (string) and ``v`` (double, no nulls or NaN);
+    ``counts`` gives the number of rows per key and ``targets`` the wanted
+    1-based ranks. Adjacent ranks (the middle pair of an even count) share a
+    bracket. Each round is two jobs: one aggregate (distinct estimate and a
+    sketch bracket around the ranks) and one grouped count (the value
+    histogram of small brackets, and the rows below/inside the narrowed
+    bracket of large ones).
     """
-    # A bracket per (key, group of nearby ranks): lo/hi bound the values,
-    # below counts values of the key that are < lo.
     brackets = []
     for key, ranks in targets.items():
         for k in sorted(set(ranks)):
             if brackets and brackets[-1]["key"] == key and k - brackets[-1]["ranks"][-1] <= 1:
                 brackets[-1]["ranks"].append(k)
             else:
-                brackets.append({"key": key, "ranks": [k], "lo": None, "hi": None, "below": 0})
+                brackets.append(
+                    {"key": key, "ranks": [k], "lo": None, "hi": None, "below": 0, "m": counts[key], "force": False}
+                )
     result: dict[str, dict[int, float]] = {key: {} for key in targets}
+    margin = 3.0 / accuracy
     pending = list(range(len(brackets)))
     while pending:
         def inside(i: int) -> Column:
             b = brackets[i]
             cond = F.col("key") == F.lit(b["key"])
             if b["lo"] is not None:
-                cond = cond & (F.col("v") >= F.lit(b["lo"]))
-            if b["hi"] is not None:
-                cond = cond & (F.col("v") <= F.lit(b["hi"]))
+                cond = cond & (F.col("v") >= F.lit(b["lo"])) & (F.col("v") <= F.lit(b["hi"]))
             return cond
 
         tagged = long.select(
             "v",
-            F.explode(
-                F.array_compact(F.array(*[F.when(inside(i), F.lit(i)) for i in pending]))
-            ).alias("t"),
+            F.explode(F.array_compact(F.array(*[F.when(inside(i), F.lit(i)) for i in pending]))).alias("t"),
         )
-        stats = {
-            r["t"]: (r["m"], r["d"])
-            for r in tagged.groupBy("t")
-            .agg(F.count("*").alias("m"), F.approx_count_distinct("v", 0.02).alias("d"))
-            .collect()
-        }
-        small = [i for i in pending if stats.get(i, (0, 0))[1] <= histogram_limit]
+        exprs = []
+        for i in pending:
+            b = brackets[i]
+            vi = F.when(F.col("t") == i, F.col("v"))
+            f_lo = min(1.0, max(0.0, (b["ranks"][0] - b["below"]) / b["m"] - margin))
+            f_hi = min(1.0, max(0.0, (b["ranks"][-1] - b["below"]) / b["m"] + margin))
+            exprs += [
+                F.approx_count_distinct(vi, 0.02).alias(f"d{i}"),
+                F.percentile_approx(vi, F.array(F.lit(f_lo), F.lit(f_hi)), accuracy).alias(f"p{i}"),
+            ]
+        stats = tagged.agg(*exprs).first()
+        small = [i for i in pending if brackets[i]["force"] or stats[f"d{i}"] <= histogram_limit]
         big = [i for i in pending if i not in small]
-        if small:
-            hist = (
-                tagged.where(F.col("t").isin(small))
-                .groupBy("t", "v")
-                .count()
-                .collect()
-            )
-            by_t: dict[int, list[tuple[float, int]]] = {i: [] for i in small}
-            for r in hist:
-                by_t[r["t"]].append((r["v"], r["count"]))
-            for i in small:
-                b = brackets[i]
-                values = sorted(by_t[i])
-                for k in b["ranks"]:
-                    want = k - b["below"]
-                    seen = 0
-                    for v, c in values:
-                        seen += c
-                        if seen >= want:
-                            result[b["key"]][k] = v
-                            break
-        if big:
-            margin = 3.0 / accuracy
-            exprs = []
-            for i in big:
-                b = brackets[i]
-                m = stats[i][0]
-                f_lo = max(0.0, (b["ranks"][0] - b["below"]) / m - margin)
-                f_hi = min(1.0, (b["ranks"][-1] - b["below"]) / m + margin)
-                exprs.append(
-                    F.percentile_approx(
-                        F.when(F.col("t") == i, F.col("v")), F.array(F.lit(f_lo), F.lit(f_hi)), accuracy
-                    ).alias(f"p{i}")
-                )
-            bounds = tagged.agg(*exprs).first()
-            new = {i: (bounds[f"p{i}"][0], bounds[f"p{i}"][1]) for i in big}
-            checks = []
-            for i in big:
-                lo, hi = new[i]
-                in_t = F.col("t") == i
-                checks += [
-                    F.count_if(in_t & (F.col("v") < F.lit(lo))).alias(f"lt{i}"),
-                    F.count_if(in_t & (F.col("v") <= F.lit(hi))).alias(f"le{i}"),
-                ]
-            counts = tagged.agg(*checks).first()
-            for i in big:
-                b = brackets[i]
-                lo, hi = new[i]
-                lt, le = counts[f"lt{i}"], counts[f"le{i}"]
-                first, last = b["ranks"][0] - b["below"], b["ranks"][-1] - b["below"]
-                if lt < first and le >= last:
-                    if lo == hi:
-                        for k in b["ranks"]:
-                            result[b["key"]][k] = lo
-                        big = [j for j in big if j != i]
-                        continue
-                    if le - lt >= stats[i][0]:
-                        # No progress is possible through the sketch; count distinct values.
-                        b["force"] = True
-                    b["lo"], b["hi"], b["below"] = lo, hi, b["below"] + lt
-                else:
-                    b["force"] = True
-            if any(brackets[i].get("force") for i in big):
-                histogram_limit = max(histogram_limit, max(stats[i][1] for i in big) + 1)
-        pending = [i for i in big if any(k not in result[brackets[i]["key"]] for k in brackets[i]["ranks"])]
+        proposal = {i: tuple(stats[f"p{i}"]) for i in big}
+        # One grouped count: values of small brackets; below / inside / above the
+        # proposed bounds for large ones.
+        t = F.col("t")
+        kind = F.lit("v")
+        value = F.col("v")
+        for i in big:
+            lo, hi = proposal[i]
+            side = F.when(F.col("v") < F.lit(lo), F.lit("below")).when(F.col("v") > F.lit(hi), F.lit("above")).otherwise(F.lit("in"))
+            kind = F.when(t == i, side).otherwise(kind)
+            value = F.when(t == i, F.lit(None).cast("double")).otherwise(value)
+        grouped = tagged.groupBy(t.alias("t"), kind.alias("kind"), value.alias("v")).count().collect()
+        hist: dict[int, list[tuple[float, int]]] = {i: [] for i in small}
+        sides: dict[int, dict[str, int]] = {i: {"below": 0, "in": 0, "above": 0} for i in big}
+        for r in grouped:
+            if r["t"] in hist:
+                hist[r["t"]].append((r["v"], r["count"]))
+            else:
+                sides[r["t"]][r["kind"]] = r["count"]
+        for i in small:
+            b = brackets[i]
+            values = sorted(hist[i])
+            for k in b["ranks"]:
+                want, seen = k - b["below"], 0
+                for v, c in values:
+                    seen += c
+                    if seen >= want:
+                        result[b["key"]][k] = v
+                        break
+        still = []
+        for i in big:
+            b = brackets[i]
+            lo, hi = proposal[i]
+            below, within = sides[i]["below"], sides[i]["in"]
+            first, last = b["ranks"][0] - b["below"], b["ranks"][-1] - b["below"]
+            if below < first and below + within >= last and within < b["m"]:
+                if lo == hi:
+                    for k in b["ranks"]:
+                        result[b["key"]][k] = lo
+                    continue
+                b["lo"], b["hi"], b["below"], b["m"] = lo, hi, b["below"] + below, within
+            else:
+                # The sketch gave no usable, narrower bracket: count values next round.
+                b["force"] = True
+            still.append(i)
+        pending = still
     return result
 
 
@@ -169,7 +156,7 @@ def column_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Non-null, non-NaN value counts per column, in one aggregate."""
     row = df.agg(
         *[
-            F.count_if(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))).alias(f"n{i}")
+            F.count_if(F.col(f"`{c}`").isNotNull() & ~F.isnan(F.col(f"`{c}`").cast("double"))).alias(f"n{i}")
             for i, c in enumerate(columns)
         ]
     ).first()
@@ -182,7 +169,7 @@ def exact_quantiles(
     """For each column and p, the smallest value v with at least a share p of values <= v."""
     counts = column_counts(df, columns)
     targets = {c: [quantile_rank(p, counts[c]) for p in probs] for c in columns if counts[c]}
-    picked = select_ranks(_as_long(df, {c: F.col(c) for c in targets}), targets) if targets else {}
+    picked = select_ranks(_as_long(df, {c: F.col(f"`{c}`") for c in targets}), targets, counts) if targets else {}
     return {
         c: {p: (picked[c][quantile_rank(p, counts[c])] if counts[c] else None) for p in probs}
         for c in columns
@@ -195,7 +182,7 @@ def exact_median_value(df: DataFrame, expr: Column) -> tuple[int, float | None]:
     if n == 0:
         return 0, None
     k1, k2 = median_ranks(n)
-    picked = select_ranks(_as_long(df, {"x": expr}), {"x": [k1, k2]})["x"]
+    picked = select_ranks(_as_long(df, {"x": expr}), {"x": [k1, k2]}, {"x": n})["x"]
     return n, (picked[k1] + picked[k2]) / 2.0
 
 

@@ -19,7 +19,7 @@ def test_select_ranks_matches_sorting(spark, limit):
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(8)
     long = df.select(F.lit("x").alias("key"), F.col("x").alias("v"))
     ranks = [1, 17, 1999, 2000, 3000, 3001, 5999, 6000]
-    got = quantiles.select_ranks(long, {"x": ranks}, histogram_limit=limit, accuracy=100)
+    got = quantiles.select_ranks(long, {"x": ranks}, {"x": len(values)}, histogram_limit=limit, accuracy=100)
     for k in ranks:
         assert got["x"][k] == brute_kth(values, k)
 
