@@ -2,8 +2,8 @@
 Pearson chi-square independence test.
 
 Correlations and covariances for any number of pairs are one aggregate. The
-contingency table of the chi-square test is a grouped count whose size is the
-product of the two vocabularies, independent of the row count.
+chi-square test needs only the non-empty cells of the contingency table (a
+grouped count) and its margins, never the full grid of both vocabularies.
 """
 
 from __future__ import annotations
@@ -65,34 +65,33 @@ def crosstab(df: DataFrame, a: str, b: str, values: Sequence[str] | None = None)
     )
 
 
-def contingency(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Observed counts for every (a, b) cell, empty cells included as 0."""
-    counts = df.groupBy(q(a).alias("a"), q(b).alias("b")).count()
-    rows = counts.select("a").distinct()
-    cols = counts.select("b").distinct()
-    grid = rows.crossJoin(F.broadcast(cols))
-    return grid.join(counts, ["a", "b"], "left").select("a", "b", F.coalesce("count", F.lit(0)).alias("o"))
-
-
 def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson independence test: statistic, (r-1)(c-1) degrees of freedom and p-value.
 
-    The statistic is aggregated in Spark from the contingency cells; only the
-    final scalar goes through the chi-square survival function.
+    Only non-empty cells are materialised: an empty cell contributes its
+    expected count E, and all expected counts sum to n, so
+    statistic = sum over non-empty cells of ((O - E)^2 / E - E) + n.
+    The statistic is aggregated in Spark; only the final scalar goes through
+    the chi-square survival function.
     """
-    cells = contingency(df, a, b)
+    cells = df.groupBy(q(a).alias("a"), q(b).alias("b")).agg(F.count("*").alias("o"))
     row_tot = cells.groupBy("a").agg(F.sum("o").alias("ra"))
     col_tot = cells.groupBy("b").agg(F.sum("o").alias("cb"))
-    n = cells.agg(F.sum("o").alias("n"))
+    # Counting structs keeps a null category as one level.
+    n = cells.agg(
+        F.sum("o").alias("n"),
+        F.count_distinct(F.struct("a")).alias("r"),
+        F.count_distinct(F.struct("b")).alias("c"),
+    )
     e = F.col("ra") * F.col("cb") / F.col("n")
     stat = (
-        cells.join(row_tot, "a")
-        .join(col_tot, "b")
+        cells.join(row_tot, cells["a"].eqNullSafe(row_tot["a"]))
+        .join(col_tot, cells["b"].eqNullSafe(col_tot["b"]))
         .crossJoin(F.broadcast(n))
         .agg(
-            F.sum((F.col("o") - e) * (F.col("o") - e) / e).alias("statistic"),
-            F.count_distinct("a").alias("r"),
-            F.count_distinct("b").alias("c"),
+            (F.sum((F.col("o") - e) * (F.col("o") - e) / e - e) + F.first("n")).alias("statistic"),
+            F.first("r").alias("r"),
+            F.first("c").alias("c"),
         )
         .first()
     )
