@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.cumulative import running_totals
+from tablewright.session import scratch_root
 
 
 def positive_probability(probability: str = "probability") -> Column:
@@ -56,6 +57,10 @@ def score_counts(pred: DataFrame, score: Column | str, label: str = "label") ->
         .groupBy("threshold")
         .agg(F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") != 1).alias("neg"))
     )
+    # The per-score table feeds three branches (range cuts, windows, totals);
+    # a reliable checkpoint computes it once and cuts the lineage.
+    scratch_root(pred.sparkSession)
+    per_score = per_score.checkpoint(eager=True)
     cum = running_totals(per_score, "threshold", ["pos", "neg"], descending=True)
     totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return cum.crossJoin(F.broadcast(totals))

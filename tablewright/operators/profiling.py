@@ -252,39 +252,30 @@ def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFr
 def health_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, missing cells, exact distinct values and duplicate rows per table column.
 
-    Per table: one aggregate for row and missing counts, one grouped distinct
-    over (column, value) pairs, and one whole-row distinct for duplicates. The
-    per-table results are small and are joined by broadcast.
+    Per table, one grouped count over (column, value-as-text) pairs gives rows,
+    missing cells (null, or NaN in floating columns) and distinct non-null
+    values of every column; a whole-row distinct gives the duplicates. Partial
+    aggregation collapses repeated values before each shuffle.
     """
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        missing = df.agg(
-            F.count("*").alias("rows"),
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column"), F.count_if(is_missing(df, c)).alias("nulls"))
-                    for c in cols
-                ]
-            ).alias("m"),
-        ).select("rows", F.inline("m"))
-        distinct = (
-            _pairs(df, cols)
-            .where(F.col("value").isNotNull())
-            .distinct()
-            .groupBy("column")
-            .agg(F.count("*").alias("distinct"))
+        floating = [c for c in cols if isinstance(df.schema[c].dataType, FLOATING)]
+        counts = _pairs(df, cols).groupBy("column", "value").count()
+        missing = F.col("value").isNull() | (F.col("column").isin(floating) & (F.col("value") == "NaN"))
+        per_column = counts.groupBy("column").agg(
+            F.sum("count").alias("rows"),
+            F.coalesce(F.sum(F.when(missing, F.col("count"))), F.lit(0)).cast("long").alias("nulls"),
+            F.count_if(F.col("value").isNotNull()).alias("distinct"),
         )
         unique_rows = df.select(*[q(c) for c in cols]).distinct().agg(F.count("*").alias("unique_rows"))
         parts.append(
-            missing.join(F.broadcast(distinct), "column", "left")
-            .crossJoin(F.broadcast(unique_rows))
-            .select(
+            per_column.crossJoin(F.broadcast(unique_rows)).select(
                 F.lit(name).alias("table"),
                 "column",
-                "rows",
+                F.col("rows").cast("long").alias("rows"),
                 "nulls",
-                F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+                "distinct",
                 (F.col("rows") - F.col("unique_rows")).alias("duplicate_rows"),
             )
         )

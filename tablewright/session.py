@@ -26,8 +26,10 @@ def scratch_root(spark: SparkSession) -> str:
             )
         # A single-machine session: a fresh folder of its own is reachable by every task.
         root = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's checkpoint folder.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
