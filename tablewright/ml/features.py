@@ -107,14 +107,18 @@ def assembler(numeric: Sequence[str], vectors: Sequence[str] = (), output: str =
 
 def slice_and_scale(df: DataFrame, column: str, indices: Sequence[int], output: str = "scaled") -> DataFrame:
     """Pick vector slots and standardise them to zero mean and unit sample deviation
-    (a slot with zero deviation becomes 0.0). Array columns are turned into vectors first."""
-    vec = df.withColumn("_vec", array_to_vector(F.col(column)))
+    (a slot with zero deviation becomes 0.0). Array columns are turned into vectors
+    first. Rows without a vector are kept with a null result and do not count
+    in the statistics."""
+    present = df.where(F.col(column).isNotNull()).withColumn("_vec", array_to_vector(F.col(column)))
     stages = [
         VectorSlicer(inputCol="_vec", outputCol="_slots", indices=list(indices)),
         StandardScaler(inputCol="_slots", outputCol="_scaled", withMean=True, withStd=True),
     ]
-    model = Pipeline(stages=stages).fit(vec)
-    return model.transform(vec).withColumn(output, vector_to_array(F.col("_scaled"))).drop("_vec", "_slots", "_scaled")
+    model = Pipeline(stages=stages).fit(present)
+    scaled = model.transform(present).withColumn(output, vector_to_array(F.col("_scaled"))).drop("_vec", "_slots", "_scaled")
+    missing = df.where(F.col(column).isNull()).withColumn(output, F.lit(None).cast("array<double>"))
+    return scaled.unionByName(missing)
 
 
 def feature_pipeline(

@@ -28,6 +28,7 @@ NUMBERS = ["age", "duration", "previous", "empvarrate"]
 
 
 def calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw bank-call table."""
     return read_table(spark, folder, TABLE)
 
 
@@ -42,10 +43,12 @@ def conform_bank_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per value of each categorical column (null would be its own group)."""
     return profiling.frequencies(calls(spark, folder), CATEGORIES)
 
 
 def bank_dummy_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """One 0/1 column per entry of the fixed job, marital, default, housing, loan and poutcome vocabularies; unknown values fail the job."""
     return dummy_columns(calls(spark, folder), VOCABULARIES)
 
 
@@ -76,6 +79,7 @@ def term_deposit_study(spark: SparkSession, folder: str, seed: int = 42) -> dict
 
 
 def term_deposit_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows, test rows, accuracy and ROC area of the no-intercept term-deposit model."""
     return term_deposit_study(spark, folder)["result"]
 
 

@@ -19,10 +19,12 @@ CATEGORIES = ["workclass", "education", "marital_status", "occupation", "relatio
 
 
 def census(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw census table."""
     return read_table(spark, folder, TABLE)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Eleven statistics per census column (exact distinct counts and quartiles)."""
     return profiling.profile(census(spark, folder))
 
 
@@ -69,6 +71,7 @@ def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int =
 
 
 def income_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out confusion counts (through SQL), curve areas and the cross-validated ROC area of the income model."""
     return income_study(spark, folder)["result"]
 
 

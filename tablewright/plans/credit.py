@@ -18,6 +18,7 @@ SEED = 9999
 
 
 def applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw credit-applicant table."""
     return read_table(spark, folder, TABLE)
 
 
@@ -37,6 +38,7 @@ def savings_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_category_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of each credit text column; null listed once."""
     return profiling.distinct_values(applicants(spark, folder), TEXT_COLUMNS)
 
 
@@ -54,6 +56,7 @@ def category_codes_study(spark: SparkSession, folder: str) -> dict[str, DataFram
 
 
 def credit_category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordinal code (1.. in text order, null stays null) of each credit text category per applicant."""
     return category_codes_study(spark, folder)["codes"]
 
 

@@ -53,4 +53,5 @@ def malignancy_study(spark: SparkSession, folder: str, seed: int = 42) -> dict[s
 
 
 def cytology_malignancy_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows, ROC and PR areas, best-F1 training threshold and hold-out F1 of the malignancy model."""
     return malignancy_study(spark, folder)["result"]

@@ -34,18 +34,22 @@ SEED = 9999
 
 
 def loans(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw loan-application table."""
     return read_table(spark, folder, TABLE)
 
 
 def drop_incomplete_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan applications without any null (or NaN) field."""
     return cleaning.drop_missing(loans(spark, folder))
 
 
 def table_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """All loan applications and those holding a missing value."""
     return profiling.completeness(loans(spark, folder))
 
 
 def missing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per loan column (null, or NaN in floating columns)."""
     return profiling.missing_counts(loans(spark, folder))
 
 
@@ -56,6 +60,7 @@ def constant_fill_study(spark: SparkSession, folder: str) -> dict[str, DataFrame
 
 
 def loan_constant_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan applications with missing fields filled by the fixed per-column constants."""
     return constant_fill_study(spark, folder)["filled"]
 
 
@@ -135,6 +140,7 @@ def model_comparison_study(spark: SparkSession, folder: str) -> dict[str, DataFr
 
 
 def loan_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows, ROC and PR areas and accuracy of six classifiers on filled loan data."""
     return model_comparison_study(spark, folder)["summary"]
 
 

@@ -17,6 +17,7 @@ FARE_RANGE = (0.0, 513.0, 5)  # histogram span and bin count for fares
 
 
 def passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw passenger table."""
     return read_table(spark, folder, TABLE)
 
 
@@ -47,10 +48,12 @@ def class_survival_chi_square(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passenger_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of the standard passenger column pairs over complete pairs."""
     return association.correlations(passengers(spark, folder), PAIRS)
 
 
 def passenger_covariances(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample covariance of the standard passenger column pairs over complete pairs."""
     return association.covariances(passengers(spark, folder), PAIRS)
 
 
@@ -112,6 +115,7 @@ def passenger_mean_impute_report(spark: SparkSession, folder: str) -> dict[str,
 
 
 def passenger_mean_impute(spark: SparkSession, folder: str) -> DataFrame:
+    """Ages and fares with nulls replaced by the column means."""
     return passenger_mean_impute_report(spark, folder)["filled"]
 
 
@@ -132,6 +136,7 @@ def port_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, sample variance and sample deviation of Age and Fare."""
     return profiling.moments(passengers(spark, folder), ["Age", "Fare"])
 
 
@@ -163,6 +168,7 @@ def fare_outlier_study(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 
 
 def passenger_fare_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation and extremes of the fares in each tail of each outlier rule."""
     return fare_outlier_study(spark, folder)["report"]
 
 

@@ -32,6 +32,7 @@ def case_control_model(spark: SparkSession, folder: str, path: str | None = None
 
 
 def case_control_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients (and intercept) of the saved FNDX model fitted on the clean study rows."""
     model, _ = case_control_model(spark, folder)
     return models.coefficients(spark, model.stages[-1], [f for f in FIELDS if f != LABEL])
 

@@ -19,6 +19,7 @@ TABLE = "card_transactions"
 
 
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw card-transaction table."""
     return read_table(spark, folder, TABLE)
 
 

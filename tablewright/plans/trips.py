@@ -15,6 +15,7 @@ BASE = "dispatching_base_number"
 
 
 def trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw trip-report table."""
     return read_table(spark, folder, TABLE)
 
 
@@ -32,6 +33,7 @@ def trip_month_number(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_max_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest trip count per base and date text."""
     return periods.daily_max(trips(spark, folder), BASE, "date", "trips", "max_trips")
 
 
@@ -52,6 +54,7 @@ def peak_month_study(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def trip_peak_month_per_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Each base's month number(s) with the largest total trips, ties kept."""
     return peak_month_study(spark, folder)["peak"]
 
 

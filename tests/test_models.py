@@ -8,6 +8,7 @@ import shutil
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tablewright.plans import fraud, study, survival
@@ -95,3 +96,15 @@ def test_case_control_model_beats_intercept_only(spark, data_dir):
     ll = -sum(t * math.log(q) + (1 - t) * math.log(1 - q) for t, q in zip(y, p)) / len(y)
     ll0 = -sum(t * math.log(base) + (1 - t) * math.log(1 - base) for t in y) / len(y)
     assert ll <= ll0 + 1e-9
+
+
+def test_last_objective_is_training_log_loss(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    model = survival.survival_logistic(spark, folder)
+    hist = model.stages[-1].summary.objectiveHistory
+    train = survival.derived(spark, folder).where(F.col("split") == "train")
+    q = vector_to_array(F.col("probability")).getItem(1)
+    loss = model.transform(train).agg(
+        F.avg(-(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q)))
+    ).first()[0]
+    assert hist[-1] == pytest.approx(loss, rel=1e-6)
