@@ -154,3 +154,21 @@ def train_test(df: DataFrame, key: str, seed: int = 9999) -> tuple[DataFrame, Da
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     return pipeline.fit(train)
+
+
+def split_table(df: DataFrame, weights: Sequence[float], seed: int, key: str | None = None) -> list[DataFrame]:
+    """Random split by weights. With ``key`` the split comes from a hash of the
+    key, so it is the same for every rerun and partitioning; without it,
+    ``randomSplit`` is used (stable only for the same partitioning)."""
+    if key is None:
+        return df.randomSplit(list(weights), seed=seed)
+    from tablewright.functions.derive import split_hash
+
+    total = float(sum(weights))
+    bucket = split_hash(F.col(key), seed) % 10_000
+    parts, lo = [], 0.0
+    for i, w in enumerate(weights):
+        hi = 10_000 if i == len(weights) - 1 else lo + 10_000 * w / total
+        parts.append(df.where((bucket >= F.lit(lo)) & (bucket < F.lit(hi))))
+        lo = hi
+    return parts

@@ -160,3 +160,15 @@ def positive_score(pred: DataFrame, probability: str = "probability") -> DataFra
     from pyspark.ml.functions import vector_to_array
 
     return pred.withColumn("p1", vector_to_array(F.col(probability)).getItem(1))
+
+
+def classify_table(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], estimator=None, label: str = "label") -> PipelineModel:
+    """Raw columns to predictions in one fitted unit: index and one-hot the
+    categories (a slot for null or unseen values), assemble numbers first, then
+    the estimator (one-vs-rest logistic regression by default)."""
+    from tablewright.ml import features
+
+    est = estimator or one_vs_rest()
+    est = est.setLabelCol(label) if hasattr(est, "setLabelCol") else est
+    stages = [*features.one_hot(categorical), features.assembler(numeric, [c + "Vector" for c in categorical], invalid="keep"), est]
+    return Pipeline(stages=stages).fit(train)

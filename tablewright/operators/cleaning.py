@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.profiling import missing_counts, q
+from tablewright.sources.text import NUMERAL
 
 
 def conform(
@@ -101,3 +102,27 @@ def missing_report(before: DataFrame, after: DataFrame, columns: Sequence[str] |
     b = missing_counts(before, columns).withColumnRenamed("missing", "missing_before")
     a = missing_counts(after, columns).withColumnRenamed("missing", "missing_after")
     return b.join(a, "column")
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows by a Column predicate or SQL text (e.g. ``"is_fraud = 1 AND Amount > 100"``)."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+def parse_numeric(df: DataFrame, columns: Sequence[str], sentinel: float | None = None) -> DataFrame:
+    """Text columns to doubles: decimal numerals parse, anything else (blank, '.',
+    trailing comments) becomes ``sentinel`` (null by default)."""
+    out = df
+    for c in columns:
+        text = F.regexp_replace(q(c), r"^\s+|\s+$", "")
+        value = F.when(text.rlike(NUMERAL), text.cast("double"))
+        out = out.withColumn(c, value if sentinel is None else F.coalesce(value, F.lit(float(sentinel))))
+    return out
+
+
+def drop_sentinel_rows(df: DataFrame, columns: Sequence[str], sentinel: float | None = None) -> DataFrame:
+    """Drop rows where any listed column holds the missing marker (null, or the sentinel value)."""
+    keep = F.lit(True)
+    for c in columns:
+        keep = keep & (q(c).isNotNull() if sentinel is None else (q(c) != F.lit(sentinel)))
+    return df.where(keep)

@@ -283,3 +283,24 @@ def health_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def top_counts(df: DataFrame, columns: Sequence[str], n: int, ascending: bool = False) -> DataFrame:
+    """The n most (or least) frequent value combinations with their counts and
+    rank; ties broken by the values. A top-k, so Spark keeps only n rows per task."""
+    counts = df.groupBy(*[q(c).alias(c) for c in columns]).agg(F.count("*").alias("count"))
+    order = [F.asc("count") if ascending else F.desc("count")] + [F.asc_nulls_first(c) for c in columns]
+    top = counts.orderBy(*order).limit(n)
+    key = F.struct((F.col("count") if ascending else -F.col("count")).alias("o"), *[F.col(c) for c in columns])
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct(key.alias("k"), *[F.col(c) for c in columns], "count"))).alias("a"))
+    return ranked.select(F.posexplode("a").alias("pos", "r")).select(
+        (F.col("pos") + 1).cast("int").alias("rank"), *[F.col(f"r.{c}").alias(c) for c in columns], "r.count"
+    )
+
+
+def stack_reports(*reports: DataFrame) -> DataFrame:
+    """Union labelled report rows by column name; columns missing from a report are null."""
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r, allowMissingColumns=True)
+    return out

@@ -43,7 +43,10 @@ FROM income_holdout
 """
 
 
-def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int = 5) -> dict[str, DataFrame]:
+def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int = 5, tune: bool = True) -> dict[str, DataFrame]:
+    """Encoded logistic model of income above 50K: hold-out diagnostics (confusion
+    counts through SQL, curve areas), loss history and, with ``tune``, the best
+    cross-validated ROC area over the regularisation / mixing / iteration grid."""
     df = census(spark, folder).where(F.col("income").isNotNull()).withColumn("label", income_label(F.col("income")))
     train, test = df.randomSplit([0.7, 0.3], seed=seed)
     prep = models.pipeline(
@@ -57,15 +60,17 @@ def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int =
         "label", p1.alias("p1"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
     confusion = evaluation.query_predictions(pred, "income_holdout", CONFUSION_SQL)
-    lr = LogisticRegression()
-    cv = models.cross_validate(lr, models.logistic_grid(lr), train_f, folds=folds, parallelism=8)
-    cv_best = float(max(cv.avgMetrics))
+    cv_best = None
+    if tune:
+        lr = LogisticRegression()
+        cv = models.cross_validate(lr, models.logistic_grid(lr), train_f, folds=folds, parallelism=8)
+        cv_best = float(max(cv.avgMetrics))
     result = (
         pred.agg(F.count("*").alias("test_rows"))
         .crossJoin(confusion)
         .crossJoin(evaluation.roc_auc(pred, "p1"))
         .crossJoin(evaluation.pr_auc(pred, "p1"))
-        .select("*", F.lit(cv_best).alias("cv_roc_auc"))
+        .select("*", F.lit(cv_best).cast("double").alias("cv_roc_auc"))
     )
     return {"result": result, "objective_history": models.objective_history(spark, model)}
 
@@ -106,3 +111,8 @@ _CENSUS_ORDER = [
     "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country", "income",
 ]
 COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c) for c in _CENSUS_ORDER)
+
+
+def income_objective_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Training loss per iteration of the income logistic model."""
+    return income_study(spark, folder, tune=False)["objective_history"]

@@ -65,12 +65,7 @@ def credit_risk_classify_table(spark: SparkSession, folder: str) -> DataFrame:
     df = features.with_keyed_split(applicants(spark, folder), "applicant_id", SEED).withColumn(
         "label", F.when(F.col("Risk") == "bad", 1.0).otherwise(0.0)
     )
-    unit = models.pipeline(
-        *features.one_hot(TEXT_COLUMNS),
-        features.assembler(NUMBERS, [c + "Vector" for c in TEXT_COLUMNS], invalid="keep"),
-        models.one_vs_rest(),
-    )
-    model = unit.fit(df.where(F.col("split") == "train"))
+    model = models.classify_table(df.where(F.col("split") == "train"), TEXT_COLUMNS, NUMBERS)
     return model.transform(df.where(F.col("split") == "test")).select("applicant_id", "prediction")
 
 
@@ -105,3 +100,17 @@ CREDIT_CATEGORY_CODES_SQL = "SELECT applicant_id, " + ", ".join(
     f"(SELECT DISTINCT {c} FROM credit_applicants WHERE {c} IS NOT NULL)) x WHERE x.v = a.{c}) AS {c}Bin"
     for c in TEXT_COLUMNS
 ) + " FROM credit_applicants a"
+
+
+def credit_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants per ordinal code of each credit text column (null code counted as its own value)."""
+    return category_codes_study(spark, folder)["per_code"]
+
+
+CREDIT_CODE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}Bin' AS \"column\", code::VARCHAR AS value, count(*) AS count FROM "
+    f"(SELECT (SELECT x.code FROM (SELECT {c} AS v, row_number() OVER (ORDER BY {c}) AS code FROM "
+    f"(SELECT DISTINCT {c} FROM credit_applicants WHERE {c} IS NOT NULL)) x WHERE x.v = a.{c}) AS code "
+    f"FROM credit_applicants a) GROUP BY code"
+    for c in TEXT_COLUMNS
+)

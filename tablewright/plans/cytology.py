@@ -55,3 +55,18 @@ def malignancy_study(spark: SparkSession, folder: str, seed: int = 42) -> dict[s
 def cytology_malignancy_model(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out rows, ROC and PR areas, best-F1 training threshold and hold-out F1 of the malignancy model."""
     return malignancy_study(spark, folder)["result"]
+
+
+def cytology_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights and intercept of the elastic-net malignancy model, by measure."""
+    return malignancy_study(spark, folder)["coefficients"]
+
+
+def cytology_training_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC curve points (threshold, fpr, tpr) of the malignancy model on its training rows."""
+    return malignancy_study(spark, folder)["training_roc"]
+
+
+def cytology_objective_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Training loss per iteration of the elastic-net malignancy model."""
+    return malignancy_study(spark, folder)["objective_history"]

@@ -209,3 +209,15 @@ LOAN_FEATURE_VECTORS_SQL = (
     + " ".join(f"LEFT JOIN voc_{c} ON voc_{c}.val = l.{c} CROSS JOIN k_{c}" for c in VECTOR_CATEGORIES)
     + " WHERE " + " AND ".join(f"l.{c} IS NOT NULL" for c in NUMBERS)
 )
+
+
+def loan_fill_missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per loan column before and after the constant fills."""
+    return constant_fill_study(spark, folder)["missing"]
+
+
+LOAN_FILL_MISSING_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count_if({_missing(c, k)}) AS missing_before, "
+    f"{'0::BIGINT' if c in FILLS else f'count_if({_missing(c, k)})'} AS missing_after FROM loan_applications"
+    for c, k in _LOAN_COLUMNS
+)

@@ -145,31 +145,44 @@ def age_modes(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.modes(passengers(spark, folder), "Age")
 
 
-def fare_outlier_study(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Fare summary, fare histogram, outlier report per rule and tail, and the
-    quartiles of the 2-sigma upper tail."""
-    fares = passengers(spark, folder).select("Fare").where(F.col("Fare").isNotNull())
-    lo, hi, bins = FARE_RANGE
-    bounds = outliers.outlier_bounds(fares, "Fare")
-    upper2 = fares.where(F.col("Fare") > F.lit(bounds["sigma2"][1])) if bounds["sigma2"][1] is not None else fares.limit(0)
-    summary = fares.agg(
+def _fares(spark: SparkSession, folder: str) -> DataFrame:
+    return passengers(spark, folder).select("Fare").where(F.col("Fare").isNotNull())
+
+
+def fare_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of the non-null fares."""
+    return _fares(spark, folder).agg(
         F.count("Fare").alias("count"),
         F.avg("Fare").alias("mean"),
         F.stddev_samp("Fare").alias("stddev"),
         F.min("Fare").alias("min"),
         F.max("Fare").alias("max"),
     )
-    return {
-        "summary": summary,
-        "histogram": profiling.histogram(fares, "Fare", lo, hi, bins),
-        "report": outliers.outlier_report(fares, "Fare", bounds),
-        "upper_tail_quartiles": profiling.summarize(upper2, ["Fare"]),
-    }
+
+
+def fare_upper_tail_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary and exact quartiles of the fares above mean + 2 sample deviations."""
+    fares = _fares(spark, folder)
+    m, s = outliers.mean_and_sd(fares, "Fare")
+    tail = fares.where(F.col("Fare") > F.lit(m + 2 * s)) if m is not None and s is not None else fares.limit(0)
+    return profiling.summarize(tail, ["Fare"])
 
 
 def passenger_fare_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation and extremes of the fares in each tail of each outlier rule."""
-    return fare_outlier_study(spark, folder)["report"]
+    return outliers.outlier_report(_fares(spark, folder), "Fare")
+
+
+def fare_outlier_study(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The whole fare study: summary, five-bin histogram over 0-513, outlier
+    report per rule and tail, and the quartiles of the 2-sigma upper tail."""
+    lo, hi, bins = FARE_RANGE
+    return {
+        "summary": fare_summary(spark, folder),
+        "histogram": profiling.histogram(_fares(spark, folder), "Fare", lo, hi, bins),
+        "report": passenger_fare_outlier_report(spark, folder),
+        "upper_tail_quartiles": fare_upper_tail_quartiles(spark, folder),
+    }
 
 
 def passenger_keyed_split(spark: SparkSession, folder: str, seed: int = 9999) -> DataFrame:
@@ -385,3 +398,33 @@ SELECT PassengerId,
             THEN 'train' ELSE 'test' END AS split
 FROM passengers
 """
+
+
+def passenger_impute_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column (Age, Fare): the mean used to fill it and the missing counts before and after."""
+    report = passenger_mean_impute_report(spark, folder)
+    return report["means"].join(report["missing"], "column").select("column", "mean", "missing_before", "missing_after")
+
+
+FARE_SUMMARY_SQL = """
+SELECT count(Fare) AS count, avg(Fare) AS mean, stddev_samp(Fare) AS stddev, min(Fare) AS min, max(Fare) AS max
+FROM passengers WHERE Fare IS NOT NULL
+"""
+
+FARE_UPPER_TAIL_QUARTILES_SQL = """
+WITH st AS (SELECT avg(Fare) AS m, stddev_samp(Fare) AS s FROM passengers),
+     t AS (SELECT Fare AS v FROM passengers, st WHERE Fare > m + 2 * s),
+     r AS (SELECT v, row_number() OVER (ORDER BY v) AS rn, count(*) OVER () AS n FROM t)
+SELECT 'Fare' AS "column", count(*) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max,
+       min(v) FILTER (WHERE rn = greatest(1, ceil(0.25 * n))) AS q25,
+       min(v) FILTER (WHERE rn = greatest(1, ceil(0.5 * n))) AS q50,
+       min(v) FILTER (WHERE rn = greatest(1, ceil(0.75 * n))) AS q75
+FROM r
+"""
+
+PASSENGER_IMPUTE_REPORT_SQL = """
+SELECT 'Age' AS "column", avg(Age) AS mean, count_if(Age IS NULL OR isnan(Age)) AS missing_before, 0::BIGINT AS missing_after
+FROM passengers
+UNION ALL
+SELECT 'Fare', avg(Fare), count_if(Fare IS NULL OR isnan(Fare)), 0::BIGINT FROM passengers
+"""

@@ -73,3 +73,20 @@ def test_delimited_lines(spark):
     )
     out = text.parse_delimited_lines(lines, "line", ["a", "b", "c"], keep=["n"]).collect()
     assert [tuple(r) for r in out] == [(1, 1.0, 2.0, 3.0), (4, 1.0, 2.0, -3.5)]
+
+
+def test_keyed_split_table_is_stable_and_complete(spark):
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    a = features.split_table(df, [0.7, 0.3], seed=9999, key="k")
+    b = features.split_table(df.repartition(7), [0.7, 0.3], seed=9999, key="k")
+    ka = [sorted(r.k for r in p.collect()) for p in a]
+    kb = [sorted(r.k for r in p.collect()) for p in b]
+    assert ka == kb and sum(len(x) for x in ka) == 2000 and 1250 < len(ka[0]) < 1550
+
+
+def test_parse_numeric_and_sentinel_rows(spark):
+    df = spark.createDataFrame([("1.5", " 2 "), (".", "3"), ("", "-1")], "a string, b string")
+    parsed = cleaning.parse_numeric(df, ["a", "b"], sentinel=-1.0)
+    assert [tuple(r) for r in parsed.collect()] == [(1.5, 2.0), (-1.0, 3.0), (-1.0, -1.0)]
+    assert [tuple(r) for r in cleaning.drop_sentinel_rows(parsed, ["a", "b"], -1.0).collect()] == [(1.5, 2.0)]
+    assert cleaning.filter_rows(parsed, "a > 0 AND b = 2").count() == 1

@@ -103,3 +103,9 @@ def test_chi2_tail():
 def test_modes_keep_ties(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (2.0,), (2.0,), (3.0,), (None,), (None,), (None,)], "Age double")
     assert sorted(tuple(r) for r in profiling.modes(df, "Age").collect()) == [(1.0, 2), (2.0, 2)]
+
+
+def test_top_counts_ranks_with_ties(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",), (None,)], "x string")
+    rows = [tuple(r) for r in profiling.top_counts(df, ["x"], 3).collect()]
+    assert rows == [(1, "b", 2), (2, "c", 2), (3, None, 1)]
