@@ -16,11 +16,12 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct values a bracket may hold before it is resolved by a grouped count.
-HISTOGRAM_LIMIT = 20_000
+HISTOGRAM_LIMIT = 100_000
 # percentile_approx accuracy used while narrowing a bracket.
 SKETCH_ACCURACY = 10_000
 
@@ -60,95 +61,124 @@ def select_ranks(
 
     ``long`` holds columns ``key`` (string) and ``v`` (double, no nulls or NaN);
     ``counts`` gives the number of rows per key and ``targets`` the wanted
-    1-based ranks. Adjacent ranks (the middle pair of an even count) share a
-    bracket. Each round is two jobs: one aggregate (distinct estimate and a
-    sketch bracket around the ranks) and one grouped count (the value
-    histogram of small brackets, and the rows below/inside the narrowed
-    bracket of large ones).
+    1-based ranks. Candidate values live in regions (a key and a value range);
+    the wanted ranks start in one region per key. Each round is two jobs:
+
+    1. one aggregate: the distinct-value estimate of every region, and a
+       ``percentile_approx`` bracket around each rank (or pair of adjacent ranks);
+    2. one grouped count: the value histogram of small regions, and for large
+       ones the counts between the proposed bracket edges.
+
+    Small regions are resolved with a running count over their histogram
+    (a window per region, at most ``histogram_limit`` rows); large ones shrink
+    to the verified brackets. The driver receives only answers and counts.
     """
-    brackets = []
+    spark = long.sparkSession
+    regions: list[dict] = []
+    brackets: list[dict] = []
     for key, ranks in targets.items():
+        if not ranks:
+            continue
+        regions.append({"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": False})
         for k in sorted(set(ranks)):
             if brackets and brackets[-1]["key"] == key and k - brackets[-1]["ranks"][-1] <= 1:
                 brackets[-1]["ranks"].append(k)
             else:
-                brackets.append(
-                    {"key": key, "ranks": [k], "lo": None, "hi": None, "below": 0, "m": counts[key], "force": False}
-                )
+                brackets.append({"key": key, "ranks": [k], "region": len(regions) - 1})
     result: dict[str, dict[int, float]] = {key: {} for key in targets}
     margin = 3.0 / accuracy
-    pending = list(range(len(brackets)))
-    while pending:
-        def inside(i: int) -> Column:
-            b = brackets[i]
-            cond = F.col("key") == F.lit(b["key"])
-            if b["lo"] is not None:
-                cond = cond & (F.col("v") >= F.lit(b["lo"])) & (F.col("v") <= F.lit(b["hi"]))
+    open_brackets = list(range(len(brackets)))
+    v, t = F.col("v"), F.col("t")
+    while open_brackets:
+        live = sorted({brackets[b]["region"] for b in open_brackets})
+
+        def inside(r: int) -> Column:
+            reg = regions[r]
+            cond = F.col("key") == F.lit(reg["key"])
+            if reg["lo"] is not None:
+                cond = cond & (v >= F.lit(reg["lo"])) & (v <= F.lit(reg["hi"]))
             return cond
 
-        tagged = long.select(
-            "v",
-            F.explode(F.array_compact(F.array(*[F.when(inside(i), F.lit(i)) for i in pending]))).alias("t"),
-        )
-        exprs = []
-        for i in pending:
-            b = brackets[i]
-            vi = F.when(F.col("t") == i, F.col("v"))
-            f_lo = min(1.0, max(0.0, (b["ranks"][0] - b["below"]) / b["m"] - margin))
-            f_hi = min(1.0, max(0.0, (b["ranks"][-1] - b["below"]) / b["m"] + margin))
-            exprs += [
-                F.approx_count_distinct(vi, 0.02).alias(f"d{i}"),
-                F.percentile_approx(vi, F.array(F.lit(f_lo), F.lit(f_hi)), accuracy).alias(f"p{i}"),
-            ]
+        tagged = long.select("v", F.explode(F.array_compact(F.array(*[F.when(inside(r), F.lit(r)) for r in live]))).alias("t"))
+        exprs = [F.approx_count_distinct(F.when(t == r, v), 0.02).alias(f"d{r}") for r in live]
+        for b in open_brackets:
+            reg = regions[brackets[b]["region"]]
+            f_lo = min(1.0, max(0.0, (brackets[b]["ranks"][0] - reg["below"]) / reg["m"] - margin))
+            f_hi = min(1.0, max(0.0, (brackets[b]["ranks"][-1] - reg["below"]) / reg["m"] + margin))
+            exprs.append(
+                F.percentile_approx(F.when(t == brackets[b]["region"], v), F.array(F.lit(f_lo), F.lit(f_hi)), accuracy).alias(f"p{b}")
+            )
         stats = tagged.agg(*exprs).first()
-        small = [i for i in pending if brackets[i]["force"] or stats[f"d{i}"] <= histogram_limit]
-        big = [i for i in pending if i not in small]
-        proposal = {i: tuple(stats[f"p{i}"]) for i in big}
-        # One grouped count: values of small brackets; below / inside / above the
-        # proposed bounds for large ones.
-        t = F.col("t")
-        kind = F.lit("v")
-        value = F.col("v")
-        for i in big:
-            lo, hi = proposal[i]
-            side = F.when(F.col("v") < F.lit(lo), F.lit("below")).when(F.col("v") > F.lit(hi), F.lit("above")).otherwise(F.lit("in"))
-            kind = F.when(t == i, side).otherwise(kind)
-            value = F.when(t == i, F.lit(None).cast("double")).otherwise(value)
-        grouped = tagged.groupBy(t.alias("t"), kind.alias("kind"), value.alias("v")).count().collect()
-        hist: dict[int, list[tuple[float, int]]] = {i: [] for i in small}
-        sides: dict[int, dict[str, int]] = {i: {"below": 0, "in": 0, "above": 0} for i in big}
-        for r in grouped:
-            if r["t"] in hist:
-                hist[r["t"]].append((r["v"], r["count"]))
-            else:
-                sides[r["t"]][r["kind"]] = r["count"]
-        for i in small:
-            b = brackets[i]
-            values = sorted(hist[i])
-            for k in b["ranks"]:
-                want, seen = k - b["below"], 0
-                for v, c in values:
-                    seen += c
-                    if seen >= want:
-                        result[b["key"]][k] = v
-                        break
+        small = [r for r in live if regions[r]["force"] or stats[f"d{r}"] <= histogram_limit]
+        big = [r for r in live if r not in small]
+        edges = {
+            r: sorted({x for b in open_brackets if brackets[b]["region"] == r for x in stats[f"p{b}"]}) for r in big
+        }
+        # Class 2j: below edge j; 2j+1: equal to edge j; 2k: above every edge.
+        cls = F.lit(None).cast("int")
+        value = v
+        for r in big:
+            c = None
+            for j, e in enumerate(edges[r]):
+                c = F.when(v < F.lit(e), F.lit(2 * j)) if c is None else c.when(v < F.lit(e), F.lit(2 * j))
+                c = c.when(v == F.lit(e), F.lit(2 * j + 1))
+            cls = F.when(t == r, c.otherwise(F.lit(2 * len(edges[r])))).otherwise(cls)
+            value = F.when(t == r, F.lit(None).cast("double")).otherwise(value)
+        grouped = (
+            tagged.groupBy(t.alias("t"), cls.alias("cls"), value.alias("v"))
+            .agg(F.count("*").alias("n"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        sides: dict[int, dict[int, int]] = {r: {} for r in big}
+        if big:
+            for row in grouped.where(F.col("cls").isNotNull()).collect():
+                sides[row["t"]][row["cls"]] = row["n"]
+        wanted = [
+            (r, k - regions[r]["below"])
+            for b in open_brackets
+            for r in [brackets[b]["region"]]
+            if r in small
+            for k in brackets[b]["ranks"]
+        ]
+        answers: dict[tuple[int, int], float] = {}
+        if wanted:
+            want = spark.createDataFrame(wanted, "wt int, want long")
+            running = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            hist = grouped.where(F.col("cls").isNull()).select("t", "v", "n", F.sum("n").over(running).alias("cum"))
+            hits = hist.join(
+                F.broadcast(want),
+                (F.col("t") == F.col("wt")) & (F.col("cum") - F.col("n") < F.col("want")) & (F.col("cum") >= F.col("want")),
+            )
+            answers = {(row["wt"], row["want"]): row["v"] for row in hits.select("wt", "want", "v").collect()}
+        grouped.unpersist()
         still = []
-        for i in big:
-            b = brackets[i]
-            lo, hi = proposal[i]
-            below, within = sides[i]["below"], sides[i]["in"]
-            first, last = b["ranks"][0] - b["below"], b["ranks"][-1] - b["below"]
-            if below < first and below + within >= last and within < b["m"]:
+        for b in open_brackets:
+            br = brackets[b]
+            r = br["region"]
+            reg = regions[r]
+            if r in small:
+                for k in br["ranks"]:
+                    result[br["key"]][k] = answers[(r, k - reg["below"])]
+                continue
+            lo, hi = stats[f"p{b}"]
+            j_lo, j_hi = edges[r].index(lo), edges[r].index(hi)
+            below = sum(n for c, n in sides[r].items() if c < 2 * j_lo + 1)
+            within = sum(n for c, n in sides[r].items() if 2 * j_lo + 1 <= c <= 2 * j_hi + 1)
+            first, last = br["ranks"][0] - reg["below"], br["ranks"][-1] - reg["below"]
+            if below < first and below + within >= last and within < reg["m"]:
                 if lo == hi:
-                    for k in b["ranks"]:
-                        result[b["key"]][k] = lo
+                    for k in br["ranks"]:
+                        result[br["key"]][k] = lo
                     continue
-                b["lo"], b["hi"], b["below"], b["m"] = lo, hi, b["below"] + below, within
+                regions.append(
+                    {"key": br["key"], "lo": lo, "hi": hi, "below": reg["below"] + below, "m": within, "force": False}
+                )
+                br["region"] = len(regions) - 1
             else:
-                # The sketch gave no usable, narrower bracket: count values next round.
-                b["force"] = True
-            still.append(i)
-        pending = still
+                # The sketch gave no usable, narrower bracket: count this region's values next round.
+                reg["force"] = True
+            still.append(b)
+        open_brackets = still
     return result
 
 
