@@ -26,7 +26,9 @@ def clean_text(text: Column, strip_links: bool = True, lower: bool = False) -> C
     if strip_links:
         out = F.regexp_replace(out, LINK, "")
     out = F.regexp_replace(out, NOT_ALNUM, " ")
-    out = F.regexp_replace(out, DIGIT_WORD, "")
-    out = F.regexp_replace(out, SHORT_WORD, "")
+    # Once only letters, digits and spaces remain, removing a whole word never
+    # changes another word's boundaries, so the all-digit and short-word
+    # removals commute and run as one pass.
+    out = F.regexp_replace(out, f"{DIGIT_WORD}|{SHORT_WORD}", "")
     out = F.regexp_replace(out, WHITE_RUN, " ")
     return F.lower(out) if lower else out

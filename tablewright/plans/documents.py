@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import clean_text
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, spread
 
 
 def document_text_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Links, punctuation, numbers and short words removed; whole texts, case kept."""
-    docs = read_table(spark, folder, "documents")
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", clean_text(F.col("text")).alias("cleaned"))
 
 
 def document_text_clean_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """The same cleaning with punctuation removed first, so links survive as words."""
-    docs = read_table(spark, folder, "documents")
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", clean_text(F.col("text"), strip_links=False).alias("cleaned"))
 
 

@@ -74,9 +74,9 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     before = model.transform(rows).select(
         "TID", positive_probability("probability").alias("p_before"), F.col("prediction").alias("prediction_before")
     )
-    after_rows = other.read.parquet(f"{folder.rstrip('/')}/card_transactions.parquet")
     after_rows = (
-        after_rows.select("TID", "is_fraud", *FEATURES)
+        read_table(other, folder, "card_transactions")
+        .select("TID", "is_fraud", *FEATURES)
         .where(F.col("is_fraud").isNotNull() & F.col("Amount").isNotNull() & F.col("Distance_from_primary_loc").isNotNull())
         .dropDuplicates(["TID"])
     )

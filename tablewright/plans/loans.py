@@ -96,7 +96,7 @@ def loan_feature_preparation(spark: SparkSession, folder: str) -> DataFrame:
     model = unit.fit(df.where(F.col("split") == "train"))
     path = fresh_folder(spark, "loan-features")
     models.save_model(model, path)
-    applied = models.load_pipeline(path).transform(df.withColumn("ApplicantIncome", F.col("ApplicantIncome").cast("double")))
+    applied = models.load_pipeline(path).transform(df)
     return applied.select("Loan_ID", "split", vector_to_array("features").alias("features"), "label")
 
 
