@@ -10,7 +10,7 @@ the whole prediction table in one task and no binning approximates the area.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.cumulative import running_totals
@@ -115,39 +115,40 @@ def best_threshold(pred: DataFrame, score: Column | str, label: str = "label") -
 def class_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per label value: support, precision, recall, F1 and false-positive rate.
 
-    Built from the confusion counts (one row per label/prediction pair), so
-    the heavy work is a single grouped count.
+    One pass: the confusion counts (a grouped count, one row per label and
+    prediction pair) are each counted once for their label's class and once
+    for their predicted class; a window over the few class rows adds the total.
     """
     conf = confusion_matrix(pred, label, prediction)
-    n = conf.agg(F.sum("count").alias("n"))
-    support = conf.groupBy(F.col(label).alias("c")).agg(F.sum("count").alias("support"))
-    predicted = conf.groupBy(F.col(prediction).cast("double").alias("pc")).agg(F.sum("count").alias("predicted"))
-    hits = conf.where(F.col(label).cast("double") == F.col(prediction).cast("double")).select(
-        F.col(label).alias("c"), F.col("count").alias("tp")
-    )
-    m = (
-        support.join(hits, "c", "left")
-        .join(predicted, F.col("c").cast("double") == F.col("pc"), "left")
-        .crossJoin(F.broadcast(n))
-        .select(
-            "c",
-            "support",
-            F.coalesce("tp", F.lit(0)).alias("tp"),
-            F.coalesce("predicted", F.lit(0)).alias("predicted"),
-            "n",
+    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
+    sides = conf.select(
+        F.inline(
+            F.array(
+                F.struct(y.alias("c"), F.col("count").alias("as_label"), F.lit(0).cast("long").alias("as_pred"),
+                         F.when(y == p, F.col("count")).otherwise(F.lit(0)).alias("hit"), F.col(label).alias("raw")),
+                F.struct(p.alias("c"), F.lit(0).cast("long").alias("as_label"), F.col("count").alias("as_pred"),
+                         F.lit(0).cast("long").alias("hit"), F.lit(None).cast(pred.schema[label].dataType).alias("raw")),
+            )
         )
     )
+    per_class = sides.groupBy("c").agg(
+        F.sum("as_label").alias("support"),
+        F.sum("as_pred").alias("predicted"),
+        F.sum("hit").alias("tp"),
+        F.max("raw").alias("raw"),
+    )
+    m = per_class.where(F.col("support") > 0).withColumn("n", F.sum("support").over(Window.partitionBy()))
     precision = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     recall = F.col("tp") / F.col("support")
     others = F.col("n") - F.col("support")
     fpr = F.when(others > 0, (F.col("predicted") - F.col("tp")) / others).otherwise(0.0)
-    with_pr = m.select("c", "support", "tp", "n", precision.alias("precision"), recall.alias("recall"), fpr.alias("fpr"))
+    with_pr = m.select("raw", "support", "tp", "n", precision.alias("precision"), recall.alias("recall"), fpr.alias("fpr"))
     f1 = F.when(
         (F.col("precision") + F.col("recall")) > 0,
         2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
     ).otherwise(0.0)
     return with_pr.select(
-        F.col("c").alias(label), "support", "tp", "n", "precision", "recall", f1.alias("f1"), "fpr"
+        F.col("raw").alias(label), "support", "tp", "n", "precision", "recall", f1.alias("f1"), "fpr"
     )
 
 

@@ -93,7 +93,8 @@ def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def frequency_share(df: DataFrame, col: str) -> DataFrame:
     """Count per value and its share of all rows; null is one group."""
     counts = df.groupBy(q(col).alias(col)).count()
-    total = df.agg(F.count("*").alias("_total"))
+    # Derived from the grouped counts, so the scan and its exchange are shared.
+    total = counts.agg(F.sum("count").alias("_total"))
     return counts.crossJoin(F.broadcast(total)).select(
         col, "count", (F.col("count") / F.col("_total")).alias("share")
     )
