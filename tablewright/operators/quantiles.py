@@ -64,8 +64,9 @@ def select_ranks(
     1-based ranks. Candidate values live in regions (a key and a value range);
     the wanted ranks start in one region per key. Each round is two jobs:
 
-    1. one aggregate: the distinct-value estimate of every region, and a
-       ``percentile_approx`` bracket around each rank (or pair of adjacent ranks);
+    1. one aggregate over regions with more rows than ``histogram_limit``: the
+       distinct-value estimate, and a ``percentile_approx`` bracket around each
+       rank (or pair of adjacent ranks);
     2. one grouped count: the value histogram of small regions, and for large
        ones the counts between the proposed bracket edges.
 
@@ -100,16 +101,24 @@ def select_ranks(
             return cond
 
         tagged = long.select("v", F.explode(F.array_compact(F.array(*[F.when(inside(r), F.lit(r)) for r in live]))).alias("t"))
-        exprs = [F.approx_count_distinct(F.when(t == r, v), 0.02).alias(f"d{r}") for r in live]
-        for b in open_brackets:
-            reg = regions[brackets[b]["region"]]
-            f_lo = min(1.0, max(0.0, (brackets[b]["ranks"][0] - reg["below"]) / reg["m"] - margin))
-            f_hi = min(1.0, max(0.0, (brackets[b]["ranks"][-1] - reg["below"]) / reg["m"] + margin))
-            exprs.append(
-                F.percentile_approx(F.when(t == brackets[b]["region"], v), F.array(F.lit(f_lo), F.lit(f_hi)), accuracy).alias(f"p{b}")
-            )
-        stats = tagged.agg(*exprs).first()
-        small = [r for r in live if regions[r]["force"] or stats[f"d{r}"] <= histogram_limit]
+        # A region with no more rows than the limit cannot hold more distinct
+        # values: it needs no sketch.
+        sure = [r for r in live if regions[r]["force"] or regions[r]["m"] <= histogram_limit]
+        unsure = [r for r in live if r not in sure]
+        stats = {}
+        if unsure:
+            exprs = [F.approx_count_distinct(F.when(t == r, v), 0.02).alias(f"d{r}") for r in unsure]
+            for b in open_brackets:
+                if brackets[b]["region"] not in unsure:
+                    continue
+                reg = regions[brackets[b]["region"]]
+                f_lo = min(1.0, max(0.0, (brackets[b]["ranks"][0] - reg["below"]) / reg["m"] - margin))
+                f_hi = min(1.0, max(0.0, (brackets[b]["ranks"][-1] - reg["below"]) / reg["m"] + margin))
+                exprs.append(
+                    F.percentile_approx(F.when(t == brackets[b]["region"], v), F.array(F.lit(f_lo), F.lit(f_hi)), accuracy).alias(f"p{b}")
+                )
+            stats = tagged.where(t.isin(unsure)).agg(*exprs).first().asDict()
+        small = sure + [r for r in unsure if stats[f"d{r}"] <= histogram_limit]
         big = [r for r in live if r not in small]
         edges = {
             r: sorted({x for b in open_brackets if brackets[b]["region"] == r for x in stats[f"p{b}"]}) for r in big

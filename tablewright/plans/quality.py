@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import profiling
-from tablewright.sources.tables import RAW_TABLES, read_table
+from tablewright.sources.tables import RAW_TABLES, read_table, spread
 
 
 def table_health_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, missing cells, exact distinct values and duplicate rows per column of every raw table."""
-    return profiling.health_report({t: read_table(spark, folder, t) for t in RAW_TABLES})
+    return profiling.health_report({t: spread(read_table(spark, folder, t)) for t in RAW_TABLES})
 
 
 # DuckDB statement of the health report. Column lists of the raw tables, with
