@@ -197,13 +197,15 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0
     return df.agg(F.array(*stats).alias("r")).select(F.inline("r"))
 
 
-def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75), approx_distinct: bool = False) -> DataFrame:
     """Eleven statistics per column in one typed row per column.
 
     count, exact distinct and null counts for every column; mean, sample
     deviation and variance, min, max and exact quartiles for numeric columns,
     null for text. Distinct counts come from one grouped pass over
-    (column, value) pairs rather than one distinct aggregate per column.
+    (column, value) pairs rather than one distinct aggregate per column; with
+    ``approx_distinct`` they are HyperLogLog++ estimates (2% error) computed in
+    the statistics aggregate, which avoids that shuffle.
     """
     numeric = numeric_columns(df)
     quant = exact_quantiles(df, numeric, probs) if numeric else {}
@@ -228,6 +230,15 @@ def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFr
                 ],
             )
         )
+    if approx_distinct:
+        rows = [
+            F.struct(*[r.getField(f) for f in ("column", "count")],
+                     F.approx_count_distinct(q(c), 0.02).alias("distinct"),
+                     *[r.getField(f) for f in ("nulls", "mean", "stddev", "variance", "min", "max")],
+                     *[r.getField(f"q{int(round(p * 100))}") for p in probs])
+            for r, c in zip(rows, df.columns)
+        ]
+        return df.agg(F.array(*rows).alias("r")).select(F.inline("r"))
     stats = df.agg(F.array(*rows).alias("r")).select(F.inline("r"))
     distinct = (
         _pairs(df, df.columns)

@@ -109,3 +109,12 @@ def test_top_counts_ranks_with_ties(spark):
     df = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",), (None,)], "x string")
     rows = [tuple(r) for r in profiling.top_counts(df, ["x"], 3).collect()]
     assert rows == [(1, "b", 2), (2, "c", 2), (3, None, 1)]
+
+
+def test_profile_with_estimated_distinct_counts(spark):
+    df = spark.createDataFrame([(float(i % 50), f"t{i % 7}") for i in range(500)] + [(None, None)], "x double, s string")
+    exact = {r["column"]: tuple(r) for r in profiling.profile(df).collect()}
+    approx = {r["column"]: tuple(r) for r in profiling.profile(df, approx_distinct=True).collect()}
+    for c in ("x", "s"):
+        assert exact[c][:2] == approx[c][:2] and exact[c][3:] == approx[c][3:]
+        assert abs(exact[c][2] - approx[c][2]) <= 0.1 * exact[c][2]
