@@ -28,14 +28,18 @@ def start_fraud_stream(
     available_now: bool = True,
     interval: str = "10 seconds",
     file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream: Parquet files arriving in the ``source`` folder
     (optionally only names matching ``file_glob``) in, flagged rows appended
-    to Parquet under ``output``."""
+    to Parquet under ``output``. ``max_files_per_trigger`` bounds each
+    micro-batch, so a large backlog is worked off in several commits."""
     model = PipelineModel.load(model_path)
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
     flagged = flag_frauds(model, rows).dropDuplicates(["TID"])
     writer = flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

@@ -54,7 +54,7 @@ def test_stream_equals_batch_after_restart(spark, data_dir):
     first = txns.where(F.col("Date") < 20240101)
     second = txns.where(F.col("Date") >= 20231201)
     first.write.parquet(f"{work}/part1")
-    second.write.parquet(f"{work}/part2")
+    second.repartition(3).write.parquet(f"{work}/part2")
     os.makedirs(incoming)
     for f in glob.glob(f"{work}/part1/*.parquet"):
         shutil.copy(f, f"{incoming}/a-{os.path.basename(f)}")
@@ -62,7 +62,7 @@ def test_stream_equals_batch_after_restart(spark, data_dir):
     scoring.run_to_completion(q)
     for f in glob.glob(f"{work}/part2/*.parquet"):
         shutil.copy(f, f"{incoming}/b-{os.path.basename(f)}")
-    q = scoring.start_fraud_stream(spark, incoming, txns.schema, path, f"{work}/out", f"{work}/ck")
+    q = scoring.start_fraud_stream(spark, incoming, txns.schema, path, f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
     scoring.run_to_completion(q)
     streamed = sorted(tuple(r) for r in scoring.read_output(spark, f"{work}/out").collect())
     batch = sorted(tuple(r) for r in fraud.fraud_batch_scoring(spark, folder, model_path=path).collect())
