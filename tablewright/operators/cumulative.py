@@ -4,28 +4,35 @@ A window with no partitioning sends every row to one task. Here the rows
 (already one per distinct order value, e.g. one per score) are cut into
 ranges at approximate quantiles of the order column; each range runs its own
 window, and the totals of all earlier ranges (a table with one row per range,
-broadcast) are added back. The result equals the global running sum.
+at most ``MAX_RANGES``, broadcast) are added back. The result equals the
+global running sum.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64  # ranges to cut the order column into; each gets its own window task
+ROWS_PER_RANGE = 1_000_000  # rows one window task sorts, at most about
+MAX_RANGES = 4096
 
 
 def running_totals(
-    df: DataFrame, order: str, columns: Sequence[str], descending: bool = True, ranges: int = RANGES
+    df: DataFrame, order: str, columns: Sequence[str], descending: bool = True, ranges: int | None = None
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows at or before this row in the order.
 
     ``order`` must be unique per row (aggregate by it first) and non-null.
+    Without ``ranges`` the row count decides: about ``ROWS_PER_RANGE`` rows per
+    range, so each window task stays bounded however large the input.
     """
-    cuts = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.001) if ranges > 1 else []
+    if ranges is None:
+        ranges = max(1, min(MAX_RANGES, math.ceil(df.count() / ROWS_PER_RANGE)))
+    cuts = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges)) if ranges > 1 else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
     typed = df.withColumn(order, F.col(order).cast("double"))
     if len(splits) > 2:
