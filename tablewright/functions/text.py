@@ -32,3 +32,16 @@ def clean_text(text: Column, strip_links: bool = True, lower: bool = False) -> C
     out = F.regexp_replace(out, f"{DIGIT_WORD}|{SHORT_WORD}", "")
     out = F.regexp_replace(out, WHITE_RUN, " ")
     return F.lower(out) if lower else out
+
+
+def content_words(df, column: str, output: str = "words", language: str = "english"):
+    """Lower-cased words of a cleaned text column with stop words removed
+    (Spark ML's ``StopWordsRemover`` and its built-in list for ``language``)."""
+    from pyspark.ml.feature import StopWordsRemover
+
+    tokens = df.withColumn("_tokens", F.split(F.trim(F.lower(F.col(column))), " +"))
+    tokens = tokens.withColumn("_tokens", F.filter("_tokens", lambda w: w != ""))
+    remover = StopWordsRemover(
+        inputCol="_tokens", outputCol=output, stopWords=StopWordsRemover.loadDefaultStopWords(language)
+    )
+    return remover.transform(tokens).drop("_tokens")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml import evaluation, models
-from tablewright.ml.features import dummy_columns
+from tablewright.ml.features import dummy_columns, split_table
 from tablewright.operators import cleaning, profiling
 from tablewright.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def term_deposit_study(spark: SparkSession, folder: str, seed: int = 42) -> dict
         array_to_vector(F.array(*[F.col(s).cast("double") for s in slots])).alias("features"),
         F.when(F.col("y") == "yes", 1.0).otherwise(0.0).alias("label"),
     )
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    train, test = split_table(data, [0.8, 0.2], seed)
     model = models.logistic_no_intercept().fit(train)
     pred = model.transform(test)
     p1 = evaluation.positive_probability("probability")

@@ -48,7 +48,7 @@ def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int =
     counts through SQL, curve areas), loss history and, with ``tune``, the best
     cross-validated ROC area over the regularisation / mixing / iteration grid."""
     df = census(spark, folder).where(F.col("income").isNotNull()).withColumn("label", income_label(F.col("income")))
-    train, test = df.randomSplit([0.7, 0.3], seed=seed)
+    train, test = features.split_table(df, [0.7, 0.3], seed)
     prep = models.pipeline(
         *features.one_hot(CATEGORIES), features.assembler(NUMBERS, [c + "Vector" for c in CATEGORIES], invalid="keep")
     ).fit(train)

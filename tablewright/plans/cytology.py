@@ -25,7 +25,7 @@ def malignancy_study(spark: SparkSession, folder: str, seed: int = 42) -> dict[s
         "label", F.when(F.col("class") == 4, 1.0).otherwise(0.0)
     )
     data = features.assembler(MEASURES).transform(df).select("label", "features")
-    train, test = data.randomSplit([0.9, 0.1], seed=seed)
+    train, test = features.split_table(data, [0.9, 0.1], seed)
     model = models.logistic_elastic_net().fit(train)
     p1 = evaluation.positive_probability("probability")
     train_scored = model.transform(train).select("label", p1.alias("p1"))

@@ -118,3 +118,27 @@ def test_profile_with_estimated_distinct_counts(spark):
     for c in ("x", "s"):
         assert exact[c][:2] == approx[c][:2] and exact[c][3:] == approx[c][3:]
         assert abs(exact[c][2] - approx[c][2]) <= 0.1 * exact[c][2]
+
+
+def test_content_words_drop_stop_words(spark):
+    from tablewright.functions.text import content_words
+
+    df = spark.createDataFrame([(" The cat and THE hat ",), ("",)], "t string")
+    assert [r["words"] for r in content_words(df, "t").collect()] == [["cat", "hat"], []]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tablewright.sources.tables import spread
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(16)
+    assert spread(narrow, 8).rdd.getNumPartitions() == 8
+    assert spread(wide, 8) is wide
+
+
+def test_command_line_lists_and_runs(spark, data_dir, capsys):
+    from tablewright.__main__ import jobs, main
+
+    assert "transactions.exact_median" in jobs()
+    main(["run", "transactions.table_shape", f"{data_dir}/sf0.001"])
+    assert "n_rows" in capsys.readouterr().out
