@@ -156,12 +156,6 @@ def pipeline(*stages) -> Pipeline:
     return Pipeline(stages=list(stages))
 
 
-def positive_score(pred: DataFrame, probability: str = "probability") -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-
-    return pred.withColumn("p1", vector_to_array(F.col(probability)).getItem(1))
-
-
 def classify_table(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], estimator=None, label: str = "label") -> PipelineModel:
     """Raw columns to predictions in one fitted unit: index and one-hot the
     categories (a slot for null or unseen values), assemble numbers first, then

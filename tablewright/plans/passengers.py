@@ -428,3 +428,17 @@ FROM passengers
 UNION ALL
 SELECT 'Fare', avg(Fare), count_if(Fare IS NULL OR isnan(Fare)), 0::BIGINT FROM passengers
 """
+
+
+def survival_rate_by_class_and_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers and survival share per class and stripped sex text (repeats counted)."""
+    df = passengers(spark, folder)
+    return df.groupBy("Pclass", derive.strip_ws(F.col("Sex")).alias("sex")).agg(
+        F.count("*").alias("passengers"), F.avg(F.col("Survived").cast("double")).alias("survival_rate")
+    )
+
+
+SURVIVAL_RATE_BY_CLASS_AND_SEX_SQL = f"""
+SELECT Pclass, {_STRIP.format('Sex')} AS sex, count(*) AS passengers, avg(Survived::DOUBLE) AS survival_rate
+FROM passengers GROUP BY ALL
+"""

@@ -181,3 +181,22 @@ QUALIFY rank <= 10
 TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, 11 AS n_columns FROM card_transactions"
 
 LARGE_AMOUNT_FILTER_SQL = "SELECT * FROM card_transactions WHERE Amount BETWEEN 10000 AND 1000000"
+
+
+def fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled transactions (one per TID), frauds and fraud share per normalised type."""
+    df = transactions(spark, folder).select("TID", "Type", "is_fraud").where(F.col("is_fraud").isNotNull())
+    labelled = df.dropDuplicates(["TID"])
+    return labelled.groupBy(F.lower(strip_ws(F.col("Type"))).alias("type_key")).agg(
+        F.count("*").alias("labelled"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+        (F.count_if(F.col("is_fraud") == 1) / F.count("*")).alias("fraud_share"),
+    )
+
+
+FRAUD_RATE_BY_TYPE_SQL = """
+WITH t AS (SELECT DISTINCT ON (TID) TID, Type, is_fraud FROM card_transactions WHERE is_fraud IS NOT NULL)
+SELECT lower(regexp_replace(Type, '^\\s+|\\s+$', '', 'g')) AS type_key, count(*) AS labelled,
+       count_if(is_fraud = 1) AS frauds, count_if(is_fraud = 1) / count(*) AS fraud_share
+FROM t GROUP BY type_key
+"""

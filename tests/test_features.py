@@ -67,6 +67,7 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark):
 
 
 def test_delimited_lines(spark):
+    # Made-up lines with deliberate defects: header, dot, spaces, short line, comment, empty.
     lines = spark.createDataFrame(
         [(1, "1,2,3"), (2, "A,B,C"), (3, "1,.,3"), (4, "1, 2 ,-3.5\r"), (5, "1,2"), (6, "1,2,3 # note"), (7, "")],
         "n long, line string",

@@ -61,6 +61,13 @@ JOBS = {
     "column_profile": (census.column_profile, census.COLUMN_PROFILE_SQL),
     "table_health_report": (quality.table_health_report, quality.TABLE_HEALTH_REPORT_SQL),
     "case_control_rows": (study.case_control_rows, study.CASE_CONTROL_ROWS_SQL),
+    "fare_summary": (passengers.fare_summary, passengers.FARE_SUMMARY_SQL),
+    "fare_upper_tail_quartiles": (passengers.fare_upper_tail_quartiles, passengers.FARE_UPPER_TAIL_QUARTILES_SQL),
+    "passenger_impute_report": (passengers.passenger_impute_report, passengers.PASSENGER_IMPUTE_REPORT_SQL),
+    "survival_rate_by_class_and_sex": (passengers.survival_rate_by_class_and_sex, passengers.SURVIVAL_RATE_BY_CLASS_AND_SEX_SQL),
+    "loan_fill_missing_report": (loans.loan_fill_missing_report, loans.LOAN_FILL_MISSING_REPORT_SQL),
+    "credit_code_counts": (credit.credit_code_counts, credit.CREDIT_CODE_COUNTS_SQL),
+    "fraud_rate_by_type": (transactions.fraud_rate_by_type, transactions.FRAUD_RATE_BY_TYPE_SQL),
 }
 
 # Sums of many doubles may differ in the last digits with summation order.
