@@ -166,3 +166,9 @@ def classify_table(train: DataFrame, categorical: Sequence[str], numeric: Sequen
     est = est.setLabelCol(label) if hasattr(est, "setLabelCol") else est
     stages = [*features.one_hot(categorical), features.assembler(numeric, [c + "Vector" for c in categorical], invalid="keep"), est]
     return Pipeline(stages=stages).fit(train)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute a small, bounded result now (a few summary rows) so the cached
+    inputs it came from can be released."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

@@ -72,6 +72,9 @@ def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int =
         .crossJoin(evaluation.pr_auc(pred, "p1"))
         .select("*", F.lit(cv_best).cast("double").alias("cv_roc_auc"))
     )
+    result = models.materialise(result)
+    train_f.unpersist()
+    test_f.unpersist()
     return {"result": result, "objective_history": models.objective_history(spark, model)}
 
 

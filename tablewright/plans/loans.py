@@ -111,6 +111,7 @@ def loan_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     width = len(train_f.select("features").first()[0]) if train_f.take(1) else len(NUMBERS) + 2
     mlp = models.perceptron(width, 2)
     model = mlp.fit(train_f)
+    train_f.unpersist()
     pred = model.transform(prep.transform(test))
     p1 = evaluation.positive_probability("probability")
     return pred.select("Loan_ID", p1.alias("probability"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
@@ -132,6 +133,8 @@ def model_comparison_study(spark: SparkSession, folder: str) -> dict[str, DataFr
     train_f = prep.transform(train).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     test_f = prep.transform(test).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     summary, confusion = compare_classifiers(train_f, test_f)
+    train_f.unpersist()
+    test_f.unpersist()
     return {
         "missing": cleaning.missing_report(raw, filled),
         "summary": summary.select("model", "test_rows", "roc_auc", "pr_auc", "accuracy"),
