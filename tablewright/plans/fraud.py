@@ -39,12 +39,26 @@ def train_fraud_model(spark: SparkSession, folder: str, path: str | None = None,
     return model, path
 
 
+# Folder of the model each session's training job saved, per input folder.
+_SAVED: dict[tuple[str, str], str] = {}
+
+
 def fraud_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients (intercept, Amount, distance) of the saved fraud model."""
-    model, _ = train_fraud_model(spark, folder)
+    model, path = train_fraud_model(spark, folder)
+    _SAVED[(spark.sparkContext.applicationId, folder)] = path
     return models.coefficients(spark, model.stages[-1], FEATURES)
 
 
+def saved_fraud_model(spark: SparkSession, folder: str) -> str:
+    """The folder of the model the training job saved in this session, training
+    and saving one first if it has not run."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _SAVED:
+        fraud_model_training(spark, folder)
+    return _SAVED[key]
+
+
 def scorable(df: DataFrame) -> DataFrame:
     return df.where(F.col("Amount").isNotNull() & F.col("Distance_from_primary_loc").isNotNull())
 
@@ -57,9 +71,7 @@ def flag_frauds(model: PipelineModel, df: DataFrame, threshold: float = 0.5) ->
 
 def fraud_batch_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Predicted frauds over all transactions, one row per TID, without reading the label."""
-    if model_path is None:
-        _, model_path = train_fraud_model(spark, folder)
-    model = models.load_pipeline(model_path)
+    model = models.load_pipeline(model_path or saved_fraud_model(spark, folder))
     txns = read_table(spark, folder, "card_transactions").select("TID", "CustomerID", *FEATURES)
     return flag_frauds(model, txns).dropDuplicates(["TID"])
 

@@ -61,12 +61,11 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
 def fraud_stream_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Stream the transaction files of ``folder`` through the saved fraud model
     and return the flagged rows the stream appended."""
-    from tablewright.plans.fraud import train_fraud_model
+    from tablewright.plans.fraud import saved_fraud_model
     from tablewright.session import fresh_folder
 
     name = "card_transactions.parquet"
-    if model_path is None:
-        _, model_path = train_fraud_model(spark, folder)
+    model_path = model_path or saved_fraud_model(spark, folder)
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
     work = fresh_folder(spark, "fraud-stream")
     query = start_fraud_stream(
