@@ -63,10 +63,10 @@ def scorable(df: DataFrame) -> DataFrame:
     return df.where(F.col("Amount").isNotNull() & F.col("Distance_from_primary_loc").isNotNull())
 
 
-def flag_frauds(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+def flag_frauds(model: PipelineModel, df: DataFrame, threshold: float = 0.5, keep: list[str] | None = None) -> DataFrame:
     """Score rows with a loaded model and keep those with class-1 probability above the threshold."""
     scored = model.transform(scorable(df)).withColumn("probability", positive_probability("probability"))
-    return scored.where(F.col("probability") > F.lit(threshold)).select(*SCORED_COLUMNS)
+    return scored.where(F.col("probability") > F.lit(threshold)).select(*SCORED_COLUMNS, *(keep or []))
 
 
 def fraud_batch_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

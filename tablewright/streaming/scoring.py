@@ -29,11 +29,18 @@ def start_fraud_stream(
     interval: str = "10 seconds",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    resend_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream: Parquet files arriving in the ``source`` folder
     (optionally only names matching ``file_glob``) in, flagged rows appended
     to Parquet under ``output``. ``max_files_per_trigger`` bounds each
-    micro-batch, so a large backlog is worked off in several commits."""
+    micro-batch, so a large backlog is worked off in several commits.
+
+    By default every flagged TID stays in the de-duplication state, which is
+    exact but grows with the stream. ``resend_horizon`` (e.g. ``"45 days"``)
+    bounds it: state is kept per TID until the transaction time (Date and Time)
+    falls that far behind the newest seen, so copies resent within the horizon
+    are still dropped."""
     model = PipelineModel.load(model_path)
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -41,7 +48,14 @@ def start_fraud_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
-    flagged = flag_frauds(model, rows).dropDuplicates(["TID"])
+    if resend_horizon:
+        event_time = F.to_timestamp(
+            F.concat(F.col("Date").cast("string"), F.lpad(F.col("Time").cast("string"), 6, "0")), "yyyyMMddHHmmss"
+        )
+        rows = rows.withColumn("_event_time", event_time).withWatermark("_event_time", resend_horizon)
+        flagged = flag_frauds(model, rows, keep=["_event_time"]).dropDuplicatesWithinWatermark(["TID"]).drop("_event_time")
+    else:
+        flagged = flag_frauds(model, rows).dropDuplicates(["TID"])
     writer = flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(output)

@@ -108,3 +108,28 @@ def test_last_objective_is_training_log_loss(spark, data_dir):
         F.avg(-(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q)))
     ).first()[0]
     assert hist[-1] == pytest.approx(loss, rel=1e-6)
+
+
+def test_stream_with_resend_horizon_equals_batch(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    _, path = fraud.train_fraud_model(spark, folder)
+    txns = spark.read.parquet(f"{folder}/card_transactions.parquet")
+    work = fresh_folder(spark, "stream-horizon")
+    # Deliver the table in its arrival order as four consecutive files.
+    ordered = txns.coalesce(1).withColumn("_pos", F.monotonically_increasing_id())
+    n = ordered.count()
+    os.makedirs(f"{work}/incoming")
+    for i in range(4):
+        part = ordered.where((F.col("_pos") >= i * n // 4) & (F.col("_pos") < (i + 1) * n // 4)).drop("_pos")
+        part.coalesce(1).write.parquet(f"{work}/chunk{i}")
+        for f in glob.glob(f"{work}/chunk{i}/*.parquet"):
+            shutil.copy(f, f"{work}/incoming/{i}-{os.path.basename(f)}")
+            os.utime(f"{work}/incoming/{i}-{os.path.basename(f)}", (1_700_000_000 + i, 1_700_000_000 + i))
+    q = scoring.start_fraud_stream(
+        spark, f"{work}/incoming", txns.schema, path, f"{work}/out", f"{work}/ck",
+        max_files_per_trigger=1, resend_horizon="60 days",
+    )
+    scoring.run_to_completion(q)
+    streamed = sorted(tuple(r) for r in scoring.read_output(spark, f"{work}/out").collect())
+    batch = sorted(tuple(r) for r in fraud.fraud_batch_scoring(spark, folder, model_path=path).collect())
+    assert streamed == batch
