@@ -8,6 +8,7 @@ fitted-model facts (coefficients, loss history) into small DataFrames.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -24,6 +25,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.ml import evaluation
+
 SEED = 1
 
 
@@ -172,3 +175,39 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute a small, bounded result now (a few summary rows) so the cached
     inputs it came from can be released."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def _evaluate(name: str, est, train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pred = est.fit(train).transform(test)
+    if name == "one_vs_rest":
+        # One-vs-rest has no probability column; it is ranked by its predicted class.
+        score = F.col("prediction")
+        hard = F.col("prediction")
+    else:
+        score = evaluation.positive_probability("probability")
+        hard = F.when(score > 0.5, 1.0).otherwise(0.0)
+    pred = pred.select("label", score.alias("_score"), hard.alias("_pred"))
+    summary = evaluation.holdout_summary(pred, "_score", "label", "_pred").select(F.lit(name).alias("model"), "*")
+    confusion = evaluation.confusion_matrix(pred, "label", "_pred").select(F.lit(name).alias("model"), "*")
+    # Both results are a few rows; compute them while the fitted model is at hand.
+    return materialise(summary), materialise(confusion)
+
+
+def compare_classifiers(train: DataFrame, test: DataFrame, parallelism: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Fit the six classifiers on one split, concurrently (each fit is its own set
+    of Spark jobs); hold-out metrics and confusion counts per model."""
+    candidates = {
+        "logistic": logistic(),
+        "naive_bayes": naive_bayes(),
+        "decision_tree": decision_tree(),
+        "random_forest": random_forest(),
+        "boosted_trees": boosted_trees(),
+        "one_vs_rest": one_vs_rest(),
+    }
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(_evaluate, name, est, train, test) for name, est in candidates.items()]
+        results = [f.result() for f in futures]
+    out, conf = results[0]
+    for s, c in results[1:]:
+        out, conf = out.unionByName(s), conf.unionByName(c)
+    return out, conf

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablewright.ml import evaluation, features, models
 from tablewright.operators import cleaning, profiling
-from tablewright.plans.survival import compare_classifiers
 from tablewright.session import fresh_folder
 from tablewright.sources.tables import read_table
 
@@ -132,7 +131,7 @@ def model_comparison_study(spark: SparkSession, folder: str) -> dict[str, DataFr
     keep = ["Loan_ID", "label", "features"]
     train_f = prep.transform(train).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     test_f = prep.transform(test).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    summary, confusion = compare_classifiers(train_f, test_f)
+    summary, confusion = models.compare_classifiers(train_f, test_f)
     train_f.unpersist()
     test_f.unpersist()
     return {

@@ -58,3 +58,10 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) ->
     )
     writer.mode("errorifexists").csv(path)
     return path
+
+
+def read_delimited_text(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
+    """Read text files line by line and keep the lines with exactly len(names)
+    numeric fields, typed as doubles (see :func:`parse_delimited_lines`)."""
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return parse_delimited_lines(lines, "line", names, sep)

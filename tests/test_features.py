@@ -91,3 +91,11 @@ def test_parse_numeric_and_sentinel_rows(spark):
     assert [tuple(r) for r in parsed.collect()] == [(1.5, 2.0), (-1.0, 3.0), (-1.0, -1.0)]
     assert [tuple(r) for r in cleaning.drop_sentinel_rows(parsed, ["a", "b"], -1.0).collect()] == [(1.5, 2.0)]
     assert cleaning.filter_rows(parsed, "a > 0 AND b = 2").count() == 1
+
+
+def test_read_delimited_text_from_files(spark):
+    # Made-up file content with a header and a malformed line.
+    folder = fresh_folder(spark, "lines-test")
+    spark.createDataFrame([("a,b",), ("1,2",), ("3,.",), ("4.5,6",)], "value string").coalesce(1).write.text(folder)
+    rows = text.read_delimited_text(spark, folder, ["a", "b"]).collect()
+    assert sorted(tuple(r) for r in rows) == [(1.0, 2.0), (4.5, 6.0)]
