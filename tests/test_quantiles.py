@@ -61,3 +61,24 @@ def test_approx_quantiles_rank_error(spark):
         lo, hi = np.searchsorted(srt, r["value"], "left") + 1, np.searchsorted(srt, r["value"], "right")
         assert r["n"] == n
         assert lo - 0.001 * n <= r["p"] * n <= hi + 0.001 * n
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(st.one_of(st.integers(-50, 50).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=400),
+    picks=st.lists(st.floats(0, 1), min_size=1, max_size=4),
+    limit=st.sampled_from([1, 3, 50, 100_000]),
+    accuracy=st.sampled_from([10, 100, 10_000]),
+)
+def test_select_ranks_property(spark, values, picks, limit, accuracy):
+    n = len(values)
+    ranks = sorted({min(n, max(1, int(p * n) + 1)) for p in picks})
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
+    long = df.select(F.lit("k").alias("key"), "v")
+    got = quantiles.select_ranks(long, {"k": ranks}, {"k": n}, histogram_limit=limit, accuracy=accuracy)["k"]
+    srt = sorted(values)
+    assert {k: got[k] for k in ranks} == {k: srt[k - 1] for k in ranks}
