@@ -56,6 +56,7 @@ def select_ranks(
     counts: dict[str, int],
     histogram_limit: int = HISTOGRAM_LIMIT,
     accuracy: int = SKETCH_ACCURACY,
+    distinct: dict[str, int] | None = None,
 ) -> dict[str, dict[int, float]]:
     """Exact k-th smallest values of ``v`` per ``key``.
 
@@ -73,6 +74,7 @@ def select_ranks(
     Small regions are resolved with a running count over their histogram
     (a window per region, at most ``histogram_limit`` rows); large ones shrink
     to the verified brackets. The driver receives only answers and counts.
+    ``distinct`` (estimates per key) lets low-cardinality keys skip the sketch.
     """
     spark = long.sparkSession
     regions: list[dict] = []
@@ -80,7 +82,8 @@ def select_ranks(
     for key, ranks in targets.items():
         if not ranks:
             continue
-        regions.append({"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": False})
+        few = distinct is not None and distinct.get(key, histogram_limit) <= 0.9 * histogram_limit
+        regions.append({"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": few})
         for k in sorted(set(ranks)):
             if brackets and brackets[-1]["key"] == key and k - brackets[-1]["ranks"][-1] <= 1:
                 brackets[-1]["ranks"].append(k)
@@ -191,24 +194,25 @@ def select_ranks(
     return result
 
 
-def column_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Non-null, non-NaN value counts per column, in one aggregate."""
-    row = df.agg(
-        *[
-            F.count_if(F.col(f"`{c}`").isNotNull() & ~F.isnan(F.col(f"`{c}`").cast("double"))).alias(f"n{i}")
-            for i, c in enumerate(columns)
-        ]
-    ).first()
-    return {c: row[f"n{i}"] for i, c in enumerate(columns)}
+def column_counts(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], dict[str, int]]:
+    """Non-null, non-NaN value counts and distinct-value estimates per column, in one aggregate."""
+    exprs = []
+    for i, c in enumerate(columns):
+        x = F.col(f"`{c}`").cast("double")
+        valid = x.isNotNull() & ~F.isnan(x)
+        exprs += [F.count_if(valid).alias(f"n{i}"), F.approx_count_distinct(F.when(valid, x), 0.02).alias(f"d{i}")]
+    row = df.agg(*exprs).first()
+    return {c: row[f"n{i}"] for i, c in enumerate(columns)}, {c: row[f"d{i}"] for i, c in enumerate(columns)}
 
 
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float]
 ) -> dict[str, dict[float, float | None]]:
     """For each column and p, the smallest value v with at least a share p of values <= v."""
-    counts = column_counts(df, columns)
+    counts, distinct = column_counts(df, columns)
     targets = {c: [quantile_rank(p, counts[c]) for p in probs] for c in columns if counts[c]}
-    picked = select_ranks(_as_long(df, {c: F.col(f"`{c}`") for c in targets}), targets, counts) if targets else {}
+    long = _as_long(df, {c: F.col(f"`{c}`") for c in targets})
+    picked = select_ranks(long, targets, counts, distinct=distinct) if targets else {}
     return {
         c: {p: (picked[c][quantile_rank(p, counts[c])] if counts[c] else None) for p in probs}
         for c in columns
@@ -217,11 +221,13 @@ def exact_quantiles(
 
 def exact_median_value(df: DataFrame, expr: Column) -> tuple[int, float | None]:
     """(n, median) of a numeric expression; the mean of the middle pair for even n."""
-    n = df.agg(F.count_if(expr.isNotNull() & ~F.isnan(expr.cast("double")))).first()[0]
+    x = expr.cast("double")
+    valid = x.isNotNull() & ~F.isnan(x)
+    n, d = df.agg(F.count_if(valid), F.approx_count_distinct(F.when(valid, x), 0.02)).first()
     if n == 0:
         return 0, None
     k1, k2 = median_ranks(n)
-    picked = select_ranks(_as_long(df, {"x": expr}), {"x": [k1, k2]}, {"x": n})["x"]
+    picked = select_ranks(_as_long(df, {"x": expr}), {"x": [k1, k2]}, {"x": n}, distinct={"x": d})["x"]
     return n, (picked[k1] + picked[k2]) / 2.0
 
 
