@@ -38,16 +38,15 @@ def median_ranks(n: int) -> tuple[int, int]:
 
 def _as_long(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """One (key, v) row per non-null, non-NaN value of each named expression."""
-    pairs = F.array(
-        *[
-            F.struct(F.lit(name).alias("key"), expr.cast("double").alias("v"))
-            for name, expr in columns.items()
-        ]
-    )
-    return (
-        df.select(F.inline(pairs))
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
+    if len(columns) == 1:
+        ((name, expr),) = columns.items()
+        long = df.select(F.lit(name).alias("key"), expr.cast("double").alias("v"))
+    else:
+        pairs = F.array(
+            *[F.struct(F.lit(name).alias("key"), expr.cast("double").alias("v")) for name, expr in columns.items()]
+        )
+        long = df.select(F.inline(pairs))
+    return long.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
 def select_ranks(
@@ -103,7 +102,18 @@ def select_ranks(
                 cond = cond & (v >= F.lit(reg["lo"])) & (v <= F.lit(reg["hi"]))
             return cond
 
-        tagged = long.select("v", F.explode(F.array_compact(F.array(*[F.when(inside(r), F.lit(r)) for r in live]))).alias("t"))
+        keys = [regions[r]["key"] for r in live]
+        if len(set(keys)) == len(keys):
+            # One region per key: regions cannot overlap, a CASE tags each row once.
+            tag = None
+            for r in live:
+                tag = F.when(inside(r), F.lit(r)) if tag is None else tag.when(inside(r), F.lit(r))
+            tagged = long.select("v", tag.alias("t")).where(F.col("t").isNotNull())
+        else:
+            # Regions of one key may overlap (heavy ties): a row joins each region holding it.
+            tagged = long.select(
+                "v", F.explode(F.array_compact(F.array(*[F.when(inside(r), F.lit(r)) for r in live]))).alias("t")
+            )
         # A region with no more rows than the limit cannot hold more distinct
         # values: it needs no sketch.
         sure = [r for r in live if regions[r]["force"] or regions[r]["m"] <= histogram_limit]
