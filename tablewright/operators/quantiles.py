@@ -3,11 +3,10 @@
 ``F.median`` and ``percentile_disc`` merge every distinct value of a group into
 one aggregation buffer, so a global median over a very large table ends in a
 single task. :func:`select_ranks` instead narrows a value bracket around each
-wanted rank with ``percentile_approx`` passes (each pass shrinks the candidate
-set by roughly the sketch accuracy), and finishes with a grouped count of the
-few distinct values left in the bracket. Every pass is one distributed
-aggregate; the driver only receives per-target scalars and a histogram whose
-size is bounded by ``histogram_limit``.
+wanted rank with ``percentile_approx`` (each round shrinks the candidate set by
+roughly the sketch accuracy) and finishes with a running count over the few
+distinct values left in the bracket. Every step is a distributed job; the
+driver only receives the answers and a handful of counts.
 """
 
 from __future__ import annotations
