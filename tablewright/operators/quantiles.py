@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 # Distinct values a bracket may hold before it is resolved by a grouped count.
 HISTOGRAM_LIMIT = 100_000
-# percentile_approx accuracy used while narrowing a bracket.
+# percentile_approx accuracy used while narrowing a bracket, and the finest
+# accuracy tried when a bracket fails its check.
 SKETCH_ACCURACY = 10_000
+MAX_ACCURACY = 1_000_000
 
 
 def quantile_rank(p: float, n: int) -> int:
@@ -81,14 +83,15 @@ def select_ranks(
         if not ranks:
             continue
         few = distinct is not None and distinct.get(key, histogram_limit) <= 0.9 * histogram_limit
-        regions.append({"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": few})
+        regions.append(
+            {"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": few, "acc": accuracy}
+        )
         for k in sorted(set(ranks)):
             if brackets and brackets[-1]["key"] == key and k - brackets[-1]["ranks"][-1] <= 1:
                 brackets[-1]["ranks"].append(k)
             else:
                 brackets.append({"key": key, "ranks": [k], "region": len(regions) - 1})
     result: dict[str, dict[int, float]] = {key: {} for key in targets}
-    margin = 3.0 / accuracy
     open_brackets = list(range(len(brackets)))
     v, t = F.col("v"), F.col("t")
     while open_brackets:
@@ -124,11 +127,11 @@ def select_ranks(
                 if brackets[b]["region"] not in unsure:
                     continue
                 reg = regions[brackets[b]["region"]]
+                margin = 3.0 / reg["acc"]  # three times the sketch's rank error
                 f_lo = min(1.0, max(0.0, (brackets[b]["ranks"][0] - reg["below"]) / reg["m"] - margin))
                 f_hi = min(1.0, max(0.0, (brackets[b]["ranks"][-1] - reg["below"]) / reg["m"] + margin))
-                exprs.append(
-                    F.percentile_approx(F.when(t == brackets[b]["region"], v), F.array(F.lit(f_lo), F.lit(f_hi)), accuracy).alias(f"p{b}")
-                )
+                sketch = F.percentile_approx(F.when(t == brackets[b]["region"], v), F.array(F.lit(f_lo), F.lit(f_hi)), reg["acc"])
+                exprs.append(sketch.alias(f"p{b}"))
             stats = tagged.where(t.isin(unsure)).agg(*exprs).first().asDict()
         small = sure + [r for r in unsure if stats[f"d{r}"] <= histogram_limit]
         big = [r for r in live if r not in small]
@@ -192,11 +195,15 @@ def select_ranks(
                         result[br["key"]][k] = lo
                     continue
                 regions.append(
-                    {"key": br["key"], "lo": lo, "hi": hi, "below": reg["below"] + below, "m": within, "force": False}
+                    {"key": br["key"], "lo": lo, "hi": hi, "below": reg["below"] + below, "m": within,
+                     "force": False, "acc": accuracy}
                 )
                 br["region"] = len(regions) - 1
+            elif reg["acc"] < MAX_ACCURACY:
+                # The sketch gave no usable, narrower bracket: sketch again, finer.
+                reg["acc"] = min(MAX_ACCURACY, reg["acc"] * 10)
             else:
-                # The sketch gave no usable, narrower bracket: count this region's values next round.
+                # Even the finest sketch cannot narrow it: count its values next round.
                 reg["force"] = True
             still.append(b)
         open_brackets = still
