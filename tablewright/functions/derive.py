@@ -31,9 +31,13 @@ OTHER_DECK_CODE = "0"
 MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
+# White space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def date_from_mdy(text: Column) -> Column:

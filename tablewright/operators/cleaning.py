@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.profiling import missing_counts, q
+from tablewright.functions.derive import strip_ws
 from tablewright.sources.text import NUMERAL
 
 
@@ -114,7 +115,7 @@ def parse_numeric(df: DataFrame, columns: Sequence[str], sentinel: float | None
     trailing comments) becomes ``sentinel`` (null by default)."""
     out = df
     for c in columns:
-        text = F.regexp_replace(q(c), r"^\s+|\s+$", "")
+        text = strip_ws(q(c))
         value = F.when(text.rlike(NUMERAL), text.cast("double"))
         out = out.withColumn(c, value if sentinel is None else F.coalesce(value, F.lit(float(sentinel))))
     return out

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.derive import strip_ws
+
 # A field holds a value when, stripped of surrounding white space, it is a
 # decimal numeral: optional minus, digits, optionally a dot and more digits.
 NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -19,18 +21,20 @@ def parse_delimited_lines(
 ) -> DataFrame:
     """Split text lines on ``sep`` only and keep those with exactly len(names)
     numeric fields, typed as doubles. Lines with a missing or malformed field
-    (including repeated header lines) are dropped."""
-    fields = F.split(F.col(column), sep, -1)
-    stripped = [F.regexp_replace(F.get(fields, i), r"^\s+|\s+$", "") for i in range(len(names))]
-    parsed = lines.select(
-        *keep,
-        F.size(fields).alias("_n"),
-        *[F.when(s.rlike(NUMERAL), s.cast("double")).alias(n) for s, n in zip(stripped, names)],
-    )
-    complete = F.col("_n") == len(names)
-    for n in names:
-        complete = complete & F.col(n).isNotNull()
-    return parsed.where(complete).drop("_n")
+    (including repeated header lines) are dropped.
+
+    Each line is split once and all fields are parsed by one ``transform``, so
+    the work per line stays linear in its length even where the filter is
+    evaluated apart from the projection.
+    """
+    def parse(field: Column) -> Column:
+        text = strip_ws(field)
+        return F.when(text.rlike(NUMERAL), text.cast("double"))
+
+    values = F.transform(F.split(F.col(column), sep, -1), parse)
+    parsed = lines.select(*keep, values.alias("_values"))
+    complete = (F.size("_values") == len(names)) & F.forall("_values", lambda x: x.isNotNull())
+    return parsed.where(complete).select(*keep, *[F.col("_values")[i].alias(n) for i, n in enumerate(names)])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
