@@ -94,7 +94,8 @@ def pr_auc(pred: DataFrame, score: Column | str, label: str = "label") -> DataFr
     prev_all = cum_all - F.col("pos") - F.col("neg")
     precision = F.col("cum_pos") / cum_all
     prev_precision = F.when(prev_all == 0, precision).otherwise((F.col("cum_pos") - F.col("pos")) / prev_all)
-    piece = F.col("pos") / F.col("P") * (precision + prev_precision) / 2.0
+    # Aggregates are computed before the guard below, so divide safely here.
+    piece = F.try_divide(F.col("pos"), F.col("P")) * (precision + prev_precision) / 2.0
     return c.agg(F.when(F.first("P") > 0, F.sum(piece)).alias("pr_auc"))
 
 

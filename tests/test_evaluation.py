@@ -49,6 +49,11 @@ def test_best_threshold_prefers_higher_on_ties(spark):
 def test_one_class_gives_null_area(spark):
     df = spark.createDataFrame([(0.3, 1), (0.6, 1)], "score double, label int")
     assert evaluation.roc_auc(df, "score").first()[0] is None
+    negatives = spark.createDataFrame([(0.3, 0), (0.6, 0)], "score double, label int")
+    assert evaluation.roc_auc(negatives, "score").first()[0] is None
+    assert evaluation.pr_auc(negatives, "score").first()[0] is None
+    row = evaluation.best_threshold(negatives, "score").first()
+    assert row["f1"] == 0.0
 
 
 def test_multiclass_report_matches_spark(spark, scored):
