@@ -76,27 +76,38 @@ def roc_curve(pred: DataFrame, score: Column | str, label: str = "label") -> Dat
     )
 
 
-def roc_auc(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
-    """Exact trapezoid area under the ROC curve; tied scores form one point."""
-    c = score_counts(pred, score, label)
+def _roc_area(c) -> Column:
     area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos")).cast("double")) / (
         2.0 * F.first("P").cast("double") * F.first("N").cast("double")
     )
-    return c.agg(
-        F.when((F.first("P") > 0) & (F.first("N") > 0), area).alias("roc_auc")
-    )
+    return F.when((F.first("P") > 0) & (F.first("N") > 0), area)
 
 
-def pr_auc(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
-    """Exact trapezoid area under precision-recall, starting at (0, first precision)."""
-    c = score_counts(pred, score, label)
+def _pr_area() -> Column:
     cum_all = F.col("cum_pos") + F.col("cum_neg")
     prev_all = cum_all - F.col("pos") - F.col("neg")
     precision = F.col("cum_pos") / cum_all
     prev_precision = F.when(prev_all == 0, precision).otherwise((F.col("cum_pos") - F.col("pos")) / prev_all)
     # Aggregates are computed before the guard below, so divide safely here.
     piece = F.try_divide(F.col("pos"), F.col("P")) * (precision + prev_precision) / 2.0
-    return c.agg(F.when(F.first("P") > 0, F.sum(piece)).alias("pr_auc"))
+    return F.when(F.first("P") > 0, F.sum(piece))
+
+
+def roc_auc(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
+    """Exact trapezoid area under the ROC curve; tied scores form one point."""
+    c = score_counts(pred, score, label)
+    return c.agg(_roc_area(c).alias("roc_auc"))
+
+
+def pr_auc(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
+    """Exact trapezoid area under precision-recall, starting at (0, first precision)."""
+    return score_counts(pred, score, label).agg(_pr_area().alias("pr_auc"))
+
+
+def curve_areas(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
+    """Both exact areas (ROC and precision-recall) from one pass over the score counts."""
+    c = score_counts(pred, score, label)
+    return c.agg(_roc_area(c).alias("roc_auc"), _pr_area().alias("pr_auc"))
 
 
 def best_threshold(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
@@ -182,9 +193,8 @@ def accuracy(pred: DataFrame, label: str = "label", prediction: str = "predictio
 
 def holdout_summary(pred: DataFrame, score: Column | str, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """test_rows, roc_auc, pr_auc and accuracy of one scored hold-out set, as one row."""
-    rows = pred.agg(F.count("*").alias("test_rows"))
-    return (
-        rows.crossJoin(roc_auc(pred, score, label))
-        .crossJoin(pr_auc(pred, score, label))
-        .crossJoin(accuracy(pred, label, prediction))
+    rows = pred.agg(
+        F.count("*").alias("test_rows"),
+        F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double")).alias("accuracy"),
     )
+    return rows.crossJoin(curve_areas(pred, score, label)).select("test_rows", "roc_auc", "pr_auc", "accuracy")

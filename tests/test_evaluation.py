@@ -86,3 +86,9 @@ def test_running_totals_match_prefix_sums(spark, ranges):
     for o, a, b in sorted(rows, reverse=True):
         acc_a, acc_b = acc_a + a, acc_b + b
         assert out[o] == (acc_a, acc_b)
+
+
+def test_curve_areas_match_the_single_areas(scored):
+    both = evaluation.curve_areas(scored, "score").first()
+    assert both["roc_auc"] == pytest.approx(evaluation.roc_auc(scored, "score").first()[0])
+    assert both["pr_auc"] == pytest.approx(evaluation.pr_auc(scored, "score").first()[0])
