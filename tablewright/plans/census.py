@@ -68,8 +68,7 @@ def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int =
     result = (
         pred.agg(F.count("*").alias("test_rows"))
         .crossJoin(confusion)
-        .crossJoin(evaluation.roc_auc(pred, "p1"))
-        .crossJoin(evaluation.pr_auc(pred, "p1"))
+        .crossJoin(evaluation.curve_areas(pred, "p1"))
         .select("*", F.lit(cv_best).cast("double").alias("cv_roc_auc"))
     )
     result = models.materialise(result)

@@ -37,8 +37,7 @@ def malignancy_study(spark: SparkSession, folder: str, seed: int = 42) -> dict[s
     f1 = evaluation.class_metrics(test_pred).where(F.col("label") == 1.0).select(F.col("f1").alias("test_f1"))
     result = (
         test_pred.agg(F.count("*").alias("test_rows"))
-        .crossJoin(evaluation.roc_auc(test_pred, "p1"))
-        .crossJoin(evaluation.pr_auc(test_pred, "p1"))
+        .crossJoin(evaluation.curve_areas(test_pred, "p1"))
         .select("*", F.lit(float(threshold)).alias("best_threshold"))
         .join(f1, how="left")
         .select("test_rows", "roc_auc", "pr_auc", "best_threshold", F.coalesce("test_f1", F.lit(0.0)).alias("test_f1"))
