@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tablewright.plans import transactions
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(data_dir, request):
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")

@@ -16,8 +16,9 @@ from tablewright.session import fresh_folder
 from tablewright.streaming import scoring
 
 
-def test_fraud_model_reload_scores_identically(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fraud_model_reload_scores_identically(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     rows = fraud.model_save_reload(spark, folder).collect()
     assert rows
     assert all(r["p_before"] == r["p_after"] and r["prediction_before"] == r["prediction_after"] for r in rows)
@@ -44,8 +45,9 @@ def test_batch_scores_follow_coefficients(spark, data_dir):
         assert r["probability"] > 0.5
 
 
-def test_stream_equals_batch_after_restart(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_equals_batch_after_restart(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     _, path = fraud.train_fraud_model(spark, folder)
     txns = spark.read.parquet(f"{folder}/card_transactions.parquet")
     work = fresh_folder(spark, "stream-test")
