@@ -82,3 +82,12 @@ def test_perceptron(spark, folder):
     ).dropDuplicates(["Loan_ID"])
     auc = evaluation.roc_auc(pred.join(labels, "Loan_ID"), "probability").first()[0]
     assert auc > 0.5
+
+
+def test_tuning_laws(spark, folder):
+    rows = {r["search"]: r for r in survival.passenger_survival_tuning(spark, folder).collect()}
+    assert set(rows) == {"logistic", "forest"}
+    assert rows["logistic"]["holdout_roc_auc"] >= 0.75
+    assert rows["logistic"]["best_setting"].startswith("elasticNetParam=")
+    assert [p.split("=")[0] for p in rows["forest"]["best_setting"].split(", ")] == ["maxBins", "maxDepth", "impurity"]
+    assert all(0.5 < r["cv_roc_auc"] <= 1.0 for r in rows.values())
