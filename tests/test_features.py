@@ -99,3 +99,12 @@ def test_read_delimited_text_from_files(spark):
     spark.createDataFrame([("a,b",), ("1,2",), ("3,.",), ("4.5,6",)], "value string").coalesce(1).write.text(folder)
     rows = text.read_delimited_text(spark, folder, ["a", "b"]).collect()
     assert sorted(tuple(r) for r in rows) == [(1.0, 2.0), (4.5, 6.0)]
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    from tablewright.session import fresh_folder, scratch_root
+
+    root = scratch_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = fresh_folder(spark, "x"), fresh_folder(spark, "x")
+    assert a.startswith(root + "/x-") and a != b
