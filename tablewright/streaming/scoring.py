@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.plans.fraud import flag_frauds
+from tablewright.plans.fraud import flag_frauds, saved_fraud_model
+from tablewright.session import fresh_folder
 
 
 def start_fraud_stream(
@@ -75,9 +76,6 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
 def fraud_stream_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Stream the transaction files of ``folder`` through the saved fraud model
     and return the flagged rows the stream appended."""
-    from tablewright.plans.fraud import saved_fraud_model
-    from tablewright.session import fresh_folder
-
     name = "card_transactions.parquet"
     model_path = model_path or saved_fraud_model(spark, folder)
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
