@@ -174,27 +174,42 @@ def histogram(df: DataFrame, col: str, lo: float, hi: float, bins: int) -> DataF
     )
 
 
+def _value_counts(columns: Sequence[str]) -> list[Column]:
+    """Non-null, non-NaN counts and distinct estimates, to feed exact quantiles."""
+    exprs = []
+    for i, c in enumerate(columns):
+        x = q(c).cast("double")
+        valid = x.isNotNull() & ~F.isnan(x)
+        exprs += [F.count_if(valid).alias(f"_n{i}"), F.approx_count_distinct(F.when(valid, x), 0.02).alias(f"_d{i}")]
+    return exprs
+
+
 def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, max and exact quartiles per numeric column.
 
     Quartile p is the smallest value v with at least a share p of values <= v.
+    The statistics and the value counts the quartiles need come from one
+    aggregate; the result has one row per column.
     """
-    quant = exact_quantiles(df, columns, probs)
     stats = []
-    for c in columns:
+    for i, c in enumerate(columns):
         x = q(c).cast("double")
-        stats.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("stddev"),
-                F.min(x).alias("min"),
-                F.max(x).alias("max"),
-                *[F.lit(quant[c][p]).cast("double").alias(f"q{int(round(p * 100))}") for p in probs],
-            )
-        )
-    return df.agg(F.array(*stats).alias("r")).select(F.inline("r"))
+        stats += [F.count(x).alias(f"count{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"stddev{i}"),
+                  F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    row = df.agg(*stats, *_value_counts(columns)).first()
+    counts = {c: row[f"_n{i}"] for i, c in enumerate(columns)}
+    distinct = {c: row[f"_d{i}"] for i, c in enumerate(columns)}
+    quant = exact_quantiles(df, columns, probs, counts, distinct)
+    names = [f"q{int(round(p * 100))}" for p in probs]
+    rows = [
+        (c, row[f"count{i}"], row[f"mean{i}"], row[f"stddev{i}"], row[f"min{i}"], row[f"max{i}"],
+         *[quant[c][p] for p in probs])
+        for i, c in enumerate(columns)
+    ]
+    schema = "column string, count long, mean double, stddev double, min double, max double, " + ", ".join(
+        f"{n} double" for n in names
+    )
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75), approx_distinct: bool = False) -> DataFrame:

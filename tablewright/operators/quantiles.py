@@ -222,10 +222,18 @@ def column_counts(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int]
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float]
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    counts: dict[str, int] | None = None,
+    distinct: dict[str, int] | None = None,
 ) -> dict[str, dict[float, float | None]]:
-    """For each column and p, the smallest value v with at least a share p of values <= v."""
-    counts, distinct = column_counts(df, columns)
+    """For each column and p, the smallest value v with at least a share p of values <= v.
+
+    ``counts`` (non-null, non-NaN values per column) and ``distinct`` estimates
+    may come from an aggregate the caller runs anyway; otherwise one is run."""
+    if counts is None:
+        counts, distinct = column_counts(df, columns)
     targets = {c: [quantile_rank(p, counts[c]) for p in probs] for c in columns if counts[c]}
     long = _as_long(df, {c: F.col(f"`{c}`") for c in targets})
     picked = select_ranks(long, targets, counts, distinct=distinct) if targets else {}
