@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.batches import whole_groups
 from tablewright.llm.components import components
 from tablewright.llm.stored import stored
 from tablewright.llm.tokens import mixed, shingle_hashes, text_bytes, word_hashes
 
 SKETCH = 128  # minwise tokens per class
 SKETCH_MARGIN = 13  # percent below the wanted similarity at which sketches still group classes
-NODE_LIMIT = 500  # classes compared exhaustively in one node
+NODE_LIMIT = 2000  # classes compared exhaustively in one node
 BLOCK_MEMBERS = 500  # classes of a group compared in one block, at most about
 BLOCK_SHINGLES = 2_000_000  # and their shingles, at most about
 MAX_DEPTH = 16
@@ -146,7 +147,7 @@ def _possible_links(classes: DataFrame, percent: int, trees: int, depth: int) ->
         parts = F.ceil(F.col("members") / NODE_LIMIT) if last else F.lit(1)
         rank = F.pmod(F.xxhash64("rep", "node"), F.col("members"))
         part = F.pmod(F.xxhash64("node", "rep"), parts)
-        everywhere = (rank < NODE_LIMIT // 10) & (parts > 1)
+        everywhere = (rank < NODE_LIMIT // 40) & (parts > 1)
         small = shared if last else shared.where(F.col("members") <= NODE_LIMIT)
         small = small.select(
             "node", "rep", "sketch", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)).otherwise(F.array(part.cast("long")))).alias("part")
@@ -164,25 +165,6 @@ def _possible_links(classes: DataFrame, percent: int, trees: int, depth: int) ->
         paths = large.mapInArrow(partial(_branch, levels=2, second=second, trees=0), "node long, rep long")
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Sorted batches, dealt anew so that no key's rows are cut apart."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        if held and held[-1].column(key)[-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        start = int(np.searchsorted(keys, keys[-1]))
-        if start:
-            yield pa.Table.from_batches([*held, batch.slice(0, start)])
-            held = []
-        held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _lowest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest row reachable from each of ``n`` rows over the links a-b."""
     root = np.arange(n)
@@ -204,7 +186,7 @@ def _spanning(rep: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches, "node"):
+    for table in whole_groups(batches, "node"):
         node, rep = table.column("node").to_numpy(), table.column("rep").to_numpy()
         sketch = _matrix(table.column("sketch"))
         pairs = []
@@ -250,7 +232,7 @@ def _confirmed_links(texts: DataFrame, classes: DataFrame, groups: DataFrame, wi
 
 
 def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for table in _whole_groups(batches, "pair"):
+    for table in whole_groups(batches, "pair"):
         pair, rep = table.column("pair").to_numpy(), table.column("doc_id").to_numpy()
         texts = table.column("text")
         cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1), len(pair)]

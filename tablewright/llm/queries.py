@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.context_tree import text_scores
 from tablewright.llm.decontamination import contamination
 from tablewright.llm.hosts import judge_urls
+from tablewright.llm.inner_products import largest_inner_products
+from tablewright.llm.language import language_samples, with_language
 from tablewright.llm.licenses import license_matches
+from tablewright.llm.main_text import with_main_text
 from tablewright.llm.mixing import mixing_plan
 from tablewright.llm.near_duplicates import near_duplicates
+from tablewright.llm.quality import quality_scores
 from tablewright.sources.tables import read_table
 
+MIN_QUALITY = 0.3
 URL_RULES = (
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -73,3 +79,40 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles; the smallest id is kept."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by compression; a third of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    part = F.crc32(F.col("doc_id").cast("string")) % 3
+    samples = language_samples(docs.where(part != 1))
+    found = with_language(docs.select("doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"), "text"), samples)
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("language.lang").alias("lang_pred"),
+        F.col("language.score").alias("score"),
+        F.col("language.rejected").alias("rejected"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality; a fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), held_out)
+    return scores.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text, without menus, adverts and other surroundings."""
+    return with_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector id."""
+    return largest_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a byte model and a word model; a fifth is held out from learning."""
+    return text_scores(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)

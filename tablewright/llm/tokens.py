@@ -12,10 +12,13 @@ import pyarrow as pa
 PIECE = 1 << 20
 SPACES = (0x20, *range(0x09, 0x0E))
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(SPACES)] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
+#: Kind of each byte; a word is a run of one kind, 0 stands between words.
+WORDS = np.ones(256, np.uint8)
+WORDS[list(SPACES)] = 0
+WORDS_AND_SYMBOLS = WORDS.copy()
+WORDS_AND_SYMBOLS[[b for b in range(128) if WORDS[b] and not chr(b).isalnum()]] = 2
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE_RUN = re.compile(rb"[\x20\x09-\x0D]")
@@ -57,21 +60,23 @@ def pieces(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 64-bit hash per word (a run without white space), A-Z lower-cased, in text order."""
-    return np.concatenate([_piece_hashes(p) for p in pieces(text)])
+def word_hashes(text: bytes, kinds: np.ndarray = WORDS) -> np.ndarray:
+    """One 64-bit hash per word, A-Z lower-cased, in text order. By default a word is a
+    run without white space; ``WORDS_AND_SYMBOLS`` also parts words from punctuation."""
+    return np.concatenate([_piece_hashes(p, kinds) for p in pieces(text)])
 
 
-def _piece_hashes(text: bytes) -> np.ndarray:
+def _piece_hashes(text: bytes, kinds: np.ndarray) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     if not len(raw):
         return np.zeros(0, np.uint64)
-    inside = np.concatenate(([False], ~_IS_SPACE[raw], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    kind = np.concatenate(([0], kinds[raw], [0]))
+    edges = np.flatnonzero(kind[1:] != kind[:-1])
+    begins = kind[edges + 1] > 0
+    starts, ends = edges[begins], edges[np.flatnonzero(begins) + 1]
     up, down = _grown(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[: len(raw)], out=sums[1:])
+    np.cumsum((LOWER[raw].astype(np.uint64) + np.uint64(1)) * up[: len(raw)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -99,5 +104,5 @@ def word_numbers(texts: pa.Array) -> list[int]:
 
 
 def _words_in(text: bytes) -> int:
-    inside = ~_IS_SPACE[np.frombuffer(text, np.uint8)]
+    inside = WORDS[np.frombuffer(text, np.uint8)] > 0
     return int(inside[:1].sum() + (inside[1:] & ~inside[:-1]).sum())
