@@ -14,6 +14,8 @@ from tablewright.llm.stored import stored
 from tablewright.sources.tables import read_table
 
 STAGES = [
+    ("language", stages.keep_known_languages),
+    ("quality", stages.keep_good_quality),
     ("near duplicates", stages.drop_near_duplicates),
     ("decontamination", stages.drop_contaminated),
     ("mixing", stages.mix_sources),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.stored import stored
 from tablewright.llm.tokens import LOWER, text_bytes, word_hashes
 
-DEPTH = 4  # longest context, in bytes
+DEPTH = 5  # longest context, in bytes
 CONTEXT_SHARE = 2.0**-15  # of the training bytes: at most 2^15 contexts of each length
 COMMON_SHARE = 2.0**-22  # of the training words: at most 2^22 words are sent to every task
 EDGE = b"\xff"  # stands before and after each text; no UTF-8 text has it

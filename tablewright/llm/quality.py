@@ -25,6 +25,9 @@ MARKS = 4  # entries of a random vector that are not 0
 NEIGHBOURS = 2  # words on either side that count
 WORDS_AT_ONCE = 1 << 19
 
+KEYS = "doc_id long, held_out boolean, text_hash long"
+KEY_NAMES = ("doc_id", "held_out", "text_hash")
+
 _DRAW = mixed(np.arange(WORD_CLASSES * MARKS, dtype=np.uint64)).reshape(MARKS, WORD_CLASSES)
 _PLACE = (_DRAW % np.uint64(DIMENSIONS)).astype(np.int64)
 _SIGN = np.where(_DRAW >> np.uint64(63), 1.0, -1.0)
@@ -33,7 +36,8 @@ _SIGN = np.where(_DRAW >> np.uint64(63), 1.0, -1.0)
 def quality_scores(
     docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = 20_000, epochs: int = 40
 ) -> DataFrame:
-    """``doc_id, held_out, score`` for every row: the probability of label 1.
+    """``doc_id, held_out, text_hash, score`` for every row: the probability of label 1.
+    ``text_hash`` (Spark's ``xxhash64``) tells texts apart that share an id.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). The network is fitted on
     about ``sample`` labelled rows, drawn by hash from those for which
@@ -43,10 +47,10 @@ def quality_scores(
     rows each get their score, and without labels of both kinds every score is
     the mean label (0.5 without any).
     """
-    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("text").alias("text_hash"), "text")
     vectors = word_vectors(texts)
     described = stored(
-        texts.mapInArrow(partial(_describe, vectors=vectors), "doc_id long, held_out boolean, features binary"), "features"
+        texts.mapInArrow(partial(_describe, vectors=vectors), f"{KEYS}, features binary"), "features"
     )
     agreed = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("y"), F.max("quality").alias("z"))
     known = described.where("not held_out").join(agreed.where("y = z"), "doc_id")
@@ -55,7 +59,7 @@ def quality_scores(
     rows = sorted(drawn.select("doc_id", "features", "y").collect())  # about ``sample`` rows of 256 bytes
     x = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), 2 * DIMENSIONS)
     model = fitted_network(x.astype(np.float64), np.array([r.y for r in rows], np.float64), epochs)
-    return described.mapInArrow(partial(_score, model=model), "doc_id long, held_out boolean, score double")
+    return described.mapInArrow(partial(_score, model=model), f"{KEYS}, score double")
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
@@ -119,7 +123,7 @@ def _describe(batches: Iterator[pa.RecordBatch], vectors: np.ndarray) -> Iterato
             mean = total / max(len(word), 1)
             spread = np.sqrt(np.maximum(squares / max(len(word), 1) - mean**2, 0))
             features.append(np.concatenate([mean, spread]).astype(np.float32).tobytes())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(features, pa.binary())], names=["doc_id", "held_out", "features"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(features, pa.binary())], names=[*KEY_NAMES, "features"])
 
 
 def fitted_network(x: np.ndarray, y: np.ndarray, epochs: int, hidden: int = 32, seed: int = 7) -> dict:
@@ -169,4 +173,4 @@ def _score(batches: Iterator[pa.RecordBatch], model: dict) -> Iterator[pa.Record
             score = np.full(len(x), model["constant"])
         else:
             score = _sigmoid(_logits(x.astype(np.float64), model) / model["temperature"])
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(score)], names=["doc_id", "held_out", "score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(score)], names=[*KEY_NAMES, "score"])
