@@ -180,7 +180,7 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
 
 def _decisions(counts: np.ndarray) -> np.ndarray:
     """How often each of a byte's 255 binary decisions came out 0 and 1, from the highest bit down."""
-    return np.concatenate([counts.reshape(len(counts), 1 << k, 2, -1).sum(axis=3) for k in range(8)], axis=1)
+    return np.concatenate([counts.reshape(len(counts), 1 << k, 2, 128 >> k).sum(axis=3) for k in range(8)], axis=1)
 
 
 def _next_is_one(bits: np.ndarray) -> np.ndarray:
