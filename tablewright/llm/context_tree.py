@@ -72,6 +72,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     scored = stored(
         rows.mapInArrow(partial(_score, shared=shared), f"{fields}, rare array<long>, times array<long>"), "scored"
     )
+    shared.destroy()
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), "w.times")
     found = (
         rare.join(counts, "word")
@@ -189,12 +190,17 @@ def _next_is_one(bits: np.ndarray) -> np.ndarray:
 
 def _estimate_of_all(bits: np.ndarray) -> np.ndarray:
     """Krichevsky-Trofimov log probability of all the decisions, in any order."""
-    return _log_gamma(bits + 0.5).sum(axis=-1) - np.log(np.pi) - _log_gamma(bits.sum(axis=-1) + 1)
+    out = np.empty(bits.shape[:-1])
+    for k in range(0, len(bits), 1024):  # a few contexts at a time, for the sake of memory
+        some = bits[k : k + 1024]
+        out[k : k + 1024] = _log_gamma(some + 0.5).sum(axis=-1) - np.log(np.pi) - _log_gamma(some.sum(axis=-1) + 1)
+    return out
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shifted = x + 8
-    product = np.prod([x + k for k in range(8)], axis=0)
+    shifted, product = x + 8, x.copy()
+    for k in range(1, 8):
+        product *= x + k
     series = 1 / (12 * shifted) - 1 / (360 * shifted**3) + 1 / (1260 * shifted**5)
     return (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + series - np.log(product)
 
