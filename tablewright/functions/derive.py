@@ -28,7 +28,7 @@ DECK_CODES = {"A": "1", "B": "2", "C": "3", "D": "4", "E": "5", "F": "6", "G": "
 OTHER_DECK_CODE = "0"
 
 # Strict month/day/year text: one or two digits, one or two digits, four digits.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.

@@ -116,7 +116,7 @@ def parse_numeric(df: DataFrame, columns: Sequence[str], sentinel: float | None
     out = df
     for c in columns:
         text = strip_ws(q(c))
-        value = F.when(text.rlike(NUMERAL), text.cast("double"))
+        value = F.when(text.rlike(NUMERAL), text.try_cast("double"))
         out = out.withColumn(c, value if sentinel is None else F.coalesce(value, F.lit(float(sentinel))))
     return out
 

@@ -3,8 +3,7 @@
 A window with no partitioning sends every row to one task. Here the rows
 (already one per distinct order value, e.g. one per score) are cut into
 ranges at approximate quantiles of the order column; each range runs its own
-window, and the totals of all earlier ranges (a table with one row per range,
-at most ``MAX_RANGES``, broadcast) are added back. The result equals the
+window, and the totals of all earlier ranges (a table with one row per range) are added back. The result equals the
 global running sum.
 """
 
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 1_000_000  # rows one window task sorts, at most about
-MAX_RANGES = 4096
 
 
 def running_totals(
@@ -31,7 +29,7 @@ def running_totals(
     range, so each window task stays bounded however large the input.
     """
     if ranges is None:
-        ranges = max(1, min(MAX_RANGES, math.ceil(df.count() / ROWS_PER_RANGE)))
+        ranges = max(1, math.ceil(df.count() / ROWS_PER_RANGE))
     cuts = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges)) if ranges > 1 else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
     typed = df.withColumn(order, F.col(order).cast("double"))
@@ -50,7 +48,7 @@ def running_totals(
     offsets = totals.select(
         "_range", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in columns]
     )
-    joined = local.join(F.broadcast(offsets), "_range")
+    joined = local.join(offsets, "_range")
     return joined.select(
         *[F.col(f"`{c}`") for c in df.columns],
         *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in columns],

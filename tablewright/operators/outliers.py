@@ -86,7 +86,7 @@ def _apply_mad(df, col, keep, k, med, mad) -> DataFrame:
             F.lit(None).cast("double").alias("med"), F.lit(None).cast("double").alias("mad"),
         ).limit(0)
     upper, lower = med + k * mad, med - k * mad
-    return df.where((x > F.lit(upper)) | (x < F.lit(lower))).select(
+    return df.where(((x > F.lit(upper)) | (x < F.lit(lower))) & ~F.isnan(x)).select(
         *keep,
         x.alias(col),
         _side(x, lower, upper).alias("side"),

@@ -290,6 +290,7 @@ def health_report(tables: dict[str, DataFrame]) -> DataFrame:
         floating = [c for c in cols if isinstance(df.schema[c].dataType, FLOATING)]
         counts = _pairs(df, cols).groupBy("column", "value").count()
         missing = F.col("value").isNull() | (F.col("column").isin(floating) & (F.col("value") == "NaN"))
+        listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")  # an empty table has its rows, too
         per_column = counts.groupBy("column").agg(
             F.sum("count").alias("rows"),
             F.coalesce(F.sum(F.when(missing, F.col("count"))), F.lit(0)).cast("long").alias("nulls"),
@@ -297,13 +298,11 @@ def health_report(tables: dict[str, DataFrame]) -> DataFrame:
         )
         unique_rows = df.select(*[q(c) for c in cols]).distinct().agg(F.count("*").alias("unique_rows"))
         parts.append(
-            per_column.crossJoin(F.broadcast(unique_rows)).select(
+            listed.join(per_column, "column", "left").crossJoin(F.broadcast(unique_rows)).select(
                 F.lit(name).alias("table"),
                 "column",
-                F.col("rows").cast("long").alias("rows"),
-                "nulls",
-                "distinct",
-                (F.col("rows") - F.col("unique_rows")).alias("duplicate_rows"),
+                *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct")],
+                (F.coalesce("rows", F.lit(0)) - F.col("unique_rows")).alias("duplicate_rows"),
             )
         )
     out = parts[0]

@@ -39,24 +39,23 @@ def train_fraud_model(spark: SparkSession, folder: str, path: str | None = None,
     return model, path
 
 
-# Folder of the model each session's training job saved, per input folder.
-_SAVED: dict[tuple[str, str], str] = {}
+#: Session setting that names the folder of the fraud model: the training job saves to it, scoring jobs load from it.
+MODEL_SETTING = "spark.tablewright.fraudModel"
 
 
-def fraud_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Coefficients (intercept, Amount, distance) of the saved fraud model."""
-    model, path = train_fraud_model(spark, folder)
-    _SAVED[(spark.sparkContext.applicationId, folder)] = path
+def fraud_model_training(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Coefficients (intercept, Amount, distance) of the fraud model, saved to
+    ``path``, else where MODEL_SETTING says, else to a fresh shared folder."""
+    model, _ = train_fraud_model(spark, folder, path or spark.conf.get(MODEL_SETTING, None))
     return models.coefficients(spark, model.stages[-1], FEATURES)
 
 
-def saved_fraud_model(spark: SparkSession, folder: str) -> str:
-    """The folder of the model the training job saved in this session, training
-    and saving one first if it has not run."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _SAVED:
-        fraud_model_training(spark, folder)
-    return _SAVED[key]
+def fraud_model_path(spark: SparkSession) -> str:
+    """The folder that MODEL_SETTING names."""
+    path = spark.conf.get(MODEL_SETTING, None)
+    if not path:
+        raise ValueError(f"pass the folder of a saved fraud model, or name it in {MODEL_SETTING}")
+    return path
 
 
 def scorable(df: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def flag_frauds(model: PipelineModel, df: DataFrame, threshold: float = 0.5, kee
 
 def fraud_batch_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Predicted frauds over all transactions, one row per TID, without reading the label."""
-    model = models.load_pipeline(model_path or saved_fraud_model(spark, folder))
+    model = models.load_pipeline(model_path or fraud_model_path(spark))
     txns = read_table(spark, folder, "card_transactions").select("TID", "CustomerID", *FEATURES)
     return flag_frauds(model, txns).dropDuplicates(["TID"])
 
@@ -82,7 +81,7 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     rows = training_rows(spark, folder)
     model, path = train_fraud_model(spark, folder)
     other = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(other).load(path)
     before = model.transform(rows).select(
         "TID", positive_probability("probability").alias("p_before"), F.col("prediction").alias("prediction_before")
     )

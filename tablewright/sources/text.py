@@ -13,7 +13,7 @@ from tablewright.functions.derive import strip_ws
 
 # A field holds a value when, stripped of surrounding white space, it is a
 # decimal numeral: optional minus, digits, optionally a dot and more digits.
-NUMERAL = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_delimited_lines(
@@ -29,7 +29,7 @@ def parse_delimited_lines(
     """
     def parse(field: Column) -> Column:
         text = strip_ws(field)
-        return F.when(text.rlike(NUMERAL), text.cast("double"))
+        return F.when(text.rlike(NUMERAL), text.try_cast("double"))
 
     values = F.transform(F.split(F.col(column), sep, -1), parse)
     parsed = lines.select(*keep, values.alias("_values"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.plans.fraud import flag_frauds, saved_fraud_model
+from tablewright.plans.fraud import flag_frauds, fraud_model_path
 from tablewright.session import fresh_folder
 
 
@@ -28,12 +28,11 @@ def start_fraud_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "10 seconds",
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     resend_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream: Parquet files arriving in the ``source`` folder
-    (optionally only names matching ``file_glob``) in, flagged rows appended
+    (a pattern may name it) in, flagged rows appended
     to Parquet under ``output``. ``max_files_per_trigger`` bounds each
     micro-batch, so a large backlog is worked off in several commits.
 
@@ -44,8 +43,6 @@ def start_fraud_stream(
     are still dropped."""
     model = PipelineModel.load(model_path)
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
@@ -73,15 +70,29 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select("TID", "CustomerID", "Amount", "Distance_from_primary_loc", F.col("probability"))
 
 
-def fraud_stream_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Stream the transaction files of ``folder`` through the saved fraud model
-    and return the flagged rows the stream appended."""
-    name = "card_transactions.parquet"
-    model_path = model_path or saved_fraud_model(spark, folder)
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
+def fraud_stream_scoring(
+    spark: SparkSession,
+    folder: str,
+    model_path: str | None = None,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int = 1000,
+) -> DataFrame:
+    """Stream the transaction files of ``folder`` through a saved fraud model
+    and return the flagged rows in ``output``. With the ``output`` and
+    ``checkpoint`` of an earlier run, only files that came since are scored."""
+    table = f"{folder.rstrip('/')}/card_transactions.parquet"
+    schema = spark.read.parquet(table).schema
     work = fresh_folder(spark, "fraud-stream")
+    output = output or f"{work}/out"
     query = start_fraud_stream(
-        spark, folder, schema, model_path, f"{work}/out", f"{work}/checkpoint", file_glob=name
+        spark,
+        f"{table[:-1]}[{table[-1]}]",  # as a pattern, the path may be one file or a folder of parts
+        schema,
+        model_path or fraud_model_path(spark),
+        output,
+        checkpoint or f"{work}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger,
     )
     run_to_completion(query)
-    return read_output(spark, f"{work}/out")
+    return read_output(spark, output)

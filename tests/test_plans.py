@@ -40,7 +40,7 @@ def test_outlier_bounds_reach_the_scan(spark, data_dir):
 
 
 def test_scoring_reads_only_feature_columns(spark, data_dir):
-    plan = executed_plan(fraud.fraud_batch_scoring(spark, f"{data_dir}/sf0.001"))
+    plan = executed_plan(fraud.fraud_batch_scoring(spark, f"{data_dir}/sf0.001", fraud.train_fraud_model(spark, f"{data_dir}/sf0.001")[1]))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "is_fraud" not in schema and "CustomerName" not in schema
 
