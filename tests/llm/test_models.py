@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.context_tree import text_scores, weighted_tree
+from tablewright.llm.context_tree import DEPTH, byte_chances, text_scores
 from tablewright.llm.inner_products import largest_inner_products
 from tablewright.llm.language import language_samples, with_language
 from tablewright.llm.quality import quality_scores
@@ -40,13 +40,45 @@ def test_quality(spark, prose):
     assert quality_scores(docs.limit(0), labels, F.lit(False)).count() == 0
 
 
-def test_context_tree_by_hand():
-    """One context of length 0 after which only byte 0 and 255 were seen, three times each."""
-    counts = np.zeros((1, 256))
-    counts[0, [0, 255]] = 3
-    model = weighted_tree([(np.zeros(1, np.int64), counts)])
-    assert 10 ** model.log10[0, 0] == pytest.approx(0.5 * (3.5 / 4) ** 7, rel=1e-5)
-    assert (10 ** model.log10.astype(float)).sum() == pytest.approx(1, rel=1e-5)
+def test_context_tree_against_recursion(spark):
+    """Chances of single bytes equal those of the textbook recursion over one decision's contexts."""
+    learned, other = ["abab", "abac", "b", "ABBA"], ["abad", "c"]
+    texts = spark.createDataFrame([(True, t) for t in learned] + [(False, t) for t in other], "learned boolean, text string")
+    found = {r.key: r.value for r in byte_chances(texts).collect()}
+    seen = [(bytes([255] * DEPTH) + t.lower().encode() + b"\xff")[k : k + DEPTH + 1] for t in learned for k in range(len(t) + 1)]
+
+    def estimate(zeros, ones):  # of a whole sequence, decision by decision
+        bits = [0] * zeros + [1] * ones
+        return math.prod((bits[:k].count(b) + 0.5) / (k + 1) for k, b in enumerate(bits))
+
+    def counts(context, start, width):
+        after = [g[-1] for g in seen if g[:-1].endswith(context)]
+        bits = [b >> (7 - width) & 1 for b in after if b >> (8 - width) == start]
+        return bits.count(0), bits.count(1)
+
+    def coded(context, *decision):
+        own = estimate(*counts(context, *decision))
+        if len(context) == DEPTH:
+            return own
+        longer = {g[:-1][-len(context) - 1 :] for g in seen if g[:-1].endswith(context)}
+        return (own + math.prod(coded(c, *decision) for c in longer)) / 2
+
+    def one(context, depth, *decision):
+        here = context[len(context) - depth :]
+        zeros, ones = counts(here, *decision)
+        own = (ones + 0.5) / (zeros + ones + 1)
+        if depth == DEPTH or not sum(counts(context[len(context) - depth - 1 :], *decision)):
+            return own
+        weight = estimate(zeros, ones) / 2 / coded(here, *decision)
+        return weight * own + (1 - weight) * one(context, depth + 1, *decision)
+
+    assert len(found) > len(set(seen))
+    for key, value in found.items():
+        gram = key.to_bytes(DEPTH + 1, "big")
+        # The packed context has its earliest byte highest, as the text has it.
+        chances = [one(gram[:-1], 0, gram[-1] >> (8 - k), k) for k in range(8)]
+        bits = [gram[-1] >> (7 - k) & 1 for k in range(8)]
+        assert value == pytest.approx(sum(math.log10(c if b else 1 - c) for c, b in zip(chances, bits, strict=True)))
 
 
 def test_text_scores(spark, prose):
