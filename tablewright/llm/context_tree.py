@@ -276,12 +276,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _looked_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[float, np.ndarray, np.ndarray]:
     """The sum of the keys' values in the table; the keys that it lacks, and how often each comes."""
     known, values = table
+    key, times = np.unique(keys, return_counts=True)  # sorted keys are found faster
     if not len(known):
-        return 0.0, *np.unique(keys, return_counts=True)
-    at = np.searchsorted(known, keys)
-    at[at == len(known)] = 0
-    hit = known[at] == keys
-    return float(values[at[hit]].sum()), *np.unique(keys[~hit], return_counts=True)
+        return 0.0, key, times
+    at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+    hit = known[at] == key
+    return float(values[at[hit]] @ times[hit]), key[~hit], times[~hit]
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
