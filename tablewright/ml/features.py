@@ -147,11 +147,6 @@ def with_keyed_split(df: DataFrame, key: str, seed: int = 9999) -> DataFrame:
     return df.withColumn("split", keyed_split(F.col(key), seed))
 
 
-def train_test(df: DataFrame, key: str, seed: int = 9999) -> tuple[DataFrame, DataFrame]:
-    s = with_keyed_split(df, key, seed)
-    return s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "test").drop("split")
-
-
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     return pipeline.fit(train)
 

@@ -81,17 +81,6 @@ def fit_with_overrides(estimator, train: DataFrame, *maps: dict):
     return estimator.fit(train, merged)
 
 
-def feature_names(df: DataFrame, column: str = "features") -> list[str]:
-    """Slot names from the assembler's vector metadata, in slot order."""
-    meta = df.schema[column].metadata.get("ml_attr", {})
-    names: dict[int, str] = {}
-    for group in meta.get("attrs", {}).values():
-        for a in group:
-            names[a["idx"]] = a["name"]
-    size = meta.get("num_attrs", len(names))
-    return [names.get(i, f"f{i}") for i in range(size)]
-
-
 def coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """Fitted weights of a binary linear model, plus its intercept, as rows."""
     rows = [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())]

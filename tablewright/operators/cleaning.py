@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Imputer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,11 +87,6 @@ def impute_mean(df: DataFrame, columns: Sequence[str], means: Mapping[str, float
     return out
 
 
-def mean_imputer(columns: Sequence[str], suffix: str = "") -> Imputer:
-    """A Spark ML mean imputer for double columns, for use inside a pipeline."""
-    return Imputer(strategy="mean", inputCols=list(columns), outputCols=[c + suffix for c in columns])
-
-
 def impute_mixed(df: DataFrame, mean_columns: Sequence[str], constants: Mapping[str, object]) -> DataFrame:
     """Mean-fill numeric columns and constant-fill the others in one projection."""
     return fill_constants(impute_mean(df, mean_columns), constants)

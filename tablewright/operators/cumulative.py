@@ -31,7 +31,7 @@ def running_totals(
     if ranges is None:
         ranges = max(1, math.ceil(df.count() / ROWS_PER_RANGE))
     cuts = df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges)) if ranges > 1 else []
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+    splits = [float("-inf")] + sorted({c for c in cuts if math.isfinite(c)}) + [float("inf")]
     typed = df.withColumn(order, F.col(order).cast("double"))
     if len(splits) > 2:
         bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_range", handleInvalid="keep").transform(typed)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.quantiles import exact_quantiles
+from tablewright.operators.quantiles import exact_quantiles, sketched_quantiles
 
 FLOATING = (T.FloatType, T.DoubleType)
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -67,14 +67,15 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.agg(row.alias("r")).select(F.inline("r"))
 
 
-def _pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value-as-text) for every cell of the listed columns."""
+def _pairs(df: DataFrame, columns: Sequence[str], numbered: bool = False) -> DataFrame:
+    """(column, value-as-text) for every cell of the listed columns; ``numbered``
+    gives a column's place in the list instead of its name, which shuffles less."""
     cells = []
-    for c in columns:
+    for i, c in enumerate(columns):
         value = q(c)
         if isinstance(df.schema[c].dataType, FLOATING):
             value = value + F.lit(0.0)  # folds -0.0 into 0.0, as grouping does
-        cells.append(F.struct(F.lit(c).alias("column"), value.cast("string").alias("value")))
+        cells.append(F.struct(F.lit(i if numbered else c).alias("column"), value.cast("string").alias("value")))
     return df.select(F.inline(F.array(*cells)))
 
 
@@ -184,22 +185,30 @@ def _value_counts(columns: Sequence[str]) -> list[Column]:
     return exprs
 
 
-def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Count, mean, sample deviation, min, max and exact quartiles per numeric column.
+def summarize(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75), approx_quartiles: bool = False
+) -> DataFrame:
+    """Count, mean, sample deviation, min, max and quartiles per numeric column.
 
     Quartile p is the smallest value v with at least a share p of values <= v.
     The statistics and the value counts the quartiles need come from one
-    aggregate; the result has one row per column.
+    aggregate; the result has one row per column. With ``approx_quartiles`` a
+    sketch gives them in one further pass, each within a ten-thousandth of the
+    rows of its rank.
     """
     stats = []
     for i, c in enumerate(columns):
         x = q(c).cast("double")
         stats += [F.count(x).alias(f"count{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"stddev{i}"),
                   F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
-    row = df.agg(*stats, *_value_counts(columns)).first()
-    counts = {c: row[f"_n{i}"] for i, c in enumerate(columns)}
-    distinct = {c: row[f"_d{i}"] for i, c in enumerate(columns)}
-    quant = exact_quantiles(df, columns, probs, counts, distinct)
+    if approx_quartiles:
+        row = df.agg(*stats).first()
+        quant = sketched_quantiles(df, columns, probs)
+    else:
+        row = df.agg(*stats, *_value_counts(columns)).first()
+        counts = {c: row[f"_n{i}"] for i, c in enumerate(columns)}
+        distinct = {c: row[f"_d{i}"] for i, c in enumerate(columns)}
+        quant = exact_quantiles(df, columns, probs, counts, distinct)
     names = [f"q{int(round(p * 100))}" for p in probs]
     rows = [
         (c, row[f"count{i}"], row[f"mean{i}"], row[f"stddev{i}"], row[f"min{i}"], row[f"max{i}"],
@@ -212,7 +221,12 @@ def summarize(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75), approx_distinct: bool = False) -> DataFrame:
+def profile(
+    df: DataFrame,
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    approx_distinct: bool = False,
+    approx_quartiles: bool = False,
+) -> DataFrame:
     """Eleven statistics per column in one typed row per column.
 
     count, exact distinct and null counts for every column; mean, sample
@@ -220,10 +234,12 @@ def profile(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75), approx_di
     null for text. Distinct counts come from one grouped pass over
     (column, value) pairs rather than one distinct aggregate per column; with
     ``approx_distinct`` they are HyperLogLog++ estimates (2% error) computed in
-    the statistics aggregate, which avoids that shuffle.
+    the statistics aggregate, which avoids that shuffle. ``approx_quartiles``
+    takes the quartiles from a sketch, as in :func:`summarize`.
     """
     numeric = numeric_columns(df)
-    quant = exact_quantiles(df, numeric, probs) if numeric else {}
+    quantiles = sketched_quantiles if approx_quartiles else exact_quantiles
+    quant = quantiles(df, numeric, probs) if numeric else {}
     rows = []
     for c in df.columns:
         is_num = c in numeric
@@ -287,20 +303,20 @@ def health_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        floating = [c for c in cols if isinstance(df.schema[c].dataType, FLOATING)]
-        counts = _pairs(df, cols).groupBy("column", "value").count()
+        floating = [i for i, c in enumerate(cols) if isinstance(df.schema[c].dataType, FLOATING)]
+        counts = _pairs(df, cols, numbered=True).groupBy("column", "value").count()
         missing = F.col("value").isNull() | (F.col("column").isin(floating) & (F.col("value") == "NaN"))
-        listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")  # an empty table has its rows, too
-        per_column = counts.groupBy("column").agg(
+        listed = df.sparkSession.createDataFrame(list(enumerate(cols)), "number int, name string")  # an empty table has its rows, too
+        per_column = counts.groupBy(F.col("column").alias("number")).agg(
             F.sum("count").alias("rows"),
             F.coalesce(F.sum(F.when(missing, F.col("count"))), F.lit(0)).cast("long").alias("nulls"),
             F.count_if(F.col("value").isNotNull()).alias("distinct"),
         )
         unique_rows = df.select(*[q(c) for c in cols]).distinct().agg(F.count("*").alias("unique_rows"))
         parts.append(
-            listed.join(per_column, "column", "left").crossJoin(F.broadcast(unique_rows)).select(
+            listed.join(F.broadcast(per_column), "number", "left").crossJoin(F.broadcast(unique_rows)).select(
                 F.lit(name).alias("table"),
-                "column",
+                F.col("name").alias("column"),
                 *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct")],
                 (F.coalesce("rows", F.lit(0)) - F.col("unique_rows")).alias("duplicate_rows"),
             )

@@ -14,11 +14,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.cumulative import running_totals
+
 # Distinct values a bracket may hold before it is resolved by a grouped count.
 HISTOGRAM_LIMIT = 100_000
 # percentile_approx accuracy used while narrowing a bracket, and the finest
@@ -73,7 +77,8 @@ def select_ranks(
 
     Small regions are resolved with a running count over their histogram
     (a window per region, at most ``histogram_limit`` rows); large ones shrink
-    to the verified brackets. The driver receives only answers and counts.
+    to the verified brackets. A large region that no sketch can narrow is
+    counted range by range, so its size does not matter either. The driver receives only answers and counts.
     ``distinct`` (estimates per key) lets low-cardinality keys skip the sketch.
     """
     spark = long.sparkSession
@@ -84,7 +89,7 @@ def select_ranks(
             continue
         few = distinct is not None and distinct.get(key, histogram_limit) <= 0.9 * histogram_limit
         regions.append(
-            {"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": few, "acc": accuracy}
+            {"key": key, "lo": None, "hi": None, "below": 0, "m": counts[key], "force": few, "stuck": False, "acc": accuracy}
         )
         for k in sorted(set(ranks)):
             if brackets and brackets[-1]["key"] == key and k - brackets[-1]["ranks"][-1] <= 1:
@@ -104,16 +109,18 @@ def select_ranks(
                 cond = cond & (v >= F.lit(reg["lo"])) & (v <= F.lit(reg["hi"]))
             return cond
 
+        # A plain range filter, which a scan of a single column can take over.
+        within_any = long.where(reduce(or_, [inside(r) for r in live]))
         keys = [regions[r]["key"] for r in live]
         if len(set(keys)) == len(keys):
             # One region per key: regions cannot overlap, a CASE tags each row once.
             tag = None
             for r in live:
                 tag = F.when(inside(r), F.lit(r)) if tag is None else tag.when(inside(r), F.lit(r))
-            tagged = long.select("v", tag.alias("t")).where(F.col("t").isNotNull())
+            tagged = within_any.select("v", tag.alias("t"))
         else:
             # Regions of one key may overlap (heavy ties): a row joins each region holding it.
-            tagged = long.select(
+            tagged = within_any.select(
                 "v", F.explode(F.array_compact(F.array(*[F.when(inside(r), F.lit(r)) for r in live]))).alias("t")
             )
         # A region with no more rows than the limit cannot hold more distinct
@@ -167,8 +174,8 @@ def select_ranks(
         answers: dict[tuple[int, int], float] = {}
         if wanted:
             want = spark.createDataFrame(wanted, "wt int, want long")
-            running = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            hist = grouped.where(F.col("cls").isNull()).select("t", "v", "n", F.sum("n").over(running).alias("cum"))
+            stuck = [r for r in small if regions[r]["stuck"]]
+            hist = _running_counts(grouped.where(F.col("cls").isNull()).select("t", "v", "n"), stuck)
             hits = hist.join(
                 F.broadcast(want),
                 (F.col("t") == F.col("wt")) & (F.col("cum") - F.col("n") < F.col("want")) & (F.col("cum") >= F.col("want")),
@@ -196,7 +203,7 @@ def select_ranks(
                     continue
                 regions.append(
                     {"key": br["key"], "lo": lo, "hi": hi, "below": reg["below"] + below, "m": within,
-                     "force": False, "acc": accuracy}
+                     "force": False, "stuck": False, "acc": accuracy}
                 )
                 br["region"] = len(regions) - 1
             elif reg["acc"] < MAX_ACCURACY:
@@ -204,12 +211,23 @@ def select_ranks(
                 reg["acc"] = min(MAX_ACCURACY, reg["acc"] * 10)
             else:
                 # Even the finest sketch cannot narrow it: count its values next round.
-                reg["force"] = True
+                reg["force"] = reg["stuck"] = True
             still.append(b)
         open_brackets = still
     return result
 
 
+def _running_counts(hist: DataFrame, large: Sequence[int]) -> DataFrame:
+    """Add ``cum``, the running count by value within each region ``t``; the
+    ``large`` regions are cut into ranges, each with a window of its own."""
+    running = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = hist.where(~F.col("t").isin(list(large))).select("*", F.sum("n").over(running).alias("cum"))
+    for r in large:
+        one = running_totals(hist.where(F.col("t") == r), "v", ["n"], descending=False)
+        out = out.unionByName(one.withColumnRenamed("cum_n", "cum"))
+    return out
+
+
 def column_counts(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], dict[str, int]]:
     """Non-null, non-NaN value counts and distinct-value estimates per column, in one aggregate."""
     exprs = []
@@ -243,26 +261,51 @@ def exact_quantiles(
     }
 
 
+def sketched_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = SKETCH_ACCURACY
+) -> dict[str, dict[float, float | None]]:
+    """Like :func:`exact_quantiles`, but from one aggregate: each value's rank is
+    within n/accuracy of the wanted one."""
+    sketches = []
+    for i, c in enumerate(columns):
+        x = F.col(f"`{c}`").cast("double")
+        wanted = F.array(*[F.lit(float(p)) for p in probs])
+        sketches.append(F.percentile_approx(F.when(~F.isnan(x), x), wanted, accuracy).alias(f"q{i}"))
+    row = df.agg(*sketches).first()
+    return {c: dict(zip(probs, row[i] or [None] * len(probs), strict=True)) for i, c in enumerate(columns)}
+
+
 def exact_median_value(df: DataFrame, expr: Column) -> tuple[int, float | None]:
     """(n, median) of a numeric expression; the mean of the middle pair for even n."""
+    n, distinct = _value_counts(df, expr)
+    return n, _median_of(df, expr, n, distinct)
+
+
+def _value_counts(df: DataFrame, expr: Column) -> tuple[int, int]:
     x = expr.cast("double")
     valid = x.isNotNull() & ~F.isnan(x)
-    n, d = df.agg(F.count_if(valid), F.approx_count_distinct(F.when(valid, x), 0.02)).first()
+    return tuple(df.agg(F.count_if(valid), F.approx_count_distinct(F.when(valid, x), 0.02)).first())
+
+
+def _median_of(df: DataFrame, expr: Column, n: int, distinct: int) -> float | None:
     if n == 0:
-        return 0, None
+        return None
     k1, k2 = median_ranks(n)
-    picked = select_ranks(_as_long(df, {"x": expr}), {"x": [k1, k2]}, {"x": n}, distinct={"x": d})["x"]
-    return n, (picked[k1] + picked[k2]) / 2.0
+    picked = select_ranks(_as_long(df, {"x": expr}), {"x": [k1, k2]}, {"x": n}, distinct={"x": distinct})["x"]
+    return (picked[k1] + picked[k2]) / 2.0
 
 
 def median_and_mad(df: DataFrame, col: str, scale: float = 1.4826) -> tuple[float | None, float | None]:
     """Exact median of ``col`` and ``scale`` times the exact median of |col - median|."""
     x = F.col(col).cast("double")
-    _, med = exact_median_value(df, x)
+    n, distinct = _value_counts(df, x)
+    med = _median_of(df, x, n, distinct)
     if med is None:
         return None, None
-    _, mad = exact_median_value(df, F.abs(x - F.lit(med)))
-    return med, scale * mad
+    # As many distances as values, and no more distinct ones (infinite medians aside): no second count.
+    if not math.isfinite(med):
+        return med, scale * (exact_median_value(df, F.abs(x - F.lit(med)))[1] or 0.0)
+    return med, scale * _median_of(df, F.abs(x - F.lit(med)), n, distinct)
 
 
 def approx_quantiles(

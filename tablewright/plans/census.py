@@ -43,43 +43,41 @@ FROM income_holdout
 """
 
 
-def income_study(spark: SparkSession, folder: str, seed: int = 42, folds: int = 5, tune: bool = True) -> dict[str, DataFrame]:
-    """Encoded logistic model of income above 50K: hold-out diagnostics (confusion
-    counts through SQL, curve areas), loss history and, with ``tune``, the best
-    cross-validated ROC area over the regularisation / mixing / iteration grid."""
+def income_rows(spark: SparkSession, folder: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Training and hold-out rows (``label, features``); the encoding is learned from the training rows."""
     df = census(spark, folder).where(F.col("income").isNotNull()).withColumn("label", income_label(F.col("income")))
     train, test = features.split_table(df, [0.7, 0.3], seed)
     prep = models.pipeline(
         *features.one_hot(CATEGORIES), features.assembler(NUMBERS, [c + "Vector" for c in CATEGORIES], invalid="keep")
     ).fit(train)
-    train_f = prep.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    test_f = prep.transform(test).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    model = LogisticRegression().fit(train_f)
+    return tuple(prep.transform(part).select("label", "features") for part in (train, test))
+
+
+def income_model_training(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Hold-out confusion counts (through SQL), curve areas and the cross-validated ROC area of the income model.
+
+    The last is the best over a grid of regularisation, mixing and iterations."""
+    train, test = (part.persist(StorageLevel.MEMORY_AND_DISK) for part in income_rows(spark, folder))
     p1 = evaluation.positive_probability("probability")
-    pred = model.transform(test_f).select(
+    pred = LogisticRegression().fit(train).transform(test).select(
         "label", p1.alias("p1"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
-    confusion = evaluation.query_predictions(pred, "income_holdout", CONFUSION_SQL)
-    cv_best = None
-    if tune:
-        lr = LogisticRegression()
-        cv = models.cross_validate(lr, models.logistic_grid(lr), train_f, folds=folds, parallelism=8)
-        cv_best = float(max(cv.avgMetrics))
-    result = (
+    lr = LogisticRegression()
+    tuned = models.cross_validate(lr, models.logistic_grid(lr), train, folds=folds, parallelism=8)
+    result = models.materialise(
         pred.agg(F.count("*").alias("test_rows"))
-        .crossJoin(confusion)
+        .crossJoin(evaluation.query_predictions(pred, "income_holdout", CONFUSION_SQL))
         .crossJoin(evaluation.curve_areas(pred, "p1"))
-        .select("*", F.lit(cv_best).cast("double").alias("cv_roc_auc"))
+        .select("*", F.lit(float(max(tuned.avgMetrics))).alias("cv_roc_auc"))
     )
-    result = models.materialise(result)
-    train_f.unpersist()
-    test_f.unpersist()
-    return {"result": result, "objective_history": models.objective_history(spark, model)}
+    train.unpersist()
+    test.unpersist()
+    return result
 
 
-def income_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out confusion counts (through SQL), curve areas and the cross-validated ROC area of the income model."""
-    return income_study(spark, folder)["result"]
+def income_objective_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Training loss per iteration of the income logistic model."""
+    return models.objective_history(spark, LogisticRegression().fit(income_rows(spark, folder)[0]))
 
 
 # DuckDB statement of the column profile, over the raw tables as views.
@@ -113,8 +111,3 @@ _CENSUS_ORDER = [
     "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country", "income",
 ]
 COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c) for c in _CENSUS_ORDER)
-
-
-def income_objective_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Training loss per iteration of the income logistic model."""
-    return income_study(spark, folder, tune=False)["objective_history"]

@@ -1,8 +1,9 @@
 """Cytology samples: elastic-net logistic model of malignancy with hold-out
-curve areas, the best-F1 threshold, the training ROC curve and SQL confusion counts."""
+curve areas, the best-F1 threshold, the training ROC curve, weights and loss history."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,57 +16,50 @@ MEASURES = [
     "Single_Epithelial_Cell_Size", "Bare_Nuclei", "Bland_Chromatin", "Normal_Nucleoli", "Mitoses",
 ]
 
-CONFUSION_SQL = """
-SELECT label, prediction, count(*) AS n FROM cytology_holdout GROUP BY label, prediction
-"""
 
-
-def malignancy_study(spark: SparkSession, folder: str, seed: int = 42) -> dict[str, DataFrame]:
+def malignancy_model(
+    spark: SparkSession, folder: str, seed: int = 42
+) -> tuple[LogisticRegressionModel, DataFrame, DataFrame]:
+    """The fitted model with its training and hold-out rows (``label, features``)."""
     df = read_table(spark, folder, TABLE).na.drop(subset=MEASURES).withColumn(
         "label", F.when(F.col("class") == 4, 1.0).otherwise(0.0)
     )
     data = features.assembler(MEASURES).transform(df).select("label", "features")
     train, test = features.split_table(data, [0.9, 0.1], seed)
-    model = models.logistic_elastic_net().fit(train)
-    p1 = evaluation.positive_probability("probability")
-    train_scored = model.transform(train).select("label", p1.alias("p1"))
-    best = evaluation.best_threshold(train_scored, "p1").first()
-    threshold = best["threshold"] if best else 0.5
-    test_pred = model.transform(test).select(
-        "label", p1.alias("p1"), F.when(p1 > F.lit(threshold), 1.0).otherwise(0.0).alias("prediction")
-    )
-    f1 = evaluation.class_metrics(test_pred).where(F.col("label") == 1.0).select(F.col("f1").alias("test_f1"))
-    result = (
-        test_pred.agg(F.count("*").alias("test_rows"))
-        .crossJoin(evaluation.curve_areas(test_pred, "p1"))
-        .select("*", F.lit(float(threshold)).alias("best_threshold"))
-        .join(f1, how="left")
-        .select("test_rows", "roc_auc", "pr_auc", "best_threshold", F.coalesce("test_f1", F.lit(0.0)).alias("test_f1"))
-    )
-    return {
-        "result": result,
-        "objective_history": models.objective_history(spark, model),
-        "coefficients": models.coefficients(spark, model, MEASURES),
-        "training_roc": evaluation.roc_curve(train_scored, "p1"),
-        "confusion": evaluation.query_predictions(test_pred, "cytology_holdout", CONFUSION_SQL),
-    }
+    return models.logistic_elastic_net().fit(train), train, test
+
+
+def _scored(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select("label", evaluation.positive_probability("probability").alias("p1"))
 
 
 def cytology_malignancy_model(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out rows, ROC and PR areas, best-F1 training threshold and hold-out F1 of the malignancy model."""
-    return malignancy_study(spark, folder)["result"]
+    model, train, test = malignancy_model(spark, folder)
+    best = evaluation.best_threshold(_scored(model, train), "p1").first()
+    threshold = float(best["threshold"]) if best else 0.5
+    held_out = _scored(model, test).withColumn("prediction", F.when(F.col("p1") > threshold, 1.0).otherwise(0.0))
+    f1 = evaluation.class_metrics(held_out).where(F.col("label") == 1.0).select(F.col("f1").alias("test_f1"))
+    return (
+        held_out.agg(F.count("*").alias("test_rows"))
+        .crossJoin(evaluation.curve_areas(held_out, "p1"))
+        .select("*", F.lit(threshold).alias("best_threshold"))
+        .join(f1, how="left")
+        .select("test_rows", "roc_auc", "pr_auc", "best_threshold", F.coalesce("test_f1", F.lit(0.0)).alias("test_f1"))
+    )
 
 
 def cytology_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Weights and intercept of the elastic-net malignancy model, by measure."""
-    return malignancy_study(spark, folder)["coefficients"]
+    return models.coefficients(spark, malignancy_model(spark, folder)[0], MEASURES)
 
 
 def cytology_training_roc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve points (threshold, fpr, tpr) of the malignancy model on its training rows."""
-    return malignancy_study(spark, folder)["training_roc"]
+    model, train, _ = malignancy_model(spark, folder)
+    return evaluation.roc_curve(_scored(model, train), "p1")
 
 
 def cytology_objective_history(spark: SparkSession, folder: str) -> DataFrame:
     """Training loss per iteration of the elastic-net malignancy model."""
-    return malignancy_study(spark, folder)["objective_history"]
+    return models.objective_history(spark, malignancy_model(spark, folder)[0])

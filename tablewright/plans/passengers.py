@@ -239,10 +239,7 @@ def passenger_exploration(spark: SparkSession, folder: str) -> DataFrame:
             "chi_square", "a", "b", ["statistic", "degrees_of_freedom", "p_value"],
         ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profiling.stack_reports(*parts)
 
 
 # DuckDB statements of the exact jobs above, over the raw tables as views.

@@ -106,13 +106,7 @@ def customer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers_by_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n customers with the most rows (ties to the smaller id), ranked 1..n."""
-    counts = transactions(spark, folder).groupBy("CustomerID").agg(F.count("*").alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc("CustomerID")).limit(n)
-    order = F.struct(-F.col("n"), F.col("CustomerID"))
-    ranked = top.agg(F.sort_array(F.collect_list(F.struct(order.alias("o"), "CustomerID", "n"))).alias("a"))
-    return ranked.select(F.posexplode("a").alias("pos", "r")).select(
-        (F.col("pos") + 1).cast("int").alias("rank"), "r.CustomerID", "r.n"
-    )
+    return profiling.top_counts(transactions(spark, folder), ["CustomerID"], n).withColumnRenamed("count", "n")
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

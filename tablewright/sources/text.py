@@ -37,21 +37,31 @@ def parse_delimited_lines(
     return parsed.where(complete).select(*keep, *[F.col("_values")[i].alias(n) for i, n in enumerate(names)])
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header, types inferred from the text (an extra pass over the data)."""
-    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """CSV with a header, types inferred from the text (an extra pass over the data).
+
+    ``multi_line`` reads quoted fields that hold line breaks; a file is then one task."""
+    return spark.read.csv(path, header=True, inferSchema=True, sep=sep, multiLine=multi_line)
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    sep: str = ",",
+    header: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """CSV read against a declared schema (no inference pass); empty fields read as null."""
-    return spark.read.schema(schema).option("sep", sep).option("header", header).csv(path)
+    """CSV read against a declared schema (no inference pass); empty fields read as null.
+
+    ``multi_line`` reads quoted fields that hold line breaks; a file is then one task."""
+    return spark.read.schema(schema).csv(path, sep=sep, header=header, multiLine=multi_line)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> str:
     """Write delimited text, keeping surrounding spaces; vector columns, which
-    text cannot hold, are left out. An existing folder is an error."""
+    text cannot hold, are left out. An existing folder is an error. Fields with
+    line breaks are quoted: read them back with ``multi_line``."""
     keep = [f.name for f in df.schema.fields if not isinstance(f.dataType, VectorUDT)]
     writer = (
         df.select(*[F.col(f"`{c}`") for c in keep])

@@ -66,6 +66,15 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark):
         text.write_csv(df, path, header=False)
 
 
+def test_csv_round_trip_keeps_line_breaks(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame([("two\nlines", 1), ("a, b", 2), ("plain", 3)], "a string, b int")
+    path = text.write_csv(df, fresh_folder(spark, "csv-test"))
+    typed = text.read_csv_typed(spark, path, df.schema, header=True, multi_line=True)
+    inferred = text.read_csv_inferred(spark, path, multi_line=True)
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, inferred.collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_delimited_lines(spark):
     # Made-up lines with deliberate defects: header, dot, spaces, short line, comment, empty.
     lines = spark.createDataFrame(

@@ -1,5 +1,7 @@
 """Laws of jobs whose output is open-ended or defined by a property."""
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.ml import features
@@ -10,8 +12,23 @@ def test_exploration_covers_each_analysis(spark, data_dir):
     rows = passengers.passenger_exploration(spark, f"{data_dir}/sf0.001").collect()
     analyses = {r["analysis"] for r in rows}
     assert analyses == {"shape", "missing", "moments", "correlation", "covariance", "survival", "chi_square"}
-    shape = {r["statistic"]: r["value"] for r in rows if r["analysis"] == "shape"}
-    assert shape["n_columns"] == 12.0 and shape["n_rows"] > 0
+    found = {(r["analysis"], r["col_a"], r["col_b"], r["statistic"]): r["value"] for r in rows}
+    assert len(found) == len(rows)
+    df = spark.read.parquet(f"{data_dir}/sf0.001/passengers.parquet").toPandas()
+    assert found["shape", "passengers", None, "n_rows"] == len(df)
+    assert found["shape", "passengers", None, "n_columns"] == 12.0
+    assert found["missing", "Age", None, "missing"] == df.Age.isna().sum()
+    assert found["moments", "Fare", None, "mean"] == pytest.approx(df.Fare.mean())
+    assert found["moments", "Age", None, "stddev"] == pytest.approx(df.Age.std())
+    assert found["correlation", "Age", "Fare", "correlation"] == pytest.approx(df.Age.corr(df.Fare))
+    assert found["covariance", "SibSp", "Parch", "covariance"] == pytest.approx(df.SibSp.cov(df.Parch))
+    for level, part in df.groupby("Pclass"):
+        assert found["survival", "Pclass", str(int(level)), "survival_rate"] == pytest.approx(part.Survived.mean())
+    assert sum(v for (a, c, _, s), v in found.items() if (a, c, s) == ("survival", "Sex", "rows")) == len(df)
+    counts = pd.crosstab(df.Pclass, df.Survived)
+    expected = counts.sum(axis=1).to_numpy()[:, None] * counts.sum().to_numpy()[None, :] / counts.to_numpy().sum()
+    statistic = ((counts.to_numpy() - expected) ** 2 / expected).sum()
+    assert found["chi_square", "Pclass", "Survived", "statistic"] == pytest.approx(statistic)
 
 
 def test_feature_unit_applies_to_all_rows(spark, data_dir):

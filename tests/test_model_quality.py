@@ -30,6 +30,22 @@ def test_cytology(spark, folder):
     assert r["roc_auc"] >= 0.95 and 0 <= r["best_threshold"] <= 1
 
 
+def test_cytology_reports(spark, folder):
+    weights = {r["feature"]: r["coefficient"] for r in cytology.cytology_coefficients(spark, folder).collect()}
+    assert list(weights) == [*cytology.MEASURES, "intercept"]
+    # Every measure grows with malignancy, so none may speak against it.
+    assert all(weights[m] >= 0 for m in cytology.MEASURES) and max(weights.values()) > 0 > weights["intercept"]
+    curve = sorted((r["fpr"], r["tpr"]) for r in cytology.cytology_training_roc(spark, folder).collect())
+    assert curve[-1] == (1.0, 1.0) and [t for _, t in curve] == sorted(t for _, t in curve)
+    assert sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip([(0.0, 0.0), *curve], curve)) >= 0.95
+
+
+@pytest.mark.parametrize("job", [cytology.cytology_objective_history, census.income_objective_history])
+def test_loss_falls(spark, folder, job):
+    losses = [r["objective"] for r in sorted(job(spark, folder).collect())]
+    assert len(losses) > 2 and losses[-1] < losses[0] and losses[-1] == min(losses)
+
+
 def test_survival_models(spark, folder):
     rows = {r["model"]: r for r in survival.passenger_survival_models(spark, folder).collect()}
     assert set(rows) == {"logistic", "naive_bayes", "decision_tree", "random_forest", "boosted_trees", "one_vs_rest"}
@@ -37,6 +53,13 @@ def test_survival_models(spark, folder):
     assert all(r["roc_auc"] > 0.5 for r in rows.values())
 
 
+def test_survival_confusion(spark, folder):
+    counts = spark.createDataFrame(survival.survival_model_confusion(spark, folder).collect())
+    rows = counts.groupBy("model").agg(F.sum("count").alias("n"), F.sum(F.when(F.col("prediction") == F.col("label"), F.col("count"))).alias("right")).collect()
+    assert len(rows) == 6 and len({r["n"] for r in rows}) == 1
+    assert all(r["right"] > r["n"] / 2 for r in rows)
+
+
 def test_loan_models(spark, folder):
     rows = {r["model"]: r for r in loans.loan_model_comparison(spark, folder).collect()}
     assert rows["logistic"]["roc_auc"] >= 0.65

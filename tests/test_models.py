@@ -8,9 +8,12 @@ import shutil
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tablewright.ml import models
 from tablewright.plans import fraud, study, survival
 from tablewright.session import fresh_folder
 from tablewright.streaming import scoring
@@ -87,6 +90,16 @@ def test_parameter_overrides(spark, data_dir):
     assert out and all((r["p1"] > 0.55) == (r["prediction"] == 1.0) for r in out)
 
 
+def test_later_overrides_win(spark):
+    rows = [(float(k % 7 > 2), Vectors.dense(float(k % 7), float(k % 3))) for k in range(60)]
+    data = spark.createDataFrame(rows, ["label", "features"])
+    lr = LogisticRegression(maxIter=50, regParam=0.0)
+    model = models.fit_with_overrides(lr, data, {lr.maxIter: 1, lr.regParam: 0.5}, {lr.maxIter: 20})
+    wanted = LogisticRegression(maxIter=20, regParam=0.5).fit(data)
+    assert (model.getMaxIter(), model.getRegParam()) == (20, 0.5)
+    assert model.coefficients.toArray() == pytest.approx(wanted.coefficients.toArray())
+
+
 def test_case_control_model_beats_intercept_only(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     model, path = study.case_control_model(spark, folder)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import quantiles
+from tablewright.operators import cumulative, profiling, quantiles
 
 
 def brute_kth(values, k):
@@ -82,3 +82,35 @@ def test_select_ranks_property(spark, values, picks, limit, accuracy):
     got = quantiles.select_ranks(long, {"k": ranks}, {"k": n}, histogram_limit=limit, accuracy=accuracy)["k"]
     srt = sorted(values)
     assert {k: got[k] for k in ranks} == {k: srt[k - 1] for k in ranks}
+
+
+def test_region_that_no_sketch_narrows(spark):
+    values = [1.0] * 5 + [2.0] * 5 + [float("inf")]
+    long = spark.createDataFrame([("x", v) for v in values], "key string, v double")
+    got = quantiles.select_ranks(long, {"x": [5, 6, 11]}, {"x": len(values)}, histogram_limit=1)
+    assert got == {"x": {5: 1.0, 6: 2.0, 11: float("inf")}}
+
+
+def test_running_counts_of_large_regions(spark, monkeypatch):
+    monkeypatch.setattr(cumulative, "ROWS_PER_RANGE", 7)
+    rows = [(t, float(v), v % 3 + 1) for t in (0, 1) for v in range(40)]
+    hist = spark.createDataFrame(rows, "t int, v double, n long")
+    found = {(r.t, r.v): r.cum for r in quantiles._running_counts(hist, [1]).collect()}
+    assert found == {(t, v): sum(n for s, w, n in rows if s == t and w <= v) for t, v, _ in rows}
+
+
+def test_sketched_quartiles_of_a_summary(spark):
+    df = spark.range(1, 1001).select(F.col("id").cast("double").alias("x"), F.lit(None).cast("double").alias("none"))
+    exact, sketched = (
+        {r["column"]: r for r in profiling.summarize(df, ["x", "none"], approx_quartiles=a).collect()} for a in (False, True)
+    )
+    assert exact["none"] == sketched["none"] and exact["none"]["q50"] is None
+    assert all(abs(exact["x"][c] - sketched["x"][c]) <= 1 for c in ("q25", "q50", "q75"))
+
+
+def test_value_ranges_reach_the_scan(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/card_transactions.parquet")
+    long = quantiles._as_long(table, {"x": F.col("Amount")})
+    inside = long.where((F.col("key") == "x") & (F.col("v") >= 5.0) & (F.col("v") <= 9.0))
+    plan = inside._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(Amount,5.0), LessThanOrEqual(Amount,9.0)" in plan
