@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,21 +22,29 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
-# Elements that are never part of an article, and names that mark such elements in class, id and role.
-UNWANTED = frozenset(
-    "aside audio button canvas footer form head iframe menu nav noscript object script select style svg template"
-    " textarea title video".split()
+# Elements without readable text, and elements that surround an article.
+UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+SURROUNDINGS = frozenset("aside footer nav".split())
+# Words in class, id and role that name surroundings; those of DISCUSSION may outweigh the article they follow.
+DISCUSSION = frozenset("comment comments disqus replies".split())
+UNWANTED_NAMES = DISCUSSION | frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer"
+    " gdpr masthead nav navbar navigation newsletter popup sidebar signup sponsor sponsored subscribe".split()
 )
-UNWANTED_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
-    " cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice"
-    " popup promo related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+# Words that name surroundings or parts of an article, and words that add nothing to a name.
+UNCLEAR_NAMES = frozenset(
+    "alert form header login menu modal notice promo related search share sharing social toolbar".split()
 )
+FILLERS = frozenset(
+    "area bar block bottom box container inner item left link links list outer page post posts right section site slot"
+    " top unit widget wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(("article", "main", "body", "html"))
 #: An element with an end tag of its own that ends when one of these begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
-NAME_PARTS = re.compile(r"[\s_-]+")
+NAME_PARTS = re.compile(r"[_\-\d]+")
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -55,31 +64,44 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
+class _Block(NamedTuple):
+    place: tuple[tuple[str, int], ...]  # the enclosing elements, numbered
+    text: str
+    linked: int  # characters in links, outside headings
+
+
 class _Blocks(HTMLParser):
-    """Blocks of wanted text, each with the path of its enclosing elements.
+    """Blocks of text, each with the path of its enclosing elements.
 
     Elements are numbered, so that a path names one place of the page; without
-    the numbers it is the tag path."""
+    the numbers it is the tag path. ``doubts`` has the numbers of the elements
+    that may be surroundings, each with the set of words that says so."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
-        self.unwanted = 0  # depth of the outermost unwanted element, 0 if none is open
+        self.unread = 0  # depth of the outermost element without readable text, 0 if none is open
         self.seen = 0
         self.words: list[str] = []
-        self.blocks: list[tuple[tuple[tuple[str, int], ...], str]] = []
+        self.linked = 0
+        self.blocks: list[_Block] = []
+        self.doubts: dict[int, frozenset[str]] = {}
+
+    def is_block(self, element: tuple[str, int]) -> bool:
+        return element[0] not in INLINE or element[1] in self.doubts
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.words).split()):
-            self.blocks.append((tuple(e for e in self.open if e[0] not in INLINE), text))
+            self.blocks.append(_Block(tuple(e for e in self.open if self.is_block(e)), text, self.linked))
         self.words.clear()
+        self.linked = 0
 
     def close_to(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, _ in self.open[depth:]):
+        if any(self.is_block(e) for e in self.open[depth:]):
             self.end_block()
         del self.open[depth:]
-        if self.unwanted > depth:
-            self.unwanted = 0
+        if self.unread > depth:
+            self.unread = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -96,16 +118,39 @@ class _Blocks(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
+        doubt = self.doubt(tag, attrs)
+        if doubt and tag in INLINE:
+            self.end_block()
         self.seen += 1
         self.open.append((tag, self.seen))
-        if not self.unwanted and self.is_unwanted(tag, attrs):
-            self.unwanted = len(self.open)
+        if doubt:
+            self.doubts[self.seen] = doubt
+        if not self.unread and tag in UNREAD:
+            self.unread = len(self.open)
 
-    def is_unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in UNWANTED or tag == "header" and not any(t in ("article", "main") for t, _ in self.open):
-            return True
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
-        return tag not in ARTICLE and not UNWANTED_NAMES.isdisjoint(NAME_PARTS.split(names))
+    def doubt(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str] | None:
+        """The set of words by which the element may be part of the surroundings.
+
+        A name counts in full if it has no other words: ``site-footer`` is a
+        footer, ``has-sidebar`` and ``related-work`` only mention something."""
+        if tag in SURROUNDINGS:
+            return SURROUNDINGS
+        if tag in ARTICLE or tag in HEADINGS:
+            return None
+        found = None
+        if tag == "header" and not any(t in ("article", "main") for t, _ in self.open):
+            found = UNWANTED_NAMES
+        elif tag == "form":
+            found = UNCLEAR_NAMES
+        for name in " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split():
+            parts = {part for part in NAME_PARTS.split(name) if part} - FILLERS
+            if parts & UNWANTED_NAMES and parts <= UNWANTED_NAMES | UNCLEAR_NAMES:
+                if parts & DISCUSSION:
+                    return DISCUSSION
+                found = UNWANTED_NAMES
+            elif parts & (UNWANTED_NAMES | UNCLEAR_NAMES) and tag not in INLINE:
+                found = found or UNCLEAR_NAMES
+        return found
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -114,25 +159,99 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.unwanted:
+        if not self.unread:
             self.words.append(data)
+            tags = {tag for tag, _ in self.open}
+            if "a" in tags and HEADINGS.isdisjoint(tags):
+                self.linked += len(data.strip())
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article's text. ``threshold``: part of the page's mean path score, weighted
-    by text, from which a path counts as content."""
+    by text, from which a path counts as content.
+
+    Elements named like surroundings are left out, unless they hold the page's
+    article, a first-level heading or most of the text. Where the name is unclear, the path
+    scores decide; sections with a heading stay unless they consist of links."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    holders = _holders(parser.blocks, parser.doubts)
+    doubts = {n: kind for n, kind in parser.doubts.items() if n not in holders}
+    blocks = _without(parser.blocks, {n for n, kind in doubts.items() if kind is not UNCLEAR_NAMES})
     if not blocks:
         return ""
-    paths = ["/".join(tag for tag, _ in place) for place, _ in blocks]
+    score = _path_scores(blocks)
+    least = threshold * sum(score[_path(b)] * len(b.text) for b in blocks) / sum(len(b.text) for b in blocks)
+    unclear = defaultdict(list)
+    for block in blocks:
+        for element in block.place:
+            if element[1] in doubts:
+                unclear[element].append(block)
+    dropped = set()
+    for (tag, number), inside in unclear.items():
+        size = sum(len(b.text) for b in inside)
+        headed = tag != "form" and any(t in HEADINGS for b in inside for t, _ in b.place)
+        scored = sum(score[_path(b)] * len(b.text) for b in inside) >= least * size
+        if _mostly_links(inside) or not (headed or scored):
+            dropped.add(number)
+    blocks = _without(blocks, dropped)
+    if not blocks:
+        return ""
+    content = [b.place for b in blocks if score[_path(b)] >= least]
+    sure = [place for place in content if not any(n in doubts for _, n in place)]
+    around = _article(sure or content or [b.place for b in blocks])
+    return "\n".join(b.text for b in blocks if b.place[: len(around)] == around)
+
+
+def _path(block: _Block) -> str:
+    return "/".join(tag for tag, _ in block.place)
+
+
+def _without(blocks: list[_Block], elements: set[int]) -> list[_Block]:
+    return [b for b in blocks if not any(n in elements for _, n in b.place)] if elements else blocks
+
+
+def _mostly_links(blocks: list[_Block]) -> bool:
+    return 2 * sum(b.linked for b in blocks) > sum(len(b.text) for b in blocks)
+
+
+def _holders(blocks: list[_Block], doubts: dict[int, frozenset[str]]) -> set[int]:
+    """The doubtful elements that hold the page's article, a first-level heading or most of the text."""
+    if not doubts:
+        return set()
+    size, titled, articles = defaultdict(int), set(), {}
+    for place, text, _ in blocks:
+        is_title = any(tag == "h1" for tag, _ in place)
+        for k, (tag, number) in enumerate(place):
+            size[number] += len(text)
+            if is_title:
+                titled.add(number)
+            if tag in ("article", "main"):
+                articles[number] = {n for _, n in place[:k]}
+    around_article = articles[max(articles, key=lambda n: size[n])] if articles else set()
+    half = sum(len(b.text) for b in blocks) / 2
+    holders = set()
+    for number, kind in doubts.items():
+        most, title = size[number] > half, number in titled
+        if kind is SURROUNDINGS:
+            holds = most and title
+        elif kind is UNCLEAR_NAMES:
+            holds = most or title
+        else:
+            holds = title or (most and not articles and not (kind is DISCUSSION and titled))
+        if holds or number in around_article:
+            holders.add(number)
+    return holders
+
+
+def _path_scores(blocks: list[_Block]) -> dict[str, float]:
+    paths = [_path(b) for b in blocks]
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, (_, text) in zip(paths, blocks, strict=True):
-        length[path] += len(text)
-        marks[path] += len(PUNCTUATION.findall(text))
+    for path, block in zip(paths, blocks, strict=True):
+        length[path] += len(block.text)
+        marks[path] += len(PUNCTUATION.findall(block.text))
         nodes[path] += 1
     # Text and punctuation per node, fused; then smoothed over neighbouring blocks.
     ratio = {p: length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p in nodes}
@@ -141,10 +260,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     score = {p: 0.0 for p in nodes}
     for path, value in zip(paths, smooth, strict=True):
         score[path] += value / nodes[path]
-    mean = sum(score[p] * length[p] for p in nodes) / sum(length.values())
-    content = [place for path, (place, _) in zip(paths, blocks, strict=True) if score[path] >= threshold * mean]
-    around = _article(content)
-    return "\n".join(text for place, text in blocks if place[: len(around)] == around)
+    return score
 
 
 def _article(places: list[tuple[tuple[str, int], ...]]) -> tuple[tuple[str, int], ...]:

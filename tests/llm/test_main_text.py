@@ -15,6 +15,21 @@ def test_article_only():
     assert main_text(AROUND % plain) == "Title\nSome text, long enough to be the article of this page.\nEnd."
 
 
+def test_names_do_not_cost_article_text():
+    prose = "<p>A sentence, and one more clause, to make this a paragraph of the article.</p>"
+    text = prose[3:-4]
+    titled = f'<article><header class="entry-header"><h1>Title</h1></header>{prose}</article>'
+    assert main_text(AROUND % titled) == f"Title\n{text}"
+    assert main_text(AROUND % f'<div class="content has-sidebar">{prose * 4}</div>') == "\n".join([text] * 4)
+    section = '<h2 id="related-work">Related work</h2><p>Brief.</p><section id="search-algorithms"><h2>Search</h2><p>Short.</p></section>'
+    inner = '<div class="ad">Buy this, now!</div><div class="share-this"><a href="/">Share</a></div>'
+    assert main_text(AROUND % f"<article>{prose}{section}{inner}</article>") == f"{text}\nRelated work\nBrief.\nSearch\nShort."
+    assert main_text(f"<body><nav>Menu</nav><form><div>{prose * 2}</div></form></body>") == f"{text}\n{text}"
+    talk = f'<section id="comments">{prose * 9}</section>'
+    assert main_text(f"<body><div><h1>Title</h1>{prose}</div>{talk}</body>") == f"Title\n{text}"
+    assert main_text(f"<body><article>{prose}</article>{talk}</body>") == text
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "just text", 1), (4, "u", "<p>unclosed <i>markup", 1), (5, "u", "<nav>menu</nav>", 1)]
     pages += [(6, "u", "<p>" + "word " * 100_000, 1), (6, "u", "<br><", 1)]
