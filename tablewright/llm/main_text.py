@@ -3,7 +3,8 @@
 Text that belongs together has the same path of tags from the root. Article
 paragraphs share a path with much text and punctuation per node; menus and the
 like have paths with little of both. The paths that stand out mark the part of
-the page that holds the article, and its text is returned whole.
+the page that holds the article. Its text is returned whole, with the titles,
+leads and lists that stand beside it.
 """
 
 from __future__ import annotations
@@ -201,8 +202,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         return ""
     content = [b.place for b in blocks if score[_path(b)] >= least]
     sure = [place for place in content if not any(n in doubts for _, n in place)]
-    around = _article(sure or content or [b.place for b in blocks])
-    return "\n".join(b.text for b in blocks if b.place[: len(around)] == around)
+    inner, outer = _article(sure or content or [b.place for b in blocks])
+    return "\n".join(b.text for b in _widened(blocks, inner, outer))
 
 
 def _path(block: _Block) -> str:
@@ -263,12 +264,31 @@ def _path_scores(blocks: list[_Block]) -> dict[str, float]:
     return score
 
 
-def _article(places: list[tuple[tuple[str, int], ...]]) -> tuple[tuple[str, int], ...]:
-    """The innermost element that can hold an article and has all places in it."""
+def _article(places: list[tuple[tuple[str, int], ...]]) -> tuple[tuple[tuple[str, int], ...], int]:
+    """The innermost element that can hold an article and has all places in it, and
+    the depth of the outermost one that can belong to the same article."""
     first, last = min(places), max(places)
     depth = next((k for k, (a, b) in enumerate(zip(first, last, strict=False)) if a != b), min(len(first), len(last)))
     shared = first[:depth]
-    for tags in (("article", "main"), ("div", "section", "body")):
-        if found := [k for k, (tag, _) in enumerate(shared) if tag in tags]:
-            return shared[: found[-1] + 1]
-    return ()
+    if found := [k for k, (tag, _) in enumerate(shared) if tag in ("article", "main")]:
+        return shared[: found[-1] + 1], found[0] + 1
+    found = [k for k, (tag, _) in enumerate(shared) if tag in ("div", "section", "body")]
+    return shared[: found[-1] + 1] if found else (), 0
+
+
+def _widened(blocks: list[_Block], inner: tuple[tuple[str, int], ...], outer: int) -> list[_Block]:
+    """The blocks in ``inner`` and those beside it, up to its ancestor at depth ``outer``.
+
+    Titles, leads and lists often stand beside the element with the paragraphs.
+    Of each ancestor everything is taken, or only its parts that are not mostly
+    links if what it adds is mostly links, as menus are."""
+    taken = {k for k, b in enumerate(blocks) if b.place[: len(inner)] == inner}
+    for depth in range(len(inner) - 1, outer - 1, -1):
+        added = [k for k, b in enumerate(blocks) if b.place[:depth] == inner[:depth] and b.place[: depth + 1] != inner[: depth + 1]]
+        if _mostly_links([blocks[k] for k in added]):
+            parts = defaultdict(list)
+            for k in added:
+                parts[blocks[k].place[depth : depth + 1]].append(k)
+            added = [k for part in parts.values() if not _mostly_links([blocks[k] for k in part]) for k in part]
+        taken.update(added)
+    return [blocks[k] for k in sorted(taken)]

@@ -30,6 +30,17 @@ def test_names_do_not_cost_article_text():
     assert main_text(f"<body><article>{prose}</article>{talk}</body>") == text
 
 
+def test_text_beside_the_paragraphs():
+    prose = "<p>A sentence, and one more clause, to make this a paragraph of the article.</p>" * 3
+    text = "\n".join([prose[3 : prose.index("</p>")]] * 3)
+    head, tail = "<h1>Title</h1><p>A short lead.</p>", "<ul><li>x<li>y</ul>"
+    split = f'<div>{head}<div class="text">{prose}</div>{tail}</div>'
+    assert main_text(AROUND % split) == f"Title\nA short lead.\n{text}\nx\ny"
+    menu = '<ul><li><a href="/1">News of the day</a><li><a href="/2">Sport and games</a></ul>'
+    assert main_text(f"<body>{menu}{head}<div><div>{prose}</div></div>{menu}</body>") == f"Title\nA short lead.\n{text}"
+    assert main_text(AROUND % f"<main>{head}<article>{prose}</article></main>") == f"Title\nA short lead.\n{text}"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "just text", 1), (4, "u", "<p>unclosed <i>markup", 1), (5, "u", "<nav>menu</nav>", 1)]
     pages += [(6, "u", "<p>" + "word " * 100_000, 1), (6, "u", "<br><", 1)]
