@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.context_tree import text_scores
 from tablewright.llm.decontamination import contamination
-from tablewright.llm.hosts import judge_urls
+from tablewright.llm.hosts import URL_PARTS, judge_urls
 from tablewright.llm.inner_products import largest_inner_products
 from tablewright.llm.language import language_samples, with_language
 from tablewright.llm.licenses import license_matches
@@ -30,10 +30,13 @@ URL_RULES = (
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by list rules, else by its host's reputation.
 
-    Labelled pages are those whose id ``labels`` holds; low quality and toxic ones are bad."""
-    labels = read_table(spark, folder, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_urls(read_table(spark, folder, "pages"), outcomes, URL_RULES)
+    A page's path ends in the number of its document, perhaps with a file extension. Pages
+    whose document ``labels`` holds are labelled; those of low quality and toxic ones are bad."""
+    pages, labels = read_table(spark, folder, "pages"), read_table(spark, folder, "labels")
+    number = F.regexp_extract(F.regexp_extract("url", URL_PARTS, 2), r"/(\d+)(?:\.\w+)?/?$", 1)
+    bad = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    outcomes = pages.select("page_id", number.try_cast("long").alias("doc_id")).join(bad, "doc_id")
+    return judge_urls(pages, outcomes.select("page_id", "bad"), URL_RULES)
 
 
 def document_license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from tablewright.llm.hosts import judge_urls
 from tablewright.llm.licenses import license_matches
 from tablewright.llm.mixing import mixed_documents, mixing_plan, source_targets
+from tablewright.llm.queries import page_url_verdicts
 
 
 def test_license_places(spark):
@@ -44,6 +45,18 @@ def test_rules_and_reputation(spark):
     assert judge_urls(frame.limit(0), labelled).count() == 0
 
 
+def test_pages_take_their_documents_labels(spark, tmp_path):
+    ends = ("", "/", ".html", "?page=2", "#top")
+    urls = [f"http://{'spam' if k % 2 else 'fine'}.org/en/{1000 + k}{ends[k % 5]}" for k in range(200)]
+    urls += [None, "http://fine.org/", "http://fine.org/" + "9" * 30]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(1000 + k, 1 - k % 2, 0) for k in range(200)] + [(k, k % 2, 0) for k in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = page_url_verdicts(spark, str(tmp_path)).collect()
+    assert len(found) == len(urls)
+    assert {(r.host, r.verdict) for r in found} == {("spam.org", "block"), ("fine.org", "allow"), ("", "allow")}
+
+
 def test_targets():
     assert source_targets({"a": 100, "b": 100, "c": 100}, (1, 2, 3), 3) == {"a": 50, "b": 100, "c": 150}
     capped = source_targets({"a": 1000, "b": 10, "c": 10}, (1, 2, 3), 3)
