@@ -18,8 +18,9 @@ from tablewright.llm.stored import stored
 from tablewright.llm.words import ascii_lower
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Suffixes of two labels under which names are registered.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "co.za", "com.cn")
+#: Second labels under which countries register names, as in co.uk and com.mx.
+SECOND_LABELS = tuple("ac asn co com edu go gob gouv gov govt gub gv ltd mil ne net nhs nom or org plc sch".split())
+MOST_SUFFIX_LABELS = 8  # public suffixes have five at most
 
 
 def judge_urls(
@@ -28,6 +29,7 @@ def judge_urls(
     rules: Sequence[tuple[str, str]] = (),
     max_bad_share: float = 0.5,
     deviations: float = 1.645,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, bad_share, bad_share_low``.
 
@@ -38,6 +40,12 @@ def judge_urls(
     posterior mean less ``deviations`` posterior standard deviations, exceeds
     ``max_bad_share``.
 
+    ``suffixes`` has a column ``suffix`` with the rules of a public suffix list, such
+    as ``co.uk``, ``*.ck`` and ``!www.ck``; they tell which hosts belong to one registered
+    domain. Without it, a suffix is the last label, or the last two if a two-letter
+    country follows one of ``SECOND_LABELS``; suffixes by place (``city.kawasaki.jp``)
+    and of hosting services (``github.io``) then count as registered domains.
+
     Null urls and urls without ``://`` have an empty host and path, and pages
     without a host share one reputation. A page labelled more than once counts
     once, as bad if any label says so. Outcomes without a page or with null
@@ -51,7 +59,7 @@ def judge_urls(
         F.regexp_extract(url, URL_PARTS, 2).alias("path"),
     )
     labelled = outcomes.where("bad is not null").groupBy("page_id").agg(F.max("bad").cast("long").alias("bad"))
-    reputation = stored(_reputation(parsed.join(labelled, "page_id", "left")), "hosts")
+    reputation = stored(_reputation(parsed.join(labelled, "page_id", "left"), suffixes), "hosts")
     low = F.col("mean") - deviations * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
     fitting = _longest_rule(rules)
     own = F.when(low > max_bad_share, "block").otherwise("allow")
@@ -75,25 +83,15 @@ def _longest_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def _reputation(pages: DataFrame) -> DataFrame:
+def _reputation(pages: DataFrame, suffixes: DataFrame | None) -> DataFrame:
     """``host, mean, weight``: posterior bad share and the number of observations it is worth."""
-    labels = F.split(F.regexp_replace("host", r":\d*$", ""), r"\.")
-
-    def last(n: int) -> Column:
-        return F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-
-    suffix_labels = F.when(last(2).isin(*LONG_SUFFIXES), 2).otherwise(1)
     counts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("x"))
-    hosts = stored(
-        counts.select(
-            "host",
-            F.when(suffix_labels == 2, last(3)).otherwise(last(2)).alias("domain"),
-            F.when(suffix_labels == 2, last(2)).otherwise(last(1)).alias("suffix"),
-            "n",
-            "x",
-        ),
-        "host-counts",
-    )
+    size = F.when(_last(2).rlike(rf"^({'|'.join(SECOND_LABELS)})\.[a-z]{{2}}$"), 2).otherwise(1)
+    if suffixes is not None:
+        counts = stored(counts, "host-outcomes")
+        counts = counts.join(_suffix_sizes(counts.select("host"), suffixes), "host", "left")
+        size = F.coalesce("suffix_size", F.lit(1))
+    hosts = stored(counts.select("host", _last(size + 1).alias("domain"), _last(size).alias("suffix"), "n", "x"), "host-counts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("x").alias("x")).first()
     overall = ((total.x or 0) + 0.5) / ((total.n or 0) + 1)
     suffixes = _shrunk(_summed(hosts, "suffix").withColumn("prior", F.lit(overall)))
@@ -104,6 +102,27 @@ def _reputation(pages: DataFrame) -> DataFrame:
     )
 
 
+def _last(n: Column | int) -> Column:
+    """The last ``n`` labels of the host, without its port."""
+    labels = F.split(F.regexp_replace("host", r":\d*$", ""), r"\.")
+    n = F.lit(n) if isinstance(n, int) else n
+    return F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+
+
+def _suffix_sizes(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``host, suffix_size``: labels of the longest suffix rule that fits; exceptions (``!``) come first."""
+    n = F.col("n")
+    labels = F.least(F.size(F.split("host", r"\.")), F.lit(MOST_SUFFIX_LABELS))
+    ends = hosts.select("host", F.explode(F.sequence(F.lit(1), labels)).alias("n"))
+    rules = F.array(
+        F.struct(_last(n).alias("suffix"), n.alias("size"), F.lit(False).alias("exception")),
+        F.struct(F.concat(F.lit("*."), _last(n - 1)).alias("suffix"), n.alias("size"), F.lit(False).alias("exception")),
+        F.struct(F.concat(F.lit("!"), _last(n)).alias("suffix"), (n - 1).alias("size"), F.lit(True).alias("exception")),
+    )
+    fitting = ends.select("host", F.inline(rules)).join(suffixes.select("suffix").distinct(), "suffix")
+    return fitting.groupBy("host").agg(F.max(F.struct("exception", "size"))["size"].alias("suffix_size"))
+
+
 def _summed(hosts: DataFrame, *keys: str) -> DataFrame:
     return hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("x").alias("x"))
 

@@ -45,6 +45,21 @@ def test_rules_and_reputation(spark):
     assert judge_urls(frame.limit(0), labelled).count() == 0
 
 
+def test_registered_domains(spark):
+    ends = ("com.mx", "co.kr", "gov.uk", "b.ck", "github.io")
+    urls = [f"http://h{k % 10}.bad.{end}/{k}" for end in ends for k in range(100)] + [f"http://h{k % 10}.good.{end}/{k}" for end in ends for k in range(100)]
+    urls += [f"http://new.{name}.{end}/" for end in ends for name in ("bad", "good")] + ["http://a.www.ck/", "http://com.mx/", "http://x.good.com.mx:80/"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = spark.createDataFrame([(k, k < 500) for k in range(1000)], "page_id long, bad boolean")
+    listed = spark.createDataFrame([(s,) for s in ("com.mx", "co.kr", "gov.uk", "*.ck", "!www.ck", "io", "github.io", "uk")], "suffix string")
+    for suffixes, known in ((None, 3), (listed, 5)):
+        found = {r.page_id: r.bad_share for r in judge_urls(frame, outcomes, suffixes=suffixes).collect()}
+        assert len(found) == len(urls)
+        for k in range(known):
+            assert found[1000 + 2 * k] > 0.8 > 0.2 > found[1001 + 2 * k]
+        assert found[1012] < 0.2
+
+
 def test_pages_take_their_documents_labels(spark, tmp_path):
     ends = ("", "/", ".html", "?page=2", "#top")
     urls = [f"http://{'spam' if k % 2 else 'fine'}.org/en/{1000 + k}{ends[k % 5]}" for k in range(200)]
