@@ -28,16 +28,20 @@ LEVEL = 5  # zstandard's effort
 
 def language_samples(labelled: DataFrame, snippets: int = 256, length: int = 400) -> dict[str, bytes]:
     """Raw dictionary content per ``lang``: up to ``snippets`` excerpts of ``length``
-    characters, one from each of as many hash classes of the texts.
+    characters, one from each of as many hash classes of the texts. Where an excerpt
+    begins follows from the text's hash and length, so that shared openings such as
+    headers and licences do not fill the dictionaries.
 
     Rows with null ``lang`` or ``text`` are ignored. Every row can be drawn, the
     result is bounded by languages * snippets * length.
     """
     order = F.xxhash64("text")
+    places = F.greatest(F.length("text") - length + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64(order), places) + 1).cast("int")
     drawn = (
         labelled.where("lang is not null and text is not null")
         .groupBy("lang", F.pmod(order, F.lit(snippets)).alias("part"))
-        .agg(F.min_by(F.lower(F.substring("text", 1, length)), order).alias("excerpt"))
+        .agg(F.min_by(F.lower(F.substring("text", start, F.lit(length))), order).alias("excerpt"))
     )
     samples: dict[str, list[str]] = {}
     for row in sorted(drawn.collect()):

@@ -27,6 +27,15 @@ def test_language(spark, prose):
     assert language_samples(docs.limit(0)) == {} and with_language(odd.limit(0), samples).count() == 0
 
 
+def test_language_of_texts_with_one_opening(spark, prose):
+    opening = prose(1000, 150)
+    rows = [(f"{opening} {prose(k, 400, OTHER) if k % 2 else prose(k, 400)}", "aa" if k % 2 == 0 else "xx") for k in range(100)]
+    samples = language_samples(spark.createDataFrame(rows, "text string, lang string"))
+    bodies = spark.createDataFrame([(prose(k, 40, OTHER),) for k in range(200, 220)], "text string")
+    assert {(r.language.lang, r.language.rejected) for r in with_language(bodies, samples).collect()} == {("xx", False)}
+    assert max(map(len, samples.values())) <= 256 * 401
+
+
 def test_quality(spark, prose):
     rows = [(k, prose(k, 60) if k % 3 else prose(k, 60).replace(" ", "## ")) for k in range(900)] + [(2000, None), (2001, ""), (None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
