@@ -15,6 +15,7 @@ from tablewright.llm.main_text import with_main_text
 from tablewright.llm.mixing import mixing_plan
 from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.quality import quality_scores
+from tablewright.llm.secret_spans import with_secrets
 from tablewright.sources.tables import read_table
 
 MIN_QUALITY = 0.3
@@ -119,3 +120,22 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a byte model and a word model; a fifth is held out from learning."""
     return text_scores(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: how many of each well-known form, and the places of all."""
+    found = with_secrets(read_table(spark, folder, "documents"))
+    well_known = F.filter("spans", lambda s: s["kind"] != "literal")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(places(well_known).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
