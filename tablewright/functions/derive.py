@@ -30,6 +30,7 @@ OTHER_DECK_CODE = "0"
 # Strict month/day/year text: one or two digits, one or two digits, four digits.
 MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = " \t\n\x0b\f\r"
@@ -52,6 +53,26 @@ def date_from_mdy(text: Column) -> Column:
     return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def date_from_text(text: Column) -> Column:
+    """Parse M/d/yyyy or yyyy-MM-dd text, perhaps between white space; anything else (or an invalid day) is null."""
+    bare = strip_ws(text)
+    iso = F.when(bare.rlike(ISO_PATTERN), F.try_to_date(bare, "yyyy-MM-dd"))
+    return F.coalesce(date_from_mdy(bare), iso)
+
+
+def date_from_number(yyyymmdd: Column) -> Column:
+    """The date of a number like 20240131; null for impossible dates."""
+    digits = F.lpad(yyyymmdd.cast("string"), 8, "0")
+    return F.when(yyyymmdd.between(101, 99991231), F.try_to_date(digits, "yyyyMMdd"))
+
+
+def seconds_from_number(hhmmss: Column) -> Column:
+    """Seconds since midnight of a number like 905 (00:09:05); null for impossible times."""
+    hours, minutes, seconds = F.floor(hhmmss / 10000), F.floor(hhmmss / 100) % 100, hhmmss % 100
+    possible = hhmmss.between(0, 235959) & (minutes < 60) & (seconds < 60)
+    return F.when(possible, hours * 3600 + minutes * 60 + seconds)
+
+
 def month_from_mdy(text: Column) -> Column:
     """Month number 1-12 of exact M/d/yyyy text, else null."""
     return F.month(date_from_mdy(text))

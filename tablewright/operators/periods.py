@@ -1,7 +1,9 @@
-"""Per-entity calendar rollups: daily maxima, monthly totals and peak months."""
+"""Per-entity calendar rollups: daily maxima, monthly totals, peak months and gap-free days."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,3 +34,13 @@ def peak_rows(totals: DataFrame, entity: str, value: str) -> DataFrame:
     """
     best = F.max(value).over(Window.partitionBy(entity))
     return totals.withColumn("_best", best).where(F.col(value) == F.col("_best")).drop("_best")
+
+
+def without_gaps(df: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
+    """One row per key and calendar day from the key's first to its last one; days added have null ``values``.
+
+    ``df`` has one row per key and day. Each row is followed by the missing days up to the next one."""
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    rows = df.select(key, F.col(day).alias("_from"), F.coalesce(F.date_sub(following, 1), day).alias("_to"), *values)
+    days = rows.select("*", F.explode(F.sequence("_from", "_to")).alias(day))
+    return days.select(key, day, *[F.when(F.col(day) == F.col("_from"), F.col(v)).alias(v) for v in values])

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions import derive
 from tablewright.functions.derive import strip_ws
-from tablewright.operators import outliers, profiling, quantiles
+from tablewright.operators import history, outliers, profiling, quantiles
 from tablewright.operators.cleaning import filter_range
 from tablewright.sources.tables import read_table
 
@@ -119,6 +120,38 @@ def large_amount_filter(spark: SparkSession, folder: str, lo: float = 10_000.0,
     return filter_range(transactions(spark, folder), "Amount", lo, hi)
 
 
+DAY = 86_400  # seconds
+
+
+def customer_behaviour_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction with its customer's earlier behaviour: seconds since the previous transaction,
+    transactions within 24 hours, amount within 7 days and the usual amount.
+
+    Transactions of one customer at the same moment share their values, so histories
+    are built from one row per customer and second, in weekly slices."""
+    df = transactions(spark, folder).select("TID", "CustomerID", "Date", "Time", "Amount").dropDuplicates(["TID"])
+    days = F.datediff(derive.date_from_number(F.col("Date")), F.lit("1970-01-01").cast("date"))
+    moment = days.cast("long") * DAY + derive.seconds_from_number(F.col("Time"))
+    moved = df.select("TID", "CustomerID", moment.alias("moment"), F.nanvl("Amount", F.lit(None)).alias("amount")).where("moment is not null")
+    moments = moved.groupBy("CustomerID", "moment").agg(
+        F.count("*").alias("n"), F.sum("amount").alias("amount"), F.count("amount").alias("amounts")
+    )
+    recent = history.trailing_totals(moments, "CustomerID", "moment", DAY, {"count_24h": "n"})
+    recent = history.trailing_totals(recent, "CustomerID", "moment", 7 * DAY, {"amount_7d": "amount"})
+    past = {"past_amount": "amount", "past_amounts": "amounts"}
+    features = history.earlier_totals(recent, "CustomerID", "moment", 7 * DAY, past, latest="previous").select(
+        "CustomerID",
+        "moment",
+        (F.col("moment") - F.col("previous")).alias("seconds_since_previous"),
+        F.coalesce("count_24h", F.lit(0)).alias("count_24h"),
+        F.coalesce("amount_7d", F.lit(0.0)).alias("amount_7d"),
+        F.try_divide("past_amount", "past_amounts").alias("usual_amount"),
+    )
+    return moved.select("TID", "CustomerID", "moment").join(features, ["CustomerID", "moment"]).select(
+        "TID", "CustomerID", "seconds_since_previous", "count_24h", "amount_7d", "usual_amount"
+    )
+
+
 # DuckDB statements of the exact jobs above, over the raw tables as views.
 AMOUNT_SIGMA_OUTLIERS_SQL = """
 WITH st AS (SELECT avg(Amount) AS m, stddev_samp(Amount) AS s FROM card_transactions),
@@ -194,3 +227,16 @@ SELECT lower(regexp_replace(Type, '^\\s+|\\s+$', '', 'g')) AS type_key, count(*)
        count_if(is_fraud = 1) AS frauds, count_if(is_fraud = 1) / count(*) AS fraud_share
 FROM t GROUP BY type_key
 """
+
+CUSTOMER_BEHAVIOUR_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (TID) TID, CustomerID, CASE WHEN NOT isnan(Amount) THEN Amount END AS amount,
+                  epoch(try_strptime(lpad(Date::VARCHAR, 8, '0') || lpad(Time::VARCHAR, 6, '0'), '%Y%m%d%H%M%S'))::BIGINT AS moment
+           FROM card_transactions)
+SELECT TID, CustomerID, moment - max(moment) OVER past AS seconds_since_previous,
+       count(*) OVER (PARTITION BY CustomerID ORDER BY moment RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING) AS count_24h,
+       coalesce(sum(amount) OVER (PARTITION BY CustomerID ORDER BY moment RANGE BETWEEN 604800 PRECEDING AND 1 PRECEDING), 0)
+         AS amount_7d,
+       avg(amount) OVER past AS usual_amount
+FROM t WHERE moment IS NOT NULL
+WINDOW past AS (PARTITION BY CustomerID ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

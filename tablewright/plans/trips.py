@@ -1,9 +1,9 @@
-"""Dispatch-base trip reports: keys, month numbers, daily maxima, monthly totals
-and each base's peak month."""
+"""Dispatch-base trip reports: keys, month numbers, daily maxima, monthly totals,
+each base's peak month and gap-free daily series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import derive
@@ -58,6 +58,25 @@ def trip_peak_month_per_base(spark: SparkSession, folder: str) -> DataFrame:
     return peak_month_study(spark, folder)["peak"]
 
 
+def trip_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete daily series per base, from its first to its last report: the day's trips (the largest
+    report; null without one), their mean over seven days and the change on seven days earlier.
+
+    A base has one row a day at most when it is windowed, so no base is too large for a task."""
+    day = derive.date_from_text(F.col("date")).alias("day")
+    reports = trips(spark, folder).select(BASE, day, "trips").where("day is not null and trips is not null")
+    reported = periods.daily_max(reports, BASE, "day", "trips", "trips")
+    series = periods.without_gaps(reported, BASE, "day", ["trips"])
+    by_day = Window.partitionBy(BASE).orderBy("day")
+    return series.select(
+        BASE,
+        "day",
+        "trips",
+        F.avg("trips").over(by_day.rowsBetween(-6, 0)).alias("week_mean"),
+        (F.col("trips") - F.lag("trips", 7).over(by_day)).alias("week_change"),
+    )
+
+
 # DuckDB statements of the jobs above, over the raw tables as views.
 _MONTH = (
     "CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
@@ -88,3 +107,14 @@ WITH t AS ({MONTHLY_TRIP_TOTALS_SQL})
 SELECT dispatching_base_number, month, total_trips FROM t
 QUALIFY total_trips = max(total_trips) OVER (PARTITION BY dispatching_base_number)
 """
+
+TRIP_DAILY_DEMAND_SQL = r"""
+WITH t AS (SELECT dispatching_base_number AS base, trim(date, E' \t\n\v\f\r') AS date, trips FROM trip_counts),
+d AS (SELECT base, trips, CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(date, '%m/%d/%Y')
+                               WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END::DATE AS day FROM t),
+m AS (SELECT base, day, max(trips) AS trips FROM d WHERE day IS NOT NULL AND trips IS NOT NULL GROUP BY base, day),
+c AS (SELECT base, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM m GROUP BY base)
+SELECT c.base AS dispatching_base_number, c.day, m.trips, avg(m.trips) OVER (w ROWS 6 PRECEDING) AS week_mean,
+       m.trips - lag(m.trips, 7) OVER w AS week_change
+FROM c LEFT JOIN m ON m.base = c.base AND m.day = c.day WINDOW w AS (PARTITION BY c.base ORDER BY c.day)
+"""

@@ -40,3 +40,16 @@ def assert_same(df, con, sql: str):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(want)
     assert canonical(got) == canonical(want)
+
+
+def assert_close(df, con, sql: str):
+    """As assert_same for results whose first column is a key; numbers may differ by rounding."""
+    cur = con.execute(sql)
+    want = {r[0]: r for r in cur.fetchall()}
+    assert df.columns == [d[0] for d in cur.description]
+    rows = df.collect()
+    got = {r[0]: tuple(r) for r in rows}
+    assert len(rows) == len(got) and got.keys() == want.keys()
+    for key, row in got.items():
+        for a, b in zip(row, want[key], strict=True):
+            assert a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (row, want[key])
