@@ -59,6 +59,11 @@ def start_fraud_stream(
     return writer.start(output)
 
 
+def path_pattern(path: str) -> str:
+    """A pattern that only ``path`` fits: streams read patterns from single files and folders of parts alike."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -87,7 +92,7 @@ def fraud_stream_scoring(
     output = output or f"{work}/out"
     query = start_fraud_stream(
         spark,
-        f"{table[:-1]}[{table[-1]}]",  # as a pattern, the path may be one file or a folder of parts
+        path_pattern(table),
         schema,
         model_path or fraud_model_path(spark),
         output,
