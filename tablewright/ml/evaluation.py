@@ -110,6 +110,56 @@ def curve_areas(pred: DataFrame, score: Column | str, label: str = "label") -> D
     return c.agg(_roc_area(c).alias("roc_auc"), _pr_area().alias("pr_auc"))
 
 
+def _positives_above(rank: Column) -> Column:
+    """Positives among the ``rank`` highest-scoring rows, from score counts. Of equal scores, negatives come first."""
+    first = F.col("cum_pos") + F.col("cum_neg") - F.col("pos")
+    return F.sum(F.greatest(F.least(F.col("pos"), rank - first), F.lit(0)))
+
+
+def ranking_report(pred: DataFrame, score: Column | str, label: str = "label", top: int = 100) -> DataFrame:
+    """Rows, positives, exact ROC area, and positives among the highest-scoring one in ``top`` rows (rounded up)."""
+    c = score_counts(pred, score, label)
+    total = F.col("P") + F.col("N")
+    return c.agg(
+        F.coalesce(F.first(total), F.lit(0)).alias("rows"),
+        F.coalesce(F.first("P"), F.lit(0)).alias("positives"),
+        _roc_area(c).alias("roc_auc"),
+        F.coalesce(_positives_above(F.floor((total + top - 1) / top)), F.lit(0)).alias("top_positives"),
+    )
+
+
+def gains(pred: DataFrame, score: Column | str, label: str = "label", groups: int = 10) -> DataFrame:
+    """Rows cut into equal groups by descending score: ``part`` (from 1), ``rows``, ``positives``,
+    ``captured`` (share of all positives up to this group) and ``lift`` (share of positives over that of all rows).
+
+    Sizes differ by one row at most, larger groups first. Groups are exact, also where equal
+    scores are cut apart, and come from the counts per score: no task sorts the rows."""
+    total = F.col("P") + F.col("N")
+    ends = [F.floor(total / groups) * k + F.least(total % groups, F.lit(k)) for k in range(groups + 1)]
+    at_ends = F.array(*[F.struct(F.first(end).alias("rank"), _positives_above(end).alias("found")) for end in ends])
+    summary = score_counts(pred, score, label).agg(at_ends.alias("ends"), F.first("P").alias("P"), F.first(total).alias("n"))
+    part = F.explode(F.sequence(F.lit(1), F.lit(groups))).alias("part")
+    each = summary.where("n > 0").select("P", "n", part, "ends")
+    above, below = F.get("ends", F.col("part") - 1), F.get("ends", F.col("part"))
+    counted = each.select("part", "P", "n", (below["rank"] - above["rank"]).alias("rows"), (below["found"] - above["found"]).alias("positives"), below["found"].alias("found"))
+    return counted.select(
+        "part",
+        "rows",
+        "positives",
+        F.try_divide("found", "P").alias("captured"),
+        F.try_divide(F.try_divide("positives", "rows"), F.try_divide("P", "n")).alias("lift"),
+    )
+
+
+def regression_errors(pred: DataFrame, truth: str, prediction: str = "prediction") -> DataFrame:
+    """Rows, root of the mean squared error, mean absolute error and share of explained variance, in one pass."""
+    error = F.col(truth) - F.col(prediction)
+    unexplained = F.try_divide(F.avg(error * error), F.var_pop(truth))
+    return pred.agg(
+        F.count("*").alias("rows"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"), (1 - unexplained).alias("r2")
+    )
+
+
 def best_threshold(pred: DataFrame, score: Column | str, label: str = "label") -> DataFrame:
     """The score threshold (predict 1 at or above) with the highest F1; ties go to the higher threshold."""
     c = score_counts(pred, score, label)

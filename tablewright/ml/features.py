@@ -74,15 +74,18 @@ def label_indexer(column: str, order: Sequence[str], output: str = "label") -> S
     return StringIndexerModel.from_labels(list(order), inputCol=column, outputCol=output, handleInvalid="error")
 
 
-def dummy_columns(df: DataFrame, vocabularies: Mapping[str, Sequence[str]], keep: Sequence[str] = ()) -> DataFrame:
+def dummy_columns(
+    df: DataFrame, vocabularies: Mapping[str, Sequence[str]], keep: Sequence[str] = (), unknown: str = "error"
+) -> DataFrame:
     """One 0.0/1.0 column ``<col>_<i>`` per vocabulary entry, in one projection.
 
-    A value outside its vocabulary fails the job with an error naming it.
+    A value outside its vocabulary (or null) fails the job with an error naming
+    it, or with ``unknown="zeros"`` leaves all dummies of its column at 0.
     """
     cols = [F.col(k) for k in keep]
     for name, vocab in vocabularies.items():
         c = F.col(f"`{name}`")
-        known = F.coalesce(c.isin(list(vocab)), F.lit(False))
+        known = F.lit(True) if unknown == "zeros" else F.coalesce(c.isin(list(vocab)), F.lit(False))
         error = F.raise_error(F.concat(F.lit(f"{name}: value outside the vocabulary: "), F.coalesce(c, F.lit("NULL"))))
         for i, v in enumerate(vocab):
             # The check sits in every dummy, so pruning unused dummies cannot drop it.

@@ -20,12 +20,14 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml import evaluation
+from tablewright.session import fresh_folder
 
 SEED = 1
 
@@ -88,6 +90,17 @@ def coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def column_importances(spark: SparkSession, model: PipelineModel, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """``column, importance`` of a tree model fitted by :func:`classify_table`: the share of each source
+    column in the impurity reduction, summed over the features that were made from it."""
+    (encoder,) = [s for s in model.stages if isinstance(s, OneHotEncoderModel)]
+    values = model.stages[-1].featureImportances.toArray()
+    sizes = [1] * len(numeric) + [int(n) for n in encoder.categorySizes]
+    ends = [sum(sizes[: k + 1]) for k in range(len(sizes))]
+    rows = [(c, float(values[end - size : end].sum())) for c, size, end in zip([*numeric, *categorical], sizes, ends, strict=True)]
+    return spark.createDataFrame(rows, "column string, importance double")
+
+
 def objective_history(spark: SparkSession, model) -> DataFrame:
     """Training loss per recorded iteration, numbered from 0."""
     hist = list(model.summary.objectiveHistory)
@@ -140,6 +153,19 @@ def save_model(model, path: str, overwrite: bool = False) -> str:
     return path
 
 
+def target_folder(spark: SparkSession, setting: str, purpose: str) -> str:
+    """Where to save a model: the folder that a session setting names, else a fresh shared one."""
+    return spark.conf.get(setting, None) or fresh_folder(spark, purpose)
+
+
+def saved_folder(spark: SparkSession, setting: str) -> str:
+    """The folder of a saved model that a session setting names."""
+    path = spark.conf.get(setting, None)
+    if not path:
+        raise ValueError(f"pass the folder of a saved model, or name it in {setting}")
+    return path
+
+
 def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 

@@ -11,16 +11,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.profiling import q
 
 
-def _pair_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], stat) -> DataFrame:
+def _number(column: str, nulls: str = "skip") -> Column:
+    """The column as a double; NaN counts as null, and null as 0 if ``nulls`` is "zero"."""
+    value = F.nanvl(q(column).cast("double"), F.lit(None).cast("double"))
+    return F.coalesce(value, F.lit(0.0)) if nulls == "zero" else value
+
+
+def _pair_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], stat, nulls: str = "skip") -> DataFrame:
     structs = []
     for a, b in pairs:
-        x, y = q(a).cast("double"), q(b).cast("double")
+        x, y = _number(a, nulls), _number(b, nulls)
         both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
         structs.append(
             F.struct(
@@ -33,22 +39,51 @@ def _pair_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], stat) -> DataFra
     return df.agg(F.array(*structs).alias("r")).select(F.inline("r"))
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson correlation per pair over rows where both are present.
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], nulls: str = "skip") -> DataFrame:
+    """Pearson correlation per pair over rows where both are present, or with
+    ``nulls="zero"`` over all rows, nulls counting as 0.
 
     Null when fewer than two rows remain or either side is constant; built from
     ``regr_sxy / sqrt(regr_sxx * regr_syy)`` so a zero variance gives null
     rather than an ANSI division error.
     """
-    def stat(x, y):
-        return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("correlation")
+    return _pair_rows(df, pairs, lambda x, y: _correlation(x, y).alias("correlation"), nulls)
+
+
+def _correlation(x: Column, y: Column) -> Column:
+    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
-    return _pair_rows(df, pairs, stat)
 
+def covariances(df: DataFrame, pairs: Sequence[tuple[str, str]], nulls: str = "skip") -> DataFrame:
+    """Sample covariance per pair over rows where both are present (null when n < 2), or with
+    ``nulls="zero"`` over all rows, nulls counting as 0."""
+    return _pair_rows(df, pairs, lambda x, y: F.covar_samp(x, y).alias("covariance"), nulls)
 
-def covariances(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Sample covariance per pair over rows where both are present; null when n < 2."""
-    return _pair_rows(df, pairs, lambda x, y: F.covar_samp(x, y).alias("covariance"))
+
+def gap_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair the rows where either value is missing, and the Pearson correlation when these are
+    skipped, filled with 0 or filled with the column's mean; null where it is undefined.
+
+    All come from one aggregate. Filled means add nothing to a column's squared deviations, and
+    the products of deviations only need shifting from the means of complete pairs to those of the columns."""
+    structs = []
+    for a, b in pairs:
+        x, y = _number(a), _number(b)
+        both = F.regr_count(y, x)
+        shift = both * (F.regr_avgx(y, x) - F.avg(x)) * (F.regr_avgy(y, x) - F.avg(y))
+        deviations = F.sqrt(F.var_pop(x) * F.count(x) * F.var_pop(y) * F.count(y))
+        structs.append(
+            F.struct(
+                F.lit(a).alias("col_a"),
+                F.lit(b).alias("col_b"),
+                (F.count("*") - both).alias("incomplete"),
+                _correlation(x, y).alias("skipped"),
+                _correlation(_number(a, "zero"), _number(b, "zero")).alias("zero_filled"),
+                # Without any complete pair, all products of deviations are 0.
+                F.try_divide(F.coalesce(F.regr_sxy(y, x) + shift, F.lit(0.0)), deviations).alias("mean_filled"),
+            )
+        )
+    return df.agg(F.array(*structs).alias("r")).select(F.inline("r"))
 
 
 def crosstab(df: DataFrame, a: str, b: str, values: Sequence[str] | None = None) -> DataFrame:

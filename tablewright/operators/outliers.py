@@ -20,7 +20,8 @@ MAD_SCALE = 1.4826  # makes the MAD a consistent estimator of the normal deviati
 
 
 def mean_and_sd(df: DataFrame, col: str) -> tuple[float | None, float | None]:
-    x = F.col(col).cast("double")
+    """Mean and sample deviation of the numbers in ``col``; NaN counts as missing."""
+    x = F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
     row = df.agg(F.avg(x).alias("m"), F.stddev_samp(x).alias("s")).first()
     return row["m"], row["s"]
 
@@ -36,7 +37,7 @@ def sigma_outliers(df: DataFrame, col: str, keep: Sequence[str], ks: Sequence[in
     if m is None or s is None:
         return df.select(*keep, x.alias(col), F.lit(None).cast("int").alias("k"), F.lit(None).cast("string").alias("side")).limit(0)
     widest = min(ks)
-    flagged = df.where((x > F.lit(m + widest * s)) | (x < F.lit(m - widest * s)))
+    flagged = df.where(((x > F.lit(m + widest * s)) | (x < F.lit(m - widest * s))) & ~F.isnan(x))
     per_k = flagged.select(*keep, x.alias(col), F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
     upper = F.lit(m) + F.col("k") * F.lit(s)
     lower = F.lit(m) - F.col("k") * F.lit(s)
@@ -50,7 +51,7 @@ def zscore_outliers(df: DataFrame, col: str, keep: Sequence[str], k: float = 3.0
     x = F.col(col).cast("double")
     z = (x - F.lit(m)) / F.lit(s) if m is not None and s else F.lit(None).cast("double")
     scored = df.select(*keep, x.alias(col), z.alias("z"))
-    return scored.where(F.abs("z") > F.lit(k)).select(
+    return scored.where((F.abs("z") > F.lit(k)) & ~F.isnan("z")).select(
         *keep, col, "z", F.when(F.col("z") > 0, F.lit("upper")).otherwise(F.lit("lower")).alias("side")
     )
 
@@ -113,7 +114,7 @@ def outlier_report(df: DataFrame, col: str, bounds: dict[str, tuple[float | None
     empty tails still get a row with n = 0.
     """
     bounds = bounds or outlier_bounds(df, col)
-    x = F.col(col).cast("double")
+    x = F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
     structs = []
     for method, (lower, upper) in bounds.items():
         for side in ("upper", "lower"):

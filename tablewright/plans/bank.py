@@ -78,6 +78,38 @@ def term_deposit_study(spark: SparkSession, folder: str, seed: int = 42) -> dict
     }
 
 
+#: Session setting that names the folder of the term-deposit model: training saves to it, ranking loads from it.
+MODEL_SETTING = "spark.tablewright.termDepositModel"
+
+
+def ranked_calls(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """``features, label, train`` of every call. Categories outside their vocabulary have no dummy.
+
+    A seeded hash of the whole row draws 80% of the calls for training, so any later
+    job finds the same ones, and repeated calls stay on one side."""
+    conformed = conform_bank_calls(spark, folder)
+    train = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in conformed.columns]), F.lit(10)) < 8
+    dummies = dummy_columns(conformed.withColumn("train", train), VOCABULARIES, keep=[*NUMBERS, "y", "train"], unknown="zeros")
+    slots = NUMBERS + [f"{c}_{i}" for c, v in VOCABULARIES.items() for i in range(len(v))]
+    label = F.when(F.col("y") == "yes", 1.0).otherwise(0.0)
+    return dummies.select(array_to_vector(F.array(*slots)).alias("features"), label.alias("label"), "train")
+
+
+def term_deposit_training(spark: SparkSession, folder: str, path: str | None = None) -> str:
+    """Train the no-intercept term-deposit model and save it to ``path``, else where MODEL_SETTING says,
+    else to a fresh shared folder. Returns the folder."""
+    model = models.pipeline(models.logistic_no_intercept()).fit(ranked_calls(spark, folder).where("train"))
+    return models.save_model(model, path or models.target_folder(spark, MODEL_SETTING, "term-deposit-model"))
+
+
+def term_deposit_gains(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Held-out calls ranked by a saved model: how many subscribers each tenth of them captures."""
+    model = models.load_pipeline(model_path or models.saved_folder(spark, MODEL_SETTING))
+    scored = model.transform(ranked_calls(spark, folder).where("not train"))
+    found = evaluation.gains(scored, evaluation.positive_probability("probability"))
+    return found.select(F.col("part").alias("tenth"), F.col("rows").alias("calls"), F.col("positives").alias("subscribers"), "captured", "lift")
+
+
 def term_deposit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train rows, test rows, accuracy and ROC area of the no-intercept term-deposit model."""
     return term_deposit_study(spark, folder)["result"]

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml import features, models
+from tablewright.ml import evaluation, features, models
 from tablewright.operators import profiling
 from tablewright.sources.tables import read_table
 
@@ -69,6 +69,18 @@ def credit_risk_classify_table(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(df.where(F.col("split") == "test")).select("applicant_id", "prediction")
 
 
+def credit_risk_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each applicant column drives a random forest of credit risk, and how well the forest ranks unseen applicants."""
+    filled = applicants(spark, folder).fillna("(none)", TEXT_COLUMNS)
+    label = F.when(F.col("Risk") == "bad", 1.0).otherwise(0.0)
+    df = features.with_keyed_split(filled, "applicant_id", SEED).withColumn("label", label)
+    model = models.classify_table(df.where("split = 'train'"), TEXT_COLUMNS, NUMBERS, models.random_forest().setNumTrees(100))
+    test = model.transform(df.where("split = 'test'"))
+    report = evaluation.ranking_report(test, evaluation.positive_probability("probability"))
+    importance = models.column_importances(spark, model, NUMBERS, TEXT_COLUMNS)
+    return importance.crossJoin(F.broadcast(report.select(F.col("rows").alias("test_rows"), "roc_auc")))  # one row
+
+
 # DuckDB statements of the exact jobs above, over the raw tables as views.
 def _frequency_index_sql(c: str) -> str:
     return (

@@ -7,12 +7,15 @@ transaction are identical, so each TID is scored once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.derive import date_from_number
 from tablewright.ml import features, models
-from tablewright.ml.evaluation import positive_probability
+from tablewright.ml.evaluation import positive_probability, ranking_report
 from tablewright.session import fresh_folder
 from tablewright.sources.tables import read_table
 
@@ -52,10 +55,7 @@ def fraud_model_training(spark: SparkSession, folder: str, path: str | None = No
 
 def fraud_model_path(spark: SparkSession) -> str:
     """The folder that MODEL_SETTING names."""
-    path = spark.conf.get(MODEL_SETTING, None)
-    if not path:
-        raise ValueError(f"pass the folder of a saved fraud model, or name it in {MODEL_SETTING}")
-    return path
+    return models.saved_folder(spark, MODEL_SETTING)
 
 
 def scorable(df: DataFrame) -> DataFrame:
@@ -97,3 +97,29 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     handoff = fresh_folder(spark, "reloaded-scores")
     after.write.parquet(handoff)
     return before.join(spark.read.parquet(handoff), "TID").select("TID", "p_before", "p_after", "prediction_before", "prediction_after")
+
+
+def fraud_model_backtest(spark: SparkSession, folder: str, parallelism: int = 4) -> DataFrame:
+    """For each quarter but the first: how well a model trained on all earlier quarters ranks its
+    frauds (ROC area), and the frauds among its highest-scoring 1% of transactions."""
+    amount = F.nanvl("Amount", F.lit(None).cast("double")).alias("Amount")
+    day = date_from_number(F.col("Date"))
+    rows = read_table(spark, folder, "card_transactions").select(
+        "TID", (F.year(day) * 10 + F.quarter(day)).alias("quarter"), amount, "Distance_from_primary_loc", F.col("is_fraud").cast("double").alias("label")
+    )
+    path = fresh_folder(spark, "backtest-rows")  # every quarter is read several times, by itself
+    rows.dropna().dropDuplicates(["TID"]).write.partitionBy("quarter").parquet(path)
+    rows = spark.read.schema("Amount double, Distance_from_primary_loc double, label double, quarter int").parquet(path)
+    quarters = sorted(r.quarter for r in rows.select("quarter").distinct().collect())
+
+    def test(quarter: int) -> tuple:
+        past, present = rows.where(F.col("quarter") < quarter), rows.where(F.col("quarter") == quarter)
+        seen = past.agg(F.count("*").alias("rows"), F.count_distinct("label").alias("classes")).first()
+        scored = fraud_pipeline().fit(past).transform(present).select("label", positive_probability("probability").alias("score"))
+        report = ranking_report(scored, "score", top=100).first()
+        area = report.roc_auc if seen.classes == 2 else None
+        return quarter, seen.rows, report.rows, report.positives, area, report.top_positives
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(test, quarters[1:]))
+    return spark.createDataFrame(results, "quarter int, train_rows long, test_rows long, frauds long, roc_auc double, top_frauds long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,33 @@ def loan_label_index(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("Loan_ID", "Loan_Status", features.label_from_order(F.col("Loan_Status"), LABEL_ORDER, "Loan_Status").alias("label"))
 
 
+AMOUNT_FEATURES = ["ApplicantIncome", "CoapplicantIncome", "Graduate", "Urban", "Semiurban"]
+
+
+def loan_amount_study(spark: SparkSession, folder: str) -> tuple[LinearRegressionModel, DataFrame]:
+    """Least squares of LoanAmount on income, education and area, fitted on the training loans, and all loans with its prediction."""
+    def indicator(column: str, value: str):
+        return F.coalesce((F.col(column) == value).cast("double"), F.lit(0.0)).alias(value)
+
+    rows = loans(spark, folder).where("LoanAmount is not null and not isnan(LoanAmount)")
+    numbers = rows.select(
+        "Loan_ID", "LoanAmount", "ApplicantIncome", "CoapplicantIncome",
+        indicator("Education", "Graduate"), indicator("Property_Area", "Urban"), indicator("Property_Area", "Semiurban"),
+    )
+    data = features.assembler(AMOUNT_FEATURES).transform(features.with_keyed_split(numbers, "Loan_ID", SEED))
+    model = LinearRegression(labelCol="LoanAmount", solver="normal").fit(data.where("split = 'train'"))
+    return model, model.transform(data)
+
+
+def loan_amount_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the least-squares model of the loan amount, and its errors on unseen loans."""
+    model, scored = loan_amount_study(spark, folder)
+    weights = models.coefficients(spark, model, AMOUNT_FEATURES).select(F.lit("coefficient").alias("part"), F.col("feature").alias("name"), F.col("coefficient").alias("value"))
+    errors = evaluation.regression_errors(scored.where("split = 'test'"), "LoanAmount")
+    measures = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in errors.columns])
+    return weights.unionByName(errors.select(F.inline(measures)).select(F.lit("test").alias("part"), "name", "value"))
+
+
 def vector_pipeline():
     """One-hot area and education (k + 1 slots each), then the five numbers first."""
     return models.pipeline(

@@ -13,6 +13,7 @@ from tablewright.sources.tables import read_table
 TABLE = "passengers"
 PORTS = ("S", "C", "Q")
 PAIRS = (("Age", "Fare"), ("SibSp", "Parch"), ("Pclass", "Fare"), ("Age", "Survived"), ("Fare", "Survived"))
+GAP_PAIRS = (("Survived", "Fare"), ("Survived", "Age"), ("Survived", "Pclass"), ("Age", "Fare"), ("Pclass", "Fare"))
 FARE_RANGE = (0.0, 513.0, 5)  # histogram span and bin count for fares
 
 
@@ -57,6 +58,11 @@ def passenger_covariances(spark: SparkSession, folder: str) -> DataFrame:
     return association.covariances(passengers(spark, folder), PAIRS)
 
 
+def gap_treatment_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations that guide the choice of features, with gaps skipped, filled with 0 and filled with means."""
+    return association.gap_correlations(passengers(spark, folder), GAP_PAIRS)
+
+
 def with_title(df: DataFrame) -> DataFrame:
     return df.withColumn("title", derive.extract_title(F.col("Name"), F.col("Sex")))
 
@@ -439,3 +445,12 @@ SURVIVAL_RATE_BY_CLASS_AND_SEX_SQL = f"""
 SELECT Pclass, {_STRIP.format('Sex')} AS sex, count(*) AS passengers, avg(Survived::DOUBLE) AS survival_rate
 FROM passengers GROUP BY ALL
 """
+
+GAP_TREATMENT_CORRELATIONS_SQL = "WITH m AS (SELECT *, " + ", ".join(
+    f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS {c}_" for c in ("Survived", "Fare", "Age", "Pclass")
+) + " FROM passengers) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER ({a}_ IS NULL OR {b}_ IS NULL) AS incomplete, corr({a}_, {b}_) AS skipped, "
+    f"corr(coalesce({a}_, 0), coalesce({b}_, 0)) AS zero_filled, corr(coalesce({a}_, (SELECT avg({a}_) FROM m)), "
+    f"coalesce({b}_, (SELECT avg({b}_) FROM m))) AS mean_filled FROM m"
+    for a, b in GAP_PAIRS
+)

@@ -34,6 +34,7 @@ JOBS = {
     "trip_composite_key": (trips.trip_composite_key, trips.TRIP_COMPOSITE_KEY_SQL),
     "trip_month_number": (trips.trip_month_number, trips.TRIP_MONTH_NUMBER_SQL),
     "trip_peak_month_per_base": (trips.trip_peak_month_per_base, trips.TRIP_PEAK_MONTH_PER_BASE_SQL),
+    "gap_treatment_correlations": (passengers.gap_treatment_correlations, passengers.GAP_TREATMENT_CORRELATIONS_SQL),
     "trip_daily_demand": (trips.trip_daily_demand, trips.TRIP_DAILY_DEMAND_SQL),
     "top_customers_by_rows": (transactions.top_customers_by_rows, transactions.TOP_CUSTOMERS_BY_ROWS_SQL),
     "amount_sigma_outliers": (transactions.amount_sigma_outliers, transactions.AMOUNT_SIGMA_OUTLIERS_SQL),
