@@ -27,15 +27,18 @@ INLINE = frozenset(
 UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 SURROUNDINGS = frozenset("aside footer nav".split())
 # Words in class, id and role that name surroundings; those of DISCUSSION may outweigh the article they follow.
-DISCUSSION = frozenset("comment comments disqus replies".split())
+DISCUSSION = frozenset("comment comments disqus replies respond".split())
 UNWANTED_NAMES = DISCUSSION | frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer"
+    "ad ads adsbygoogle advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer"
     " gdpr masthead nav navbar navigation newsletter popup sidebar signup sponsor sponsored subscribe".split()
 )
 # Words that name surroundings or parts of an article, and words that add nothing to a name.
 UNCLEAR_NAMES = frozenset(
     "alert form header login menu modal notice promo related search share sharing social toolbar".split()
 )
+# Readers' comments, or a chapter of the article if it has a heading.
+TALK = frozenset(("discussion",))
+UNCLEAR = (UNCLEAR_NAMES, TALK)
 FILLERS = frozenset(
     "area bar block bottom box container inner item left link links list outer page post posts right section site slot"
     " top unit widget wrap wrapper".split()
@@ -77,6 +80,7 @@ class _Block(NamedTuple):
     at: int  # the innermost enclosing element
     text: str
     linked: int  # characters in links, outside headings
+    linked_title: int  # characters in links, in headings
 
 
 class _Blocks:
@@ -94,7 +98,7 @@ class _Blocks:
         self.unread = 0  # depth of the outermost element without readable text, 0 if none is open
         self.tags, self.parents = [""], [0]  # of the elements; the first is the page
         self.words: list[str] = []
-        self.linked = 0
+        self.linked = self.linked_title = 0
         self.blocks: list[_Block] = []
         self.doubts: dict[int, frozenset[str]] = {}
         self.read(html)
@@ -125,9 +129,9 @@ class _Blocks:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.words).split()):
-            self.blocks.append(_Block(self.current(), text, self.linked))
+            self.blocks.append(_Block(self.current(), text, self.linked, self.linked_title))
         self.words.clear()
-        self.linked = 0
+        self.linked = self.linked_title = 0
 
     def close_to(self, depth: int) -> None:
         if self.current() != (self.open[depth - 1][1] if depth else 0):
@@ -193,6 +197,8 @@ class _Blocks:
                 if parts & DISCUSSION:
                     return DISCUSSION
                 found = UNWANTED_NAMES
+            elif parts == TALK:
+                found = found or TALK
             elif parts & (UNWANTED_NAMES | UNCLEAR_NAMES) and tag not in INLINE:
                 found = found or UNCLEAR_NAMES
         return found
@@ -204,7 +210,9 @@ class _Blocks:
     def add_text(self, data: str) -> None:
         if not self.unread:
             self.words.append(data)
-            if self.depth["a"] and not any(self.depth[h] for h in HEADINGS):
+            if self.depth["a"] and any(self.depth[h] for h in HEADINGS):
+                self.linked_title += len(data.strip())
+            elif self.depth["a"]:
                 self.linked += len(data.strip())
 
 
@@ -260,7 +268,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     page = _Page(parser)
     holders = _holders(page, parser.blocks, parser.doubts)
     doubts = {n: kind for n, kind in parser.doubts.items() if n not in holders}
-    blocks = page.without(parser.blocks, {n for n, kind in doubts.items() if kind is not UNCLEAR_NAMES})
+    blocks = page.without(parser.blocks, {n for n, kind in doubts.items() if kind not in UNCLEAR} | _teasers(page, parser.blocks))
     if not blocks:
         return ""
     score = _path_scores(page, blocks)
@@ -275,6 +283,18 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n".join(b.text for b in _widened(page, blocks, inner, outer))
 
 
+def _teasers(page: _Page, blocks: list[_Block]) -> set[int]:
+    """The ``article`` elements whose titles are links to other pages, if they hold less than half of the text."""
+    if "article" not in page.tags:
+        return set()
+    in_title = page.inside({n for n, tag in enumerate(page.tags) if tag in HEADINGS})
+    titles = page.total(blocks, lambda b: len(b.text) if in_title[b.at] else 0)
+    linked = page.total(blocks, lambda b: b.linked_title)
+    found = {n for n, tag in enumerate(page.tags) if tag == "article" and titles[n] and 2 * linked[n] > titles[n]}
+    left = page.without(blocks, found)
+    return found if 2 * sum(len(b.text) for b in left) > sum(len(b.text) for b in blocks) else set()
+
+
 def _dropped_doubts(page: _Page, blocks: list[_Block], doubts: dict[int, frozenset[str]], score: dict[int, float], least: float) -> set[int]:
     """The doubtful elements that the path scores, links and headings don't speak for."""
     if not doubts:
@@ -285,8 +305,12 @@ def _dropped_doubts(page: _Page, blocks: list[_Block], doubts: dict[int, frozens
     scores = page.total(blocks, lambda b: score[page.path[b.at]] * len(b.text))
     return {
         n
-        for n in doubts
-        if size[n] and (2 * linked[n] > size[n] or not ((headings[n] and page.tags[n] != "form") or scores[n] >= least * size[n]))
+        for n, kind in doubts.items()
+        if size[n]
+        and (
+            2 * linked[n] > size[n]
+            or not ((headings[n] and page.tags[n] != "form") or (kind is not TALK and scores[n] >= least * size[n]))
+        )
     }
 
 
@@ -308,7 +332,7 @@ def _holders(page: _Page, blocks: list[_Block], doubts: dict[int, frozenset[str]
         most, title = 2 * size[number] > size[0], titles[number] > 0
         if kind is SURROUNDINGS:
             holds = most and title
-        elif kind is UNCLEAR_NAMES:
+        elif kind in UNCLEAR:
             holds = most or title
         else:
             holds = title or (most and not articles and not (kind is DISCUSSION and titles[0]))
@@ -341,7 +365,7 @@ def _article(page: _Page, content: list[_Block]) -> tuple[int, int]:
     shared = page.above(max(n for n, number in enumerate(held) if number == len(content)))
     if found := [n for n in shared if page.tags[n] in ("article", "main")]:
         return found[-1], found[0]
-    found = [n for n in shared if page.tags[n] in ("div", "section", "body")]
+    found = [n for n in shared if page.tags[n] in ("div", "section", "td", "body")]
     return (found[-1] if found else 0), 0
 
 

@@ -1,5 +1,7 @@
 """Article text of made-up pages."""
 
+import time
+
 from tablewright.llm.main_text import main_text, with_main_text
 
 AROUND = """<html><head><title>T</title><style>p{}</style></head><body><header><a href="/">Home</a></header>
@@ -41,6 +43,37 @@ def test_text_beside_the_paragraphs():
     assert main_text(AROUND % f"<main>{head}<article>{prose}</article></main>") == f"Title\nA short lead.\n{text}"
 
 
+def test_surroundings_inside_and_beside_the_article():
+    prose = "<h1>Title</h1>" + "<p>A sentence, and one more clause, to make this a paragraph of the article.</p>" * 3
+    text = "Title\n" + "\n".join(["A sentence, and one more clause, to make this a paragraph of the article."] * 3)
+    menu = '<a href="/1">News of the day</a><br><a href="/2">Sport and games</a>'
+    teaser = '<article><h2><a href="/b">Other story</a></h2><p>A teaser of it, short.</p></article>'
+    pages = [
+        f'<article>{prose}<div id="respond"><p>Leave a reply, if you like, below.</p></div></article>',
+        f'<article>{prose}<section class="discussion"><p>First! A winding reply.</p></section></article>',
+        f'<article>{prose}<div class="adsbygoogle">Buy this, now!</div></article>',
+        f"<div><div>{prose}</div><div><h3>Popular</h3><ul><li>{menu}</ul></div></div>",
+        f"<table><tr><td>{menu}</td><td>{prose}</td></tr></table>",
+        f"<main><article>{prose}</article>{teaser}</main>",
+        f"<main>{prose}{teaser}</main>",
+    ]
+    assert [main_text(f"<body>{page}</body>") for page in pages] == [text] * len(pages)
+    paper = f'<article>{prose}<section id="discussion"><h2>Discussion</h2><p>Brief.</p></section></article>'
+    assert main_text(paper) == f"{text}\nDiscussion\nBrief."
+    assert main_text(f"<body>{teaser * 3}</body>") == "\n".join(["Other story\nA teaser of it, short."] * 3)
+
+
+def test_malformed_pages_take_little_time():
+    """Tags, comments and quotes that never end, thousands of them, nested or in a row."""
+    start = time.process_time()
+    assert main_text("<div>x" * 100_000) == "\n".join("x" * 100_000)
+    assert len(main_text("<b>x" * 50_000 + "<hr>" * 50_000)) == 50_000
+    for odd in ("<!-- ", '<a b="', "<", "&", "<script>", "<span class=ad>x", "</x></b><i>", "<li><p>x"):
+        main_text("<p>text</p>" + odd * 50_000)
+    assert main_text("<p>text</p><!-- " * 50_000) == "text"
+    assert time.process_time() - start < 30
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "just text", 1), (4, "u", "<p>unclosed <i>markup", 1), (5, "u", "<nav>menu</nav>", 1)]
     pages += [(6, "u", "<p>" + "word " * 100_000, 1), (6, "u", "<br><", 1)]
