@@ -4,7 +4,7 @@ import pytest
 
 from tablewright.llm.hosts import judge_urls
 from tablewright.llm.licenses import license_matches
-from tablewright.llm.mixing import mixed_documents, mixing_plan, source_targets
+from tablewright.llm.mixing import mixed_documents, mixing_plan, with_targets
 from tablewright.llm.queries import page_url_verdicts
 
 
@@ -72,10 +72,59 @@ def test_pages_take_their_documents_labels(spark, tmp_path):
     assert {(r.host, r.verdict) for r in found} == {("spam.org", "block"), ("fine.org", "allow"), ("", "allow")}
 
 
-def test_targets():
-    assert source_targets({"a": 100, "b": 100, "c": 100}, (1, 2, 3), 3) == {"a": 50, "b": 100, "c": 150}
-    capped = source_targets({"a": 1000, "b": 10, "c": 10}, (1, 2, 3), 3)
-    assert capped == {"a": 960, "b": 30, "c": 30}
+def test_targets(spark):
+    def targets(sizes):
+        rows = [(name, size, float(k % 3 + 1)) for k, (name, size) in enumerate(sizes.items())]
+        shared = with_targets(spark.createDataFrame(rows, "source string, source_size long, weight double"), 3)
+        return {r.source: r.target for r in shared.collect()}
+
+    assert targets({"a": 100, "b": 100, "c": 100}) == {"a": 50, "b": 100, "c": 150}
+    assert targets({"a": 1000, "b": 10, "c": 10}) == {"a": 960, "b": 30, "c": 30}
+    assert targets({"a": 0, "b": 5}) == {"a": 0, "b": 5}
+
+
+def plain_mix(rows, order):
+    """Documents taken from queues by finish time, up to the total number of words."""
+    sizes = [len((text or "").split()) for _, text, _ in rows]
+    sources = sorted({s for _, _, s in rows}, key=lambda s: (s is None, s))
+    total = {s: sum(n for n, r in zip(sizes, rows, strict=True) if r[2] == s) for s in sources}
+    weight, target, full = {s: k % 3 + 1 for k, s in enumerate(sources)}, {}, {}
+    while len(full) < len(sources):
+        level = (sum(total.values()) - sum(full.values())) / sum(weight[s] for s in sources if s not in full)
+        target = full | {s: level * weight[s] for s in sources if s not in full}
+        more = {s: 3 * total[s] for s in sources if s not in full and target[s] > 3 * total[s]}
+        if not more:
+            break
+        full |= more
+    sent, copies = dict.fromkeys(sources, 0), [0] * len(rows)
+    finish = []
+    for turn in range(3):
+        for k in sorted(range(len(rows)), key=lambda k: (order[k], k)):
+            source = rows[k][2]
+            sent[source] += sizes[k]
+            if sizes[k]:
+                finish.append((sent[source] / target[source], k))
+            elif turn == 0:
+                copies[k] = int(sent[source] <= target[source])
+    budget = sum(sizes)
+    for _, k in sorted(finish):
+        budget -= sizes[k]
+        if budget < 0:
+            break
+        copies[k] += 1
+    return copies
+
+
+@pytest.mark.parametrize("sources", [1, 3, 40])
+def test_mix_equals_plain_queue(spark, prose, sources):
+    rows = [(k % 290, prose(k, 1 + k * k % 90) if k % 9 else None, f"s{k * k % sources}" if k % 7 else None) for k in range(300)]
+    # A column that is called like one of the operator's own changes nothing.
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, row int").coalesce(1)
+    order = [r[0] for r in docs.selectExpr("xxhash64(doc_id, 1)").collect()]
+    found = sorted((r.doc_id, r.size, r.copies) for r in mixing_plan(docs).collect())
+    want = plain_mix(rows, order)
+    assert found == sorted((r[0], len((r[1] or "").split()), n) for r, n in zip(rows, want, strict=True))
+    assert mixed_documents(docs).count() == sum(want)
 
 
 def test_mix_meets_targets(spark, prose):
