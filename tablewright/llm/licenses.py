@@ -40,7 +40,7 @@ NOTICES = (
     Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -69,7 +69,8 @@ def license_matches(
       occurs. ``named`` tells ``names`` from ``notices``, ``first`` is the place's first word counted
       from 0, ``share`` the part of the template's words that stand where they should.
 
-    ``rare`` words of a template must agree on its place. Null and wordless texts
+    A template occurs where its key phrase stands in full. The ``rare`` words of the phrase
+    that are least frequent in all texts lead to these places; they don't change what is found. Null and wordless texts
     have no matches, repeated rows each have theirs. Existing columns of these
     names are replaced.
     """
@@ -92,14 +93,20 @@ def license_matches(
 
 
 def _rarest(template: Template, frequency: dict[str, int], rare: int) -> list[int]:
-    """Places in the template of its words with the highest inverse document frequency."""
-    words = template.words.split()
-    return sorted(range(len(words)), key=lambda k: (frequency.get(words[k], 0), k))[:rare]
+    """Places in the template of the words of its key phrase with the highest inverse document frequency."""
+    words, start = template.words.split(), _key_at(template)
+    places = range(start, start + len(template.key.split()))
+    return sorted(places, key=lambda k: (frequency.get(words[k], 0), k))[:rare]
+
+
+def _key_at(template: Template) -> int:
+    words, key = template.words.split(), template.key.split()
+    return next(k for k in range(len(words)) if words[k : k + len(key)] == key)
 
 
 def _matches(template: Template, named: bool, anchors: list[int]) -> Column:
     text, words, key = F.col("_words"), template.words.split(), template.key.split()
-    key_at = next(k for k in range(len(words)) if words[k : k + len(key)] == key)
+    key_at = _key_at(template)
 
     def beginnings(k: int) -> Column:
         return F.transform(F.filter("_places", lambda i: F.get(text, i) == words[k]), lambda i: i - k)
@@ -121,7 +128,7 @@ def _matches(template: Template, named: bool, anchors: list[int]) -> Column:
         lambda start: F.struct(
             F.lit(template.label).alias("label"),
             F.lit(named).alias("named"),
-            (start - leading_parts(text)).cast("long").alias("first"),
+            F.greatest(start - leading_parts(text), F.lit(0)).cast("long").alias("first"),
             share(start).alias("share"),
         ),
     )

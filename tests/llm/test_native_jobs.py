@@ -26,6 +26,20 @@ def test_license_places(spark):
     assert license_matches(docs.limit(0)).count() == 0
 
 
+def test_labels_do_not_depend_on_other_documents(spark):
+    texts = [
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.", "under the Mozilla Public License, v. 1.1",
+        "mozilla public license v 2 0", "granted, free of charge, to any person", "licensed under CC BY-NC 4.0",
+    ]
+    fillers = ["mozilla public license v " * 50, "charge person free granted any " * 50, "2 0 4 cc by nc terms subject " * 50, ""]
+    labels = []
+    for filler in fillers:
+        docs = spark.createDataFrame([*enumerate(texts), (9, filler)], "doc_id long, text string")
+        found = {r.doc_id: [(m.label, m.first) for m in r.matches] for r in license_matches(docs).collect()}
+        labels.append([found[k] for k in range(len(texts))])
+    assert labels == [[[("mpl-2.0", 3)], [], [("mpl-2.0", 0)], [("mit", 0)], [("cc-by-nc-4.0", 0)]]] * len(fillers)
+
+
 RULES = [("allow", "com/"), ("block", "shop.com/x/"), ("block", "net/es/")]
 
 
