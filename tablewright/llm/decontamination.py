@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.stored import stored
 from tablewright.llm.words import word_count, word_parts
 
-#: Table rows sent to every executor, at most; a larger benchmark is joined by shuffling both sides.
-BROADCAST_ROWS = 5_000_000
+#: Size of the window table that every executor may hold. For a larger benchmark both sides are shuffled.
+BROADCAST_BYTES = 256 << 20
 
 KEY = ("_id", "_text_a", "_text_b")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """One row per document: ``doc_id``, and
 
     - ``n_words``: words of the text (A-Z lower-cased runs of letters, digits and non-ASCII characters),
@@ -30,8 +33,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     that has words is one window. Null and wordless texts have no windows on
     either side; an item without an id counts for ``n_hit`` but not in
     ``items``. Repeated rows each get their row. Other columns are ignored.
+    The result doesn't depend on ``broadcast_bytes``, the largest window table that is
+    sent to every executor.
     """
-    report = _report(docs, benchmark, width)
+    report = _report(docs, benchmark, width, broadcast_bytes)
     return report.select(
         F.col("_id").alias("doc_id"), "n_words", "n_hit", "items", F.explode(F.sequence(F.lit(1), "rows")).alias("_copy")
     ).drop("_copy")
@@ -39,7 +44,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
-    hit = _report(docs, benchmark, width).where("n_hit > 0").select(*KEY)
+    hit = _report(docs, benchmark, width, BROADCAST_BYTES).where("n_hit > 0").select(*KEY)
     same = [docs_key.eqNullSafe(hit[k]) for k, docs_key in _keys().items()]
     return docs.join(hit, same, "left_anti")
 
@@ -49,8 +54,8 @@ def _keys() -> dict:
     return dict(zip(KEY, (F.col("doc_id"), F.xxhash64("text"), F.xxhash64(F.lit(1), "text")), strict=True))
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    windows = _benchmark_windows(benchmark, width)
+def _report(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> DataFrame:
+    windows = stored(_benchmark_windows(benchmark, width), "windows")
     lengths = sorted(r.n for r in windows.select("n").distinct().collect())  # numbers from 0 to width
     parts = docs.select(*[v.alias(k) for k, v in _keys().items()], word_parts(F.col("text")).alias("words"))
     looked_up = [
@@ -64,8 +69,12 @@ def _report(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     # The outer form keeps Spark from adding a filter that would split every text once more.
     places = parts.withColumn("grams", F.expr(grams)).select("*", F.explode_outer("grams").alias("gram")).drop("grams")
     places = places.select(*KEY, "words", "gram.*")
-    table = F.broadcast(windows) if windows.count() <= BROADCAST_ROWS else windows
-    hits = places.join(table, ["n", "hash"]).where("at >= skip and slice(words, at - skip + 1, n) = window")
+    texts = "octet_length(array_join(window, '')) + octet_length(array_join(items, ''))"
+    size = windows.agg(F.sum(F.expr(f"{texts} + 24 * (size(window) + size(items)) + 64"))).first()[0]
+    if size <= broadcast_bytes:
+        hits = places.join(F.broadcast(windows), ["n", "hash"]).where("at >= skip and slice(words, at - skip + 1, n) = window")
+    else:
+        hits = _shuffled_hits(places, windows)
     hit = F.when(F.col("n") > 0, F.struct((F.col("at") - F.col("skip")).alias("first"), F.expr("at - skip + n - 1").alias("last")))
     found = hits.select(*KEY, "items", "n", hit.alias("hit"), F.when(F.col("n") == 0, word_count(F.col("words"))).alias("n_words"))
     grouped = found.groupBy(*KEY).agg(
@@ -87,6 +96,17 @@ def _report(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     return grouped.select(*KEY, "rows", "n_words", covered.alias("n_hit"), "items")
 
 
+def _shuffled_hits(places: DataFrame, windows: DataFrame) -> DataFrame:
+    """Hits by a join that moves both sides. A place takes only the words along that a window
+    around it can cover. The documents' empty windows stay where they are."""
+    around = places.where("n > 0").withColumn("margin", F.expr("n - int((n + 1) / 2)"))
+    around = around.withColumn("words", F.expr("slice(words, greatest(at - margin, 0) + 1, n + margin)"))
+    hits = around.join(windows.where("n > 0"), ["n", "hash"])
+    hits = hits.where("at >= skip and slice(words, least(at, margin) - skip + 1, n) = window").drop("margin")
+    empty = places.where("n = 0").join(F.broadcast(windows.where("n = 0")), ["n", "hash"])  # one row
+    return hits.unionByName(empty)
+
+
 def _half(n: int) -> int:
     return (n + 1) // 2
 

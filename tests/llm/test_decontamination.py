@@ -35,6 +35,8 @@ def test_matches_plain_scan(spark, prose):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = sorted(((r.doc_id, r.n_words, r.n_hit, r.items) for r in contamination(docs, benchmark).collect()), key=str)
     assert found == sorted(((i, *scan(t, items)) for i, t, _ in rows), key=str)
+    shuffled = contamination(docs, benchmark, broadcast_bytes=0).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r.items) for r in shuffled), key=str) == found
     clean = without_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert sorted(r.doc_id for r in clean.collect()) == sorted(i for i, t, _ in rows if not scan(t, items)[1])
