@@ -80,7 +80,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     one by one. Without training documents all bytes are equally likely.
     """
     learned = F.coalesce(~held_out, F.lit(False))
-    chances = byte_chances(docs.select(learned.alias("learned"), "text"))
+    chances = stored(byte_chances(docs.select(learned.alias("learned"), "text")), "chances")
     words = stored(
         docs.where(learned).select("text").mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
         "word-counts",
