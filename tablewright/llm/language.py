@@ -49,8 +49,10 @@ def language_samples(labelled: DataFrame, snippets: int = 256, length: int = 400
     return {lang: "\n".join(excerpts).encode() for lang, excerpts in samples.items()}
 
 
-def with_language(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
-    """``docs`` with a struct column ``language``:
+def with_language(
+    docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.005, column: str = "language"
+) -> DataFrame:
+    """``docs`` with a struct column, ``language`` unless named otherwise:
 
     - ``lang``: the predicted language; ``und`` for null, for texts without a letter, or without any samples,
     - ``score``: 0 to 1, the weight of the best language if each byte of output saved counts double,
@@ -58,16 +60,16 @@ def with_language(docs: DataFrame, samples: dict[str, bytes], min_margin: float
       ``min_margin`` more output.
 
     Equal sizes go to the language that comes first by name and are rejected. An
-    existing column ``language`` is replaced.
+    existing column of this name is replaced.
     """
     text = F.col("text")
     letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    names = [c for c in docs.columns if c != "language"]
+    names = [c for c in docs.columns if c != column]
     rows = docs.select(F.struct(*[f"`{c}`" for c in names]).alias("doc"), F.when(letters, F.lower(text)).alias("text"))
     language = StructType().add("lang", StringType()).add("score", DoubleType()).add("rejected", BooleanType())
     encode = partial(_encode, samples=sorted(samples.items()), min_margin=min_margin)
     found = rows.mapInArrow(encode, StructType([rows.schema["doc"]]).add("language", language))
-    return found.select("doc.*", "language")
+    return found.select("doc.*", F.col("language").alias(column))
 
 
 def _encode(

@@ -18,8 +18,9 @@ MIN_QUALITY = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents whose language can be told; the languages are those of the ``lang`` column."""
-    found = with_language(docs, language_samples(docs))
-    return found.where("not language.rejected").select(*_columns(docs))
+    column = _free_name(docs, "language")
+    found = with_language(docs, language_samples(docs), column=column)
+    return found.where(~F.col(column)["rejected"]).select(*_columns(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Of rows that repeat an id and its text, one stays."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*_columns(docs))
+    text = _free_name(docs, "text_hash")
+    kept = docs.join(dropped, "doc_id", "left_anti").withColumn(text, F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", text]).select(*_columns(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,5 +51,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixed_documents(docs)
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _columns(docs: DataFrame) -> list[str]:
     return [f"`{c}`" for c in docs.columns]
