@@ -11,8 +11,13 @@
 3. Small nodes are compared exhaustively on minwise sketches. The sketch
    threshold lies more than three standard errors below the wanted similarity;
    it only groups classes that may be linked.
-4. Inside each such group all pairs are compared on their full shingle sets.
+4. Inside each such group classes are compared on their full shingle sets.
    Only a spanning set of the confirmed links leaves a task, never all pairs.
+
+Nodes that no branching splits and groups too large for one task are compared in
+parts. All parts have a few members in common, which link most of the others.
+Members outside the largest part so linked are then compared with all others, so
+every pair has either met or is linked already.
 """
 
 from __future__ import annotations
@@ -33,8 +38,9 @@ from tablewright.llm.tokens import mixed, shingle_hashes, text_bytes, word_hashe
 SKETCH = 128  # minwise tokens per class
 SKETCH_MARGIN = 13  # percent below the wanted similarity at which sketches still group classes
 NODE_LIMIT = 2000  # classes compared exhaustively in one node
-BLOCK_MEMBERS = 500  # classes of a group compared in one block, at most about
+BLOCK_MEMBERS = 500  # classes of a group compared in one part, at most about
 BLOCK_SHINGLES = 2_000_000  # and their shingles, at most about
+COMMON = 25  # one in so many places of a part is for members that all parts of the group have
 MAX_DEPTH = 16
 
 _FACTORS = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -68,6 +74,7 @@ def near_duplicates(
     )
     groups = components(_possible_links(classes, percent - SKETCH_MARGIN, trees, depth))
     links = _confirmed_links(texts, classes, groups, width, percent)
+    links = links.unionByName(_repeated_ids(sketched, classes))
     labels = classes.join(components(links).withColumnsRenamed({"a": "rep", "b": "low"}), "rep", "left")
     labels = stored(labels.select("copy", F.coalesce("low", "rep").alias("low")), "labels")
     found = sketched.drop("sketch").join(labels, "copy", "left")
@@ -142,24 +149,18 @@ def _possible_links(classes: DataFrame, percent: int, trees: int, depth: int) ->
         paths = stored(paths, "paths")
         counts = stored(paths.groupBy("node").agg(F.count("*").alias("members")).where("members > 1"), "nodes")
         shared = paths.join(counts, "node").join(classes.select("rep", "sketch"), "rep")
-        last = depth >= MAX_DEPTH
-        # A node that no branching splits is dense: its members meet in random parts, all with the same few pivots.
-        parts = F.ceil(F.col("members") / NODE_LIMIT) if last else F.lit(1)
-        rank = F.pmod(F.xxhash64("rep", "node"), F.col("members"))
-        part = F.pmod(F.xxhash64("node", "rep"), parts)
-        everywhere = (rank < NODE_LIMIT // 40) & (parts > 1)
-        small = shared if last else shared.where(F.col("members") <= NODE_LIMIT)
-        small = small.select(
-            "node", "rep", "sketch", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)).otherwise(F.array(part.cast("long")))).alias("part")
-        ).select(F.xxhash64("node", "part").alias("node"), "rep", "sketch")
-        links = (
-            small.repartition("node")
-            .sortWithinPartitions("node")
-            .mapInArrow(partial(_alike, percent=percent), "a long, b long")
-        )
+        small = shared.where(F.col("members") <= NODE_LIMIT).select(F.col("node").alias("part"), "rep", "sketch")
+        links = _grouped(small, "part", partial(_alike, percent=percent))
         found = stored(links, "possible") if found is None else found.unionByName(stored(links, "possible"))
-        if last or counts.where(F.col("members") > NODE_LIMIT).isEmpty():
+        if counts.where(F.col("members") > NODE_LIMIT).isEmpty():
             return found
+        if depth >= MAX_DEPTH:
+            sketches = classes.select("rep", "sketch")
+            dense = paths.join(counts.where(F.col("members") > NODE_LIMIT), "node")
+            dense = dense.select(F.col("node").alias("group"), "rep", F.ceil(F.col("members") / NODE_LIMIT).alias("parts")).distinct()
+            return found.unionByName(
+                _links_in_parts(dense, lambda dealt: _grouped(dealt.join(sketches, "rep"), "part", partial(_alike, percent=percent)))
+            )
         depth += 2
         large = shared.where(F.col("members") > NODE_LIMIT).select("node", "rep", "sketch")
         paths = large.mapInArrow(partial(_branch, levels=2, second=second, trees=0), "node long, rep long")
@@ -186,8 +187,8 @@ def _spanning(rep: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "node"):
-        node, rep = table.column("node").to_numpy(), table.column("rep").to_numpy()
+    for table in whole_groups(batches, "part"):
+        node, rep = table.column("part").to_numpy(), table.column("rep").to_numpy()
         sketch = _matrix(table.column("sketch"))
         pairs = []
         for step in range(1, len(node)):
@@ -203,39 +204,70 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             yield _spanning(rep, both.real.astype(np.int64), both.imag.astype(np.int64))
 
 
-def _confirmed_links(texts: DataFrame, classes: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Spanning links between classes whose full shingle sets are similar enough.
+def _grouped(rows: DataFrame, key: str, compare) -> DataFrame:
+    """Links between rows with the same ``key``."""
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(compare, "a long, b long")
+
+
+def _links_in_parts(members: DataFrame, compare) -> DataFrame:
+    """Spanning links within groups of any size.
+
+    ``members`` has ``group, rep, parts``: into how many parts a group is cut.
+    ``compare`` finds the links among rows ``part, rep`` with the same part."""
+    members = stored(members, "members")
+    own, one = F.pmod(F.xxhash64("rep", "group"), F.col("parts")), F.col("parts") == 1
+    # Of a group with n parts, one member in n * COMMON is in all of them.
+    common = F.pmod(F.xxhash64("group", "rep"), F.col("parts") * COMMON) == 0
+    places = F.when(one | ~common, F.array(own)).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    dealt = members.select("group", "rep", F.explode(places).alias("place"))
+    links = stored(compare(dealt.select(F.xxhash64("group", "place").alias("part"), "rep")), "links-in-parts")
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return links
+    lowest = components(links).withColumnsRenamed({"a": "rep", "b": "low"})
+    found = stored(large.join(lowest, "rep", "left").withColumn("low", F.coalesce("low", "rep")), "linked-members")
+    sizes = found.groupBy("group", "low").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("group").agg(F.max_by("low", F.struct("n", "low")).alias("largest"))
+    rest = found.join(largest, "group").withColumn("open", F.col("low") != F.col("largest"))
+    # Open members of each part meet every part of the group; others only wait for them in their own.
+    counts = rest.groupBy("group").agg(F.count_if("open").alias("open_members"), F.count("*").alias("all_members")).where("open_members > 0")
+    rest = rest.join(counts, "group").withColumn("own", own)
+    per_part = F.ceil(F.col("all_members") / F.col("parts"))
+    rounds = F.ceil(F.col("open_members") / per_part)  # open members are cut into parts of the same size
+    turn = F.pmod(F.xxhash64("rep"), rounds)
+    every_part = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(p.alias("place"), turn.alias("turn")))
+    every_turn = F.transform(F.sequence(F.lit(0).cast("long"), rounds - 1), lambda t: F.struct(F.col("own").alias("place"), t.alias("turn")))
+    meetings = F.when(F.col("open"), F.array_union(every_part, every_turn)).otherwise(every_turn)
+    again = rest.select("group", "rep", F.explode(meetings).alias("at"))
+    return links.unionByName(compare(again.select(F.xxhash64("group", "at.place", "at.turn").alias("part"), "rep")))
+
+
+def _repeated_ids(sketched: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between the classes of texts that share a doc_id."""
+    rows = sketched.where("n_shingles > 0 and doc_id is not null").select("doc_id", "copy")
+    several = rows.groupBy("doc_id").agg(F.min("copy").alias("x"), F.max("copy").alias("y")).where("x != y").select("doc_id")
+    reps = rows.join(several, "doc_id", "left_semi").join(classes.select("copy", "rep"), "copy")
+    return reps.select(F.col("doc_id").alias("a"), F.col("rep").alias("b")).distinct()
 
-    A group that is too large for one task is cut into blocks, and each pair of
-    blocks is compared in a task of its own.
-    """
-    members = stored(groups.select("a", "b").unionByName(groups.select(F.col("b").alias("a"), "b").distinct()), "members")
-    sized = members.join(classes.select(F.col("rep").alias("a"), "size"), "a")
-    blocks = stored(
-        sized.groupBy("b").agg(
-            F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
-        ),
-        "blocks",
-    )
-    own = F.pmod(F.xxhash64("a"), F.col("blocks"))
-    meets = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own)
-    )
-    dealt = members.join(blocks, "b").select("a", "b", own.alias("own"), F.explode(meets).alias("other"))
-    dealt = dealt.select(F.col("a").alias("doc_id"), F.xxhash64("b", F.least("own", "other"), F.greatest("own", "other")).alias("pair"))
-    return (
-        texts.join(dealt, "doc_id")
-        .repartition("pair")
-        .sortWithinPartitions("pair")
-        .mapInArrow(partial(_similar, width=width, percent=percent), "a long, b long")
+
+def _confirmed_links(texts: DataFrame, classes: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Spanning links between classes whose full shingle sets are similar enough."""
+    members = groups.select("a", "b").unionByName(groups.select(F.col("b").alias("a"), "b").distinct())
+    sized = stored(members.join(classes.select(F.col("rep").alias("a"), "size"), "a"), "sized")
+    parts = sized.groupBy("b").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("parts")
     )
+    dealt = sized.join(parts, "b").select(F.col("b").alias("group"), F.col("a").alias("rep"), "parts").distinct()
+    compare = partial(_similar, width=width, percent=percent)
+    named = texts.withColumnRenamed("doc_id", "rep")
+    return _links_in_parts(dealt, lambda members: _grouped(named.join(members, "rep"), "part", compare))
 
 
 def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "pair"):
-        pair, rep = table.column("pair").to_numpy(), table.column("doc_id").to_numpy()
+    for table in whole_groups(batches, "part"):
+        part, rep = table.column("part").to_numpy(), table.column("rep").to_numpy()
         texts = table.column("text")
-        cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1), len(pair)]
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
         for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
             sets = [_shingles(texts[int(k)], width) for k in range(lo, hi)]
             yield _spanning(rep[lo:hi], *_linked_pairs(sets, percent))

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from tablewright.llm import near_duplicates as module
 from tablewright.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, copy int, n_shingles string"  # two names clash with the operator's own
@@ -47,6 +50,29 @@ def test_groups_match_all_pairs(spark, prose):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("spread", [3, 9])
+def test_groups_of_many_parts(spark, prose, monkeypatch, spread):
+    """One template with many variants, and a few limits small enough that its nodes and groups are cut into parts."""
+    monkeypatch.setattr(module, "NODE_LIMIT", 15)
+    monkeypatch.setattr(module, "MAX_DEPTH", 4)
+    monkeypatch.setattr(module, "BLOCK_MEMBERS", 10)
+    draw, words, rows = random.Random(spread), prose(1, 150).split(), []
+    for doc_id in range(150):
+        text = words.copy()
+        for at in draw.sample(range(150), draw.randint(0, spread)):
+            text[at] = f"other{doc_id}"
+        rows.append((doc_id, " ".join(text)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected(rows)
+
+
+def test_rows_with_one_id_are_one_document(spark, prose):
+    a, b, c = (prose(k, 30) for k in range(3))
+    rows = [(2, a), (5, a), (5, b), (9, b), (7, c), (7, None), (8, c), (6, "x")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(2, 2), (5, 2), (5, 2), (6, 6), (7, 7), (7, 7), (8, 7), (9, 2)]
+
+
 def test_null_ids_and_empty_table(spark):
     frame = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (3, "A B c d e f")], "doc_id long, text string")
     found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(frame).collect()}
