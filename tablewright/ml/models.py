@@ -158,11 +158,11 @@ def target_folder(spark: SparkSession, setting: str, purpose: str) -> str:
     return spark.conf.get(setting, None) or fresh_folder(spark, purpose)
 
 
-def saved_folder(spark: SparkSession, setting: str) -> str:
-    """The folder of a saved model that a session setting names."""
+def saved_folder(spark: SparkSession, setting: str, model: str) -> str:
+    """The folder that a session setting names for a saved model; ``model`` says which in the error without it."""
     path = spark.conf.get(setting, None)
     if not path:
-        raise ValueError(f"pass the folder of a saved model, or name it in {setting}")
+        raise ValueError(f"pass the folder of a saved {model} model, or name it in {setting}")
     return path
 
 

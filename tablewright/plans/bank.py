@@ -104,7 +104,7 @@ def term_deposit_training(spark: SparkSession, folder: str, path: str | None = N
 
 def term_deposit_gains(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out calls ranked by a saved model: how many subscribers each tenth of them captures."""
-    model = models.load_pipeline(model_path or models.saved_folder(spark, MODEL_SETTING))
+    model = models.load_pipeline(model_path or models.saved_folder(spark, MODEL_SETTING, "term-deposit"))
     scored = model.transform(ranked_calls(spark, folder).where("not train"))
     found = evaluation.gains(scored, evaluation.positive_probability("probability"))
     return found.select(F.col("part").alias("tenth"), F.col("rows").alias("calls"), F.col("positives").alias("subscribers"), "captured", "lift")

@@ -55,7 +55,7 @@ def fraud_model_training(spark: SparkSession, folder: str, path: str | None = No
 
 def fraud_model_path(spark: SparkSession) -> str:
     """The folder that MODEL_SETTING names."""
-    return models.saved_folder(spark, MODEL_SETTING)
+    return models.saved_folder(spark, MODEL_SETTING, "fraud")
 
 
 def scorable(df: DataFrame) -> DataFrame:

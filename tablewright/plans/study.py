@@ -45,7 +45,7 @@ def case_control_model_training(spark: SparkSession, folder: str, path: str | No
 
 def case_control_scores(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Probability of FNDX = 1 for every clean study row, by a saved model."""
-    model = models.load_pipeline(model_path or models.saved_folder(spark, MODEL_SETTING))
+    model = models.load_pipeline(model_path or models.saved_folder(spark, MODEL_SETTING, "case-control"))
     return model.transform(case_control_rows(spark, folder)).select("line_no", positive_probability("probability").alias("score"))
 
 
