@@ -253,8 +253,10 @@ def exact_quantiles(
     if counts is None:
         counts, distinct = column_counts(df, columns)
     targets = {c: [quantile_rank(p, counts[c]) for p in probs] for c in columns if counts[c]}
+    if not targets:
+        return {c: dict.fromkeys(probs) for c in columns}
     long = _as_long(df, {c: F.col(f"`{c}`") for c in targets})
-    picked = select_ranks(long, targets, counts, distinct=distinct) if targets else {}
+    picked = select_ranks(long, targets, counts, distinct=distinct)
     return {
         c: {p: (picked[c][quantile_rank(p, counts[c])] if counts[c] else None) for p in probs}
         for c in columns

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml import evaluation, features, models
-from tablewright.operators import profiling
+from tablewright.operators import binning, profiling
 from tablewright.sources.tables import read_table
 
 TABLE = "credit_applicants"
@@ -81,6 +81,17 @@ def credit_risk_forest(spark: SparkSession, folder: str) -> DataFrame:
     return importance.crossJoin(F.broadcast(report.select(F.col("rows").alias("test_rows"), "roc_auc")))  # one row
 
 
+def credit_evidence_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each answer of an application speaks for a bad risk: the basis of a scorecard.
+
+    Ages, amounts and durations are answers by fifth of the applicants."""
+    df = applicants(spark, folder)
+    answers = {c: F.coalesce(F.col(c).cast("string"), F.lit("missing")) for c in [*TEXT_COLUMNS, "Job"]}
+    fifths = binning.quantile_bins(df, ["Age", "Credit_amount", "Duration"], 5)
+    answers |= {c: F.coalesce(fifth.cast("string"), F.lit("missing")) for c, fifth in fifths.items()}
+    return binning.evidence_weights(df, answers, F.col("Risk") == "bad").withColumnRenamed("rows", "applicants")
+
+
 # DuckDB statements of the exact jobs above, over the raw tables as views.
 def _frequency_index_sql(c: str) -> str:
     return (
@@ -126,3 +137,22 @@ CREDIT_CODE_COUNTS_SQL = " UNION ALL ".join(
     f"FROM credit_applicants a) GROUP BY code"
     for c in TEXT_COLUMNS
 )
+
+
+_FIFTHS = " UNION ALL ".join(
+    f"SELECT '{c}' AS attribute, CASE WHEN a.{c} IS NULL THEN 'missing' ELSE (SELECT count(*) FROM range(1, 5) k(k) WHERE a.{c} > "
+    f"(SELECT min(v) FROM (SELECT {c} AS v, cume_dist() OVER (ORDER BY {c}) AS below FROM credit_applicants WHERE {c} IS NOT NULL) "
+    f"WHERE below >= k.k / 5.0))::VARCHAR END AS answer, Risk FROM credit_applicants a"
+    for c in ("Age", "Credit_amount", "Duration")
+)
+CREDIT_EVIDENCE_WEIGHTS_SQL = (
+    "WITH x AS ("
+    + "".join(f"SELECT '{c}' AS attribute, coalesce({c}::VARCHAR, 'missing') AS answer, Risk FROM credit_applicants UNION ALL " for c in [*TEXT_COLUMNS, "Job"])
+    + _FIFTHS
+    + """), t AS (SELECT count_if(Risk = 'bad') AS b, count(*) - count_if(Risk = 'bad') AS g FROM credit_applicants),
+n AS (SELECT attribute, answer, count(*) AS applicants, count_if(Risk = 'bad')::BIGINT AS bad FROM x GROUP BY ALL),
+w AS (SELECT n.*, b, g, CASE WHEN b > 0 AND g > 0 THEN ln((bad + 0.5) / b) - ln((applicants - bad + 0.5) / g) END AS weight FROM n, t)
+SELECT attribute, answer, applicants, bad, weight,
+       sum((bad / b - (applicants - bad) / g) * weight) OVER (PARTITION BY attribute) AS strength FROM w
+"""
+)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import derive
 from tablewright.functions.derive import strip_ws
-from tablewright.operators import history, outliers, profiling, quantiles
+from tablewright.operators import binning, history, outliers, profiling, quantiles
 from tablewright.operators.cleaning import filter_range
+from tablewright.session import scratch_root
 from tablewright.sources.tables import read_table
 
 TABLE = "card_transactions"
@@ -240,3 +241,40 @@ SELECT TID, CustomerID, moment - max(moment) OVER past AS seconds_since_previous
 FROM t WHERE moment IS NOT NULL
 WINDOW past AS (PARTITION BY CustomerID ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+
+def fraud_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the amounts and distances that the fraud model scores have moved, each month, from those of the first year.
+
+    Transactions are made single once and stored in the shared folder, as the exact bins need several passes."""
+    inputs = ["Amount", "Distance_from_primary_loc"]
+    single = transactions(spark, folder).select("TID", "Date", *inputs).dropDuplicates(["TID"])
+    scratch_root(spark)
+    by_month = single.select((F.col("Date") / 100).cast("int").alias("month"), *inputs).checkpoint()
+    first = by_month.agg((F.min("month") / 100).cast("int")).first()[0]
+    in_first = (F.col("month") / 100).cast("int") == F.lit(first or 0)
+    return binning.drift(by_month, "month", in_first, inputs).withColumnRenamed("rows", "transactions")
+
+
+_DRIFT_INPUT = """
+SELECT month, '{c}' AS input, x AS v, (SELECT count(*) FROM e{i} WHERE x > edge) AS bin FROM (SELECT month, {c}::DOUBLE AS x FROM t)
+"""
+_DRIFT_EDGES = """
+e{i} AS (SELECT k, min(v) AS edge FROM range(1, 10) r(k), (SELECT {c}::DOUBLE AS v, cume_dist() OVER (ORDER BY {c}) AS below
+         FROM t WHERE {c} IS NOT NULL AND month // 100 = (SELECT min(month) // 100 FROM t)) WHERE below >= k / 10.0 GROUP BY k)"""
+_DRIFT_COLUMNS = list(enumerate(["Amount", "Distance_from_primary_loc"]))
+FRAUD_INPUT_DRIFT_SQL = (
+    "WITH t AS (SELECT TID, any_value(Date) // 100 AS month, max(CASE WHEN NOT isnan(Amount) THEN Amount END) AS Amount, "
+    "max(Distance_from_primary_loc) AS Distance_from_primary_loc FROM card_transactions GROUP BY TID),"
+    + ",".join(_DRIFT_EDGES.format(i=i, c=c) for i, c in _DRIFT_COLUMNS)
+    + ", x AS ("
+    + " UNION ALL ".join(_DRIFT_INPUT.format(i=i, c=c) for i, c in _DRIFT_COLUMNS)
+    + """), p AS (SELECT CASE WHEN month // 100 > (SELECT min(month) // 100 FROM t) THEN month END AS month, input, v, bin FROM x),
+n AS (SELECT month, input, count(*) AS transactions, count(*) - count(v) AS missing FROM p GROUP BY ALL),
+s AS (SELECT n.month, n.input, k, greatest(count(v) FILTER (bin = k) / nullif(count(v), 0), 0.0001) AS share, count(v) AS vs
+      FROM n, range(0, 10) r(k), p WHERE p.input = n.input AND p.month IS NOT DISTINCT FROM n.month GROUP BY ALL)
+SELECT n.month, n.input, n.transactions, n.missing, sum(CASE WHEN s.vs > 0 AND b.vs > 0 THEN (s.share - b.share) * ln(s.share / b.share) END) AS drift
+FROM n JOIN s ON s.month = n.month AND s.input = n.input JOIN s b ON b.month IS NULL AND b.input = s.input AND b.k = s.k
+GROUP BY ALL
+"""
+)

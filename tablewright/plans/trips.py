@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import derive
-from tablewright.operators import periods
+from tablewright.operators import forecasting, periods
 from tablewright.sources.tables import read_table
 
 TABLE = "trip_counts"
@@ -77,6 +77,11 @@ def trip_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trip_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The next seven days of trips of each base, by the simple method that has worked best there."""
+    return forecasting.forecast_week(trip_daily_demand(spark, folder), BASE, "day", "trips")
+
+
 # DuckDB statements of the jobs above, over the raw tables as views.
 _MONTH = (
     "CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
@@ -118,3 +123,17 @@ SELECT c.base AS dispatching_base_number, c.day, m.trips, avg(m.trips) OVER (w R
        m.trips - lag(m.trips, 7) OVER w AS week_change
 FROM c LEFT JOIN m ON m.base = c.base AND m.day = c.day WINDOW w AS (PARTITION BY c.base ORDER BY c.day)
 """
+
+TRIP_WEEK_FORECAST_SQL = f"""
+WITH s AS (SELECT dispatching_base_number AS base, day, trips FROM ({TRIP_DAILY_DEMAND_SQL})),
+a AS (SELECT * FROM s UNION ALL
+      SELECT base, (last + k::INT)::DATE, NULL FROM (SELECT base, max(day) AS last FROM s GROUP BY base), range(1, 8) r(k)),
+f AS (SELECT a.base, a.day, a.trips, avg(s.trips) FILTER (a.day - s.day IN (7, 14, 21, 28)) AS weekday, avg(s.trips) AS level
+      FROM a LEFT JOIN s ON s.base = a.base AND a.day - s.day BETWEEN 7 AND 34 GROUP BY ALL),
+e AS (SELECT base, avg(abs(weekday - trips)) AS weekday_error, avg(abs(level - trips)) AS level_error
+      FROM f WHERE trips IS NOT NULL AND weekday IS NOT NULL AND level IS NOT NULL GROUP BY base),
+m AS (SELECT f.*, weekday_error, level_error, coalesce(weekday_error < level_error AND weekday IS NOT NULL, false) AS better
+      FROM f LEFT JOIN e ON e.base = f.base WHERE f.day > (SELECT max(day) FROM s WHERE s.base = f.base))
+SELECT base AS dispatching_base_number, day, if(better, 'weekday', 'level') AS method, if(better, weekday, level) AS forecast,
+       weekday_error, level_error FROM m
+"""

@@ -36,6 +36,9 @@ JOBS = {
     "trip_peak_month_per_base": (trips.trip_peak_month_per_base, trips.TRIP_PEAK_MONTH_PER_BASE_SQL),
     "gap_treatment_correlations": (passengers.gap_treatment_correlations, passengers.GAP_TREATMENT_CORRELATIONS_SQL),
     "trip_daily_demand": (trips.trip_daily_demand, trips.TRIP_DAILY_DEMAND_SQL),
+    "trip_week_forecast": (trips.trip_week_forecast, trips.TRIP_WEEK_FORECAST_SQL),
+    "credit_evidence_weights": (credit.credit_evidence_weights, credit.CREDIT_EVIDENCE_WEIGHTS_SQL),
+    "fraud_input_drift": (transactions.fraud_input_drift, transactions.FRAUD_INPUT_DRIFT_SQL),
     "top_customers_by_rows": (transactions.top_customers_by_rows, transactions.TOP_CUSTOMERS_BY_ROWS_SQL),
     "amount_sigma_outliers": (transactions.amount_sigma_outliers, transactions.AMOUNT_SIGMA_OUTLIERS_SQL),
     "amount_zscore_outliers": (transactions.amount_zscore_outliers, transactions.AMOUNT_ZSCORE_OUTLIERS_SQL),
