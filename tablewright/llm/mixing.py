@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from tablewright.llm.stored import stored
 from tablewright.llm.tokens import word_numbers
 
-#: Columns that name a row while documents are mixed.
-ROW = "row long, doc_id long, source string"
-
 
 def with_targets(sources: DataFrame, most: float) -> DataFrame:
     """Add ``target``: the sum of all ``source_size`` shared out by ``weight``, none above ``most`` times its size.
@@ -59,10 +56,19 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int
     return _plan(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), weights, most, seed).drop("row")
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 1) -> DataFrame:
-    """The documents of the mix with their own columns, each as often as the mix takes it."""
-    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
-    inputs = numbered.select("row", *[F.col(f"doc.{c}").alias(c) for c in ("doc_id", "source", "text")])
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 1, from_files: bool = False
+) -> DataFrame:
+    """The documents of the mix with their own columns, each as often as the mix takes it.
+
+    ``from_files`` says that ``docs`` are the rows of stored files, none of them repeated since
+    they were read. Rows are then known by their places in these files, and no copy of the texts is stored."""
+    if from_files:
+        file = docs.metadataColumn("_metadata")
+        numbered = docs.select(F.struct("*").alias("doc"), F.struct(file["file_path"], file["row_index"]).alias("row"))
+    else:
+        numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    inputs = numbered.select("row", *[F.col("doc")[c].alias(c) for c in ("doc_id", "source", "text")])
     plan = _plan(inputs, weights, most, seed).where("copies > 0").select("row", "copies")
     return numbered.join(plan, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
@@ -70,7 +76,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
 def _plan(docs: DataFrame, weights: Sequence[float], most: int, seed: int) -> DataFrame:
     # The mark before a source's name sets null apart and behind all names.
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(">"))
-    rows = stored(docs.select("row", "doc_id", source.alias("source"), "text").mapInArrow(_sizes, f"{ROW}, size long"), "sizes")
+    named = docs.select("row", "doc_id", source.alias("source"), "text")
+    rows = stored(named.mapInArrow(_sizes, named.drop("text").schema.add("size", "long")), "sizes")
     sources = _running(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one")), ["source"], "one")
     turn = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("sent") - 1) % len(weights))
     shares = stored(with_targets(sources.select("source", "source_size", turn.alias("weight")), most), "shares")

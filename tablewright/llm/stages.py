@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents mixed by source, small sources repeated up to three times."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, from_files=_has_files(docs))
+
+
+def _has_files(docs: DataFrame) -> bool:
+    """Whether the rows of ``docs`` still have places in files, as those that a stage wrote do."""
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return False
+    return True
 
 
 def _free_name(docs: DataFrame, name: str) -> str:

@@ -1,11 +1,14 @@
 """Licence places, host reputation and mixing."""
 
+from collections import Counter
+
 import pytest
 
 from tablewright.llm.hosts import judge_urls
 from tablewright.llm.licenses import license_matches
 from tablewright.llm.mixing import mixed_documents, mixing_plan, with_targets
 from tablewright.llm.queries import page_url_verdicts
+from tablewright.llm.stored import stored
 
 
 def test_license_places(spark):
@@ -154,3 +157,14 @@ def test_mix_meets_targets(spark, prose):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == plan.copies.sum()
     assert mixing_plan(docs.limit(0)).count() == 0
+
+
+def test_mix_of_stored_documents_equals_the_mix_of_a_copy(spark):
+    words = "concat_ws(' ', array_repeat('word', cast(id % 7 as int))) text"
+    docs = spark.range(300).selectExpr("id doc_id", "if(id % 3 = 0, null, concat('s', id % 5)) source", words, "id row", "'x' _metadata")
+    written = stored(docs.unionAll(docs.where("doc_id < 5")).repartition(5), "documents")
+    mixes = [mixed_documents(written, from_files=places) for places in (True, False)]
+    assert mixes[0].columns == docs.columns
+    known, copied = ([tuple(r) for r in mix.collect()] for mix in mixes)
+    assert Counter(known) == Counter(copied)
+    assert known and set(known) <= {tuple(r) for r in docs.collect()}
