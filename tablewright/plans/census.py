@@ -68,7 +68,7 @@ def income_model_training(spark: SparkSession, folder: str, folds: int = 5) -> D
         pred.agg(F.count("*").alias("test_rows"))
         .crossJoin(evaluation.query_predictions(pred, "income_holdout", CONFUSION_SQL))
         .crossJoin(evaluation.curve_areas(pred, "p1"))
-        .select("*", F.lit(float(max(tuned.avgMetrics))).alias("cv_roc_auc"))
+        .select("*", F.lit(tuned.areas[tuned.best]).alias("cv_roc_auc"))
     )
     train.unpersist()
     test.unpersist()

@@ -5,6 +5,7 @@ import glob
 import math
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -148,3 +149,23 @@ def test_stream_with_resend_horizon_equals_batch(spark, data_dir):
     streamed = sorted(tuple(r) for r in scoring.read_output(spark, f"{work}/out").collect())
     batch = sorted(tuple(r) for r in fraud.fraud_batch_scoring(spark, folder, model_path=path).collect())
     assert streamed == batch
+
+
+def test_search_threads_keep_their_own_job_properties(spark):
+    both_set, seen = threading.Barrier(2, timeout=120), []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            own = str(self.getRegParam())
+            if threading.current_thread() is not threading.main_thread():
+                spark.sparkContext.setLocalProperty("test.setting", own)
+                both_set.wait()
+                seen.append((own, spark.sparkContext.getLocalProperty("test.setting")))
+                both_set.wait()
+            return super()._fit(dataset)
+
+    rows = [(float(i % 2), Vectors.dense([float(i % 2 + i % 3)])) for i in range(60)]
+    lr = Watched(maxIter=2)
+    grid = [{lr.regParam: 0.1}, {lr.regParam: 0.2}]
+    models.cross_validate(lr, grid, spark.createDataFrame(rows, ["label", "features"]), folds=2, parallelism=2)
+    assert sorted(seen) == [("0.1", "0.1")] * 2 + [("0.2", "0.2")] * 2
