@@ -169,3 +169,28 @@ def test_search_threads_keep_their_own_job_properties(spark):
     grid = [{lr.regParam: 0.1}, {lr.regParam: 0.2}]
     models.cross_validate(lr, grid, spark.createDataFrame(rows, ["label", "features"]), folds=2, parallelism=2)
     assert sorted(seen) == [("0.1", "0.1")] * 2 + [("0.2", "0.2")] * 2
+
+
+@pytest.mark.parametrize(("rows_in_fits", "most"), [(59, 1), (120, 2)])
+def test_search_holds_few_copies_of_a_large_table(spark, rows_in_fits, most):
+    lock, running, seen = threading.Lock(), [], []
+
+    class Counted(LogisticRegression):
+        def _fit(self, dataset):
+            with lock:
+                running.append(1)
+                seen.append(len(running))
+            try:
+                return super()._fit(dataset)
+            finally:
+                with lock:
+                    running.pop()
+
+    rows = [(float(i % 2), Vectors.dense([float(i % 2 + i % 3)])) for i in range(60)]
+    lr = Counted(maxIter=2)
+    grid = [{lr.regParam: r / 10} for r in range(4)]
+    train = spark.createDataFrame(rows, ["label", "features"])
+    found = models.cross_validate(lr, grid, train, folds=2, parallelism=4, rows_in_fits=rows_in_fits)
+    assert max(seen) == most
+    assert len(seen) == 2 * len(grid) + 1
+    assert len(found.areas) == len(grid)
