@@ -128,29 +128,47 @@ def customer_behaviour_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with its customer's earlier behaviour: seconds since the previous transaction,
     transactions within 24 hours, amount within 7 days and the usual amount.
 
-    Transactions of one customer at the same moment share their values, so histories
-    are built from one row per customer and second, in weekly slices."""
+    Transactions of most customers are brought together by customer once, for all windows. Those of
+    busy customers are described in weekly slices, from one row per customer and second, as
+    transactions of one customer at the same moment share their values."""
     df = transactions(spark, folder).select("TID", "CustomerID", "Date", "Time", "Amount").dropDuplicates(["TID"])
     days = F.datediff(derive.date_from_number(F.col("Date")), F.lit("1970-01-01").cast("date"))
     moment = days.cast("long") * DAY + derive.seconds_from_number(F.col("Time"))
     moved = df.select("TID", "CustomerID", moment.alias("moment"), F.nanvl("Amount", F.lit(None)).alias("amount")).where("moment is not null")
-    moments = moved.groupBy("CustomerID", "moment").agg(
+    busy = F.broadcast(history.busy_keys(transactions(spark, folder), "CustomerID"))
+
+    others = moved.where("CustomerID is not null").join(busy, "CustomerID", "left_anti")
+    single = others.select("*", F.lit(1).alias("n"), F.col("amount").isNotNull().cast("int").alias("amounts"))
+    usual = _behaviour(single, _moments(others))
+
+    crowded = moved.join(busy, "CustomerID", "left_semi")
+    shared = _behaviour(_moments(crowded))
+    described = crowded.select("TID", "CustomerID", "moment").join(shared, ["CustomerID", "moment"])
+    columns = ["TID", "CustomerID", "seconds_since_previous", "count_24h", "amount_7d", "usual_amount"]
+    return usual.select(columns).union(described.select(columns))
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """One row per customer and second."""
+    return rows.groupBy("CustomerID", "moment").agg(
         F.count("*").alias("n"), F.sum("amount").alias("amount"), F.count("amount").alias("amounts")
     )
-    recent = history.trailing_totals(moments, "CustomerID", "moment", DAY, {"count_24h": "n"})
-    recent = history.trailing_totals(recent, "CustomerID", "moment", 7 * DAY, {"amount_7d": "amount"})
+
+
+def _behaviour(rows: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """The behaviour of each customer before the ``moment`` of each row. Rows are one per customer and
+    second, or single transactions with their ``moments`` beside them, for customers that aren't busy."""
     past = {"past_amount": "amount", "past_amounts": "amounts"}
-    features = history.earlier_totals(recent, "CustomerID", "moment", 7 * DAY, past, latest="previous").select(
-        "CustomerID",
-        "moment",
-        (F.col("moment") - F.col("previous")).alias("seconds_since_previous"),
-        F.coalesce("count_24h", F.lit(0)).alias("count_24h"),
-        F.coalesce("amount_7d", F.lit(0.0)).alias("amount_7d"),
-        F.try_divide("past_amount", "past_amounts").alias("usual_amount"),
-    )
-    return moved.select("TID", "CustomerID", "moment").join(features, ["CustomerID", "moment"]).select(
-        "TID", "CustomerID", "seconds_since_previous", "count_24h", "amount_7d", "usual_amount"
-    )
+    whole = moments is not None
+    found = history.earlier_totals(rows, "CustomerID", "moment", 7 * DAY, past, "previous", moments)
+    found = history.trailing_totals(found, "CustomerID", "moment", DAY, {"count_24h": "n"}, whole)
+    found = history.trailing_totals(found, "CustomerID", "moment", 7 * DAY, {"amount_7d": "amount"}, whole)
+    return found.withColumns({
+        "seconds_since_previous": F.col("moment") - F.col("previous"),
+        "count_24h": F.coalesce("count_24h", F.lit(0)),
+        "amount_7d": F.coalesce("amount_7d", F.lit(0.0)),
+        "usual_amount": F.try_divide("past_amount", "past_amounts"),
+    })
 
 
 # DuckDB statements of the exact jobs above, over the raw tables as views.

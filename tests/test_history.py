@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.history import earlier_totals, trailing_totals
+from tablewright.operators import history
+from tablewright.operators.history import busy_keys, earlier_totals, trailing_totals
 from tablewright.plans import transactions, trips
 from tests.oracle import assert_close, duck
 
@@ -31,6 +32,29 @@ def test_slices_equal_one_window(spark):
         assert sorted(map(tuple, found.select(plain.columns).collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
+def test_rows_of_a_key_together_equal_one_window(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice("aab"), draw.randint(-20, 300), draw.choice([None, 1, 5, -3])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, at long, v long")
+    summed = df.groupBy("k", "at").agg(F.sum("v").alias("v"))
+    found = earlier_totals(df, "k", "at", 20, {"past": "v"}, "previous", summed)
+    found = trailing_totals(found, "k", "at", 20, {"recent": "v"}, whole=True)
+    time = Window.partitionBy("k").orderBy("at")
+    past = time.rangeBetween(Window.unboundedPreceding, -1)
+    plain = df.select(
+        "*", F.sum("v").over(past).alias("past"), F.max("at").over(past).alias("previous"), F.sum("v").over(time.rangeBetween(-20, -1)).alias("recent")
+    )
+    assert sorted(map(tuple, found.select(plain.columns).collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_busy_keys_are_few(spark, monkeypatch):
+    df = spark.createDataFrame([(k,) for k in "aaaaabbbbcccde"], "k string")
+    monkeypatch.setattr(history, "BUSY_ROWS", 2)
+    assert {r.k for r in busy_keys(df, "k").collect()} == {"a", "b", "c"}
+    monkeypatch.setattr(history, "MOST_BUSY_KEYS", 2)
+    assert {r.k for r in busy_keys(df, "k").collect()} == {"a", "b"}
+
+
 def test_transactions_at_one_moment_share_their_history(spark, tmp_path):
     rows = [
         (1, 7, 20240228, 235959, 10.0), (2, 7, 20240229, 235959, 5.0), (2, 7, 20240229, 235959, 5.0), (3, 7, 20240229, 235959, float("nan")),
@@ -51,6 +75,30 @@ def test_behaviour_equals_sql(spark, data_dir, scale):
     assert_close(transactions.customer_behaviour_features(spark, folder), duck(folder), transactions.CUSTOMER_BEHAVIOUR_FEATURES_SQL)
 
 
+@pytest.mark.parametrize("busy_rows", [0, 30])
+def test_busy_customers_equal_sql(spark, data_dir, monkeypatch, busy_rows):
+    monkeypatch.setattr(history, "BUSY_ROWS", busy_rows)
+    folder = f"{data_dir}/odd"
+    assert_close(transactions.customer_behaviour_features(spark, folder), duck(folder), transactions.CUSTOMER_BEHAVIOUR_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("busy_rows", [0, 30])
+def test_transactions_without_customer_or_amount(spark, tmp_path, monkeypatch, busy_rows):
+    monkeypatch.setattr(history, "BUSY_ROWS", busy_rows)
+    rows = [(1, None, 20240101, 0, 1.0), (2, None, 20240101, 5, 1.0), (3, 7, 20240101, 0, None), (4, 7, 20240101, 1, None), (4, 7, 20240101, 1, None)]
+    schema = "TID long, CustomerID long, Date int, Time int, Amount double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/card_transactions.parquet")
+    found = sorted(map(tuple, transactions.customer_behaviour_features(spark, str(tmp_path)).collect()))
+    assert found == [(3, 7, None, 0, 0.0, None), (4, 7, 1, 1, 0.0, None)]
+
+
+def test_all_windows_run_after_one_shuffle_by_customer(spark, data_dir):
+    plan = transactions.customer_behaviour_features(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan()
+    usual = plan.initialPlan().children().head().toString()
+    windows = usual.partition("Union")[0]
+    assert windows.count("+- Window") >= 3 and windows.count("Exchange") == 1
+
+
 def test_daily_series(spark, tmp_path):
     rows = [
         ("B", "1/2/2024", 5), ("B", " 2024-01-02\n", 7), ("B", "01/10/2024", 9), ("B", "1/11/2024", None), ("B", "13/1/2024", 1),
