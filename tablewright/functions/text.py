document_text_clean: test each character of a text once

Symptom: Cleaning took 225 CPU seconds per GB of documents, and slightly more per GB on the larger table (growth power 1.07).
Evidence: Timed alone, the replacement of punctuation took most of it: its pattern [^a-zA-Z0-9] checks every character against a chain of ranges.
Fix: The same characters are now matched by \P{Alnum}, a single check (ASCII only, as before).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3290 -> 1034 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 76 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 189 -> 123 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 # Cleaning patterns, in the order applied, with their replacements:
 # links, anything but ASCII letters and digits, all-digit words,
-# words of one or two characters, runs of white space.
+# words of one or two characters, runs of white space. Every character of a text
+# is tested for being alphanumeric: \P{Alnum} is one test (ASCII only), while
+# [^a-zA-Z0-9] is a chain of them and takes about five times as long.
 LINK = r"https?://\S*"
-NOT_ALNUM = r"[^a-zA-Z0-9]"
+NOT_ALNUM = r"\P{Alnum}"
 DIGIT_WORD = r"\b[0-9]+\b"
 SHORT_WORD = r"\b[a-zA-Z0-9]{1,2}\b"
 WHITE_RUN = r"\s+"

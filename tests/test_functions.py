@@ -13,6 +13,14 @@ from tablewright.operators import association, profiling
 EXAMPLE = "Go to https://example.com/a1 for 100 Cafés, B2B!"
 
 
+def test_clean_text_keeps_ascii_letters_and_digits_only(spark):
+    texts = [chr(c) for c in [*range(1, 0x250), 0x0301, 0x0661, 0x2003, 0x212A, 0xFF21, 0x1D400, 0x1F600]]
+    df = spark.createDataFrame([(f"abc{t}def",) for t in texts] + [("",), (None,)], "t string")
+    found = {r.t: r.c for r in df.select("t", clean_text(F.col("t")).alias("c")).collect()}
+    kept = {t for t in texts if t.isascii() and t.isalnum()}
+    assert found == {f"abc{t}def": f"abc{t}def" if t in kept else "abc def" for t in texts} | {"": "", None: None}
+
+
 def test_clean_text_both_orders(spark):
     df = spark.createDataFrame([(EXAMPLE,)], "t string")
     row = df.select(clean_text(F.col("t")).alias("a"), clean_text(F.col("t"), strip_links=False).alias("b")).first()

@@ -33,6 +33,11 @@ def test_no_python_in_plans(spark, data_dir, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_text_cleaning_has_one_test_a_character(spark, data_dir):
+    plan = executed_plan(documents.document_text_clean(spark, f"{data_dir}/sf0.001"))
+    assert r"\P{Alnum}" in plan and "[^a-zA-Z0-9]" not in plan
+
+
 def test_outlier_bounds_reach_the_scan(spark, data_dir):
     plan = executed_plan(transactions.amount_mad_outliers(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"PushedFilters: \[Or\(GreaterThan\(Amount", plan)
