document_text_clean_legacy: look at each word and single space less often

Symptom: With punctuation matched by a single check, cleaning still took 160 CPU seconds per GB of documents (155 in the JVM).
Evidence: Every word was tried against two patterns in turn, and every single space was replaced by itself.
Fix: One pattern finds the words to drop, and only runs of two or more spaces are replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3425 -> 982 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 84 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 178 -> 117 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,15 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cleaning patterns, in the order applied, with their replacements:
-# links, anything but ASCII letters and digits, all-digit words,
-# words of one or two characters, runs of white space. Every character of a text
+# links, anything but ASCII letters and digits, words of digits or of one or two
+# characters, runs of spaces (the only white space left by then). Every character of a text
 # is tested for being alphanumeric: \P{Alnum} is one test (ASCII only), while
 # [^a-zA-Z0-9] is a chain of them and takes about five times as long.
 LINK = r"https?://\S*"
 NOT_ALNUM = r"\P{Alnum}"
-DIGIT_WORD = r"\b[0-9]+\b"
-SHORT_WORD = r"\b[a-zA-Z0-9]{1,2}\b"
-WHITE_RUN = r"\s+"
+DROPPED_WORD = r"\b(?:[0-9]+|\p{Alnum}{1,2})\b"
+SPACES = " {2,}"
 
 
 def clean_text(text: Column, strip_links: bool = True, lower: bool = False) -> Column:
@@ -31,8 +30,8 @@ def clean_text(text: Column, strip_links: bool = True, lower: bool = False) -> C
     # Once only letters, digits and spaces remain, removing a whole word never
     # changes another word's boundaries, so the all-digit and short-word
     # removals commute and run as one pass.
-    out = F.regexp_replace(out, f"{DIGIT_WORD}|{SHORT_WORD}", "")
-    out = F.regexp_replace(out, WHITE_RUN, " ")
+    out = F.regexp_replace(out, DROPPED_WORD, "")
+    out = F.regexp_replace(out, SPACES, " ")
     return F.lower(out) if lower else out
 
 

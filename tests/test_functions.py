@@ -21,6 +21,12 @@ def test_clean_text_keeps_ascii_letters_and_digits_only(spark):
     assert found == {f"abc{t}def": f"abc{t}def" if t in kept else "abc def" for t in texts} | {"": "", None: None}
 
 
+def test_clean_text_at_the_ends_of_a_text(spark):
+    cases = {"ab": "", "123": "", " ab": " ", "ab 12\t": " ", "ab\n\ncde": " cde", "cde  12 x": "cde ", "1a2 12a 123": "1a2 12a ", "  ": " ", "a_bcd": " bcd"}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.c for r in df.select("t", clean_text(F.col("t"), strip_links=False).alias("c")).collect()} == cases
+
+
 def test_clean_text_both_orders(spark):
     df = spark.createDataFrame([(EXAMPLE,)], "t string")
     row = df.select(clean_text(F.col("t")).alias("a"), clean_text(F.col("t"), strip_links=False).alias("b")).first()
